@@ -23,6 +23,23 @@ from postsift.sources import sinks, tables
 
 FLAGSHIP_QUERY = "@Brightwave -is:retweet"
 
+# Reference result of flagship_mention_search in DuckDB SQL over the post_corpus
+# table: a boundary regex instead of token arrays, as an independent check.
+FLAGSHIP_MENTION_SEARCH_SQL = r"""
+SELECT id, text, author_id,
+       strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') AS created_at,
+       TIMESTAMPTZ '2026-12-01 00:00:00+00' AS exec_timestamp,
+       '@Brightwave -is:retweet' AS query,
+       'https://twitter.com/twitter/status/' || CAST(id AS VARCHAR) AS url
+FROM post_corpus
+WHERE list_contains(
+        regexp_extract_all(lower(text), '(?:^|[^\p{L}\p{N}_])(@[\p{L}\p{N}_]+)', 1),
+        '@brightwave')
+  AND NOT coalesce(is_retweet, false)
+ORDER BY id DESC
+LIMIT 100
+"""
+
 
 def flagship_mention_search(
     spark: SparkSession,

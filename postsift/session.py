@@ -14,15 +14,20 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises if none is configured."""
+    """The session's shared checkpoint folder.
+
+    When the session names none, a folder under the SQL warehouse directory is
+    set as the checkpoint directory: like the warehouse it must be reachable
+    from every executor.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/postsift-checkpoints")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
