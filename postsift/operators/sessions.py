@@ -77,3 +77,49 @@ def gap_sessions(
         F.timestamp_micros("_end").alias("session_end"),
         F.col("posts").cast("bigint").alias("posts"),
     )
+
+
+def gap_stats(
+    events: DataFrame, key_cols: Sequence[str], time_col: str, chunk_minutes: int = 60
+) -> DataFrame:
+    """Per key: number of gaps between consecutive events, their mean and standard deviation (seconds).
+
+    Gaps inside a (key, time chunk) slice come from a window over that slice;
+    the gap across each slice boundary comes from the slices' first and last
+    times, ordered per key. A hot key is thus spread over its chunks.
+    """
+    keys = list(key_cols)
+    chunk = chunk_minutes * MICROS_PER_MINUTE
+    t = F.unix_micros(F.col(time_col))
+    ev = events.select(*keys, t.alias("_t")).withColumn(
+        "_chunk", F.floor(F.col("_t") / F.lit(chunk))
+    )
+    w1 = Window.partitionBy(*keys, "_chunk").orderBy("_t")
+    gap_s = (F.col("_t") - F.lag("_t").over(w1)) / F.lit(1e6)
+    inner = (
+        ev.withColumn("_g", gap_s)
+        .groupBy(*keys, "_chunk")
+        .agg(
+            F.min("_t").alias("_first"),
+            F.max("_t").alias("_last"),
+            F.count("_g").alias("_n"),
+            F.coalesce(F.sum("_g"), F.lit(0.0)).alias("_s"),
+            F.coalesce(F.sum(F.col("_g") * F.col("_g")), F.lit(0.0)).alias("_ss"),
+        )
+    )
+    w2 = Window.partitionBy(*keys).orderBy("_chunk")
+    boundary = (F.col("_first") - F.lag("_last").over(w2)) / F.lit(1e6)
+    per_chunk = inner.withColumn("_b", boundary)
+    totals = per_chunk.groupBy(*keys).agg(
+        (F.sum("_n") + F.count("_b")).alias("gaps"),
+        (F.sum("_s") + F.coalesce(F.sum("_b"), F.lit(0.0))).alias("_sum"),
+        (F.sum("_ss") + F.coalesce(F.sum(F.col("_b") * F.col("_b")), F.lit(0.0))).alias("_sumsq"),
+    )
+    mean = F.col("_sum") / F.col("gaps")
+    var = F.greatest(F.col("_sumsq") / F.col("gaps") - mean * mean, F.lit(0.0))
+    return totals.select(
+        *keys,
+        "gaps",
+        F.when(F.col("gaps") > 0, mean).alias("gap_mean_s"),
+        F.when(F.col("gaps") > 0, F.sqrt(var)).alias("gap_std_s"),
+    )
