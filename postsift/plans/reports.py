@@ -13,9 +13,163 @@ from pyspark.sql import functions as F
 from postsift.functions.text import mentions, words
 from postsift.functions.times import MICROS_PER_HOUR, utc_date, utc_hour
 from postsift.operators import quantiles, ranking, rules as rules_op, sessions
+from postsift.plans.reference_parts import MATCHES_CTE, PARSED_LINES_CTE, POST_MENTIONS_CTE, TOKENS_SQL
+from postsift.plans.reference_parts import utc_day as _day
+from postsift.plans.reference_parts import utc_hour as _hour
 from postsift.plans.search import saved_search_matches
 from postsift.sources import tables
 
+# Reference results in DuckDB SQL over the base tables, one per job below.
+MENTION_VOLUME_DAILY_SQL = (
+    "WITH " + POST_MENTIONS_CTE
+    + f"SELECT {_day('created_at')} AS day, mention, count(*) AS posts FROM post_mentions GROUP BY 1, 2"
+)
+
+QUERY_VOLUME_HOURLY_SQL = (
+    "WITH " + MATCHES_CTE
+    + f"SELECT query, {_hour('created_at')} AS hour, count(*) AS posts FROM matches GROUP BY 1, 2"
+)
+
+TOP_AUTHORS_PER_QUERY_SQL = "WITH " + MATCHES_CTE + """,
+per_author AS (SELECT query, author_id, count(*) AS posts FROM matches GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query ORDER BY posts DESC, author_id) AS rank
+  FROM per_author
+)
+SELECT r.query, CAST(r.rank AS INTEGER) AS rank, r.author_id, r.posts, a.username
+FROM ranked r LEFT JOIN author_profiles a USING (author_id)
+WHERE r.rank <= 10
+"""
+
+ENGAGEMENT_BY_QUERY_SQL = "WITH " + MATCHES_CTE + """
+SELECT query, count(*) AS posts,
+  CAST(coalesce(sum(public_metrics.retweet_count), 0) AS BIGINT) AS retweets,
+  CAST(coalesce(sum(public_metrics.reply_count), 0) AS BIGINT) AS replies,
+  CAST(coalesce(sum(public_metrics.like_count), 0) AS BIGINT) AS likes,
+  CAST(coalesce(sum(public_metrics.quote_count), 0) AS BIGINT) AS quotes,
+  CAST(coalesce(sum(public_metrics.impression_count), 0) AS BIGINT) AS impressions,
+  avg(public_metrics.like_count) AS mean_likes
+FROM matches GROUP BY query
+"""
+
+LANGUAGE_MIX_PER_QUERY_SQL = "WITH " + MATCHES_CTE + """
+SELECT query, lang, count(*) AS posts, count(*) FILTER (WHERE is_retweet) AS retweets,
+  CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY query) AS share
+FROM matches GROUP BY query, lang
+"""
+
+QUERY_OVERLAP_SQL = "WITH " + MATCHES_CTE + """,
+sizes AS (SELECT query, count(*) AS n FROM matches GROUP BY query),
+shared AS (
+  SELECT a.query AS query_a, b.query AS query_b, count(*) AS shared
+  FROM matches a JOIN matches b ON a.id = b.id AND a.query < b.query
+  GROUP BY 1, 2
+)
+SELECT s.query_a, s.query_b, s.shared, s.shared / (x.n + y.n - s.shared) AS jaccard
+FROM shared s JOIN sizes x ON x.query = s.query_a JOIN sizes y ON y.query = s.query_b
+"""
+
+AUTHOR_ACTIVITY_SQL = """
+SELECT p.author_id, count(*) AS posts, count(*) FILTER (WHERE p.is_retweet) AS retweets,
+  min(p.created_at) AS first_post, max(p.created_at) AS last_post,
+  CAST(coalesce(sum(p.public_metrics.like_count), 0) AS BIGINT) AS likes,
+  bool_or(a.author_id IS NOT NULL) AS has_profile, any_value(a.username) AS username
+FROM post_corpus p LEFT JOIN author_profiles a USING (author_id)
+GROUP BY p.author_id
+"""
+
+TOP_TERMS_PER_DAY_SQL = f"""
+WITH post_words AS (
+  SELECT id, {_day('created_at')} AS day,
+    unnest(list_distinct(list_filter({TOKENS_SQL}, lambda t: NOT starts_with(t, '@')))) AS word
+  FROM post_corpus
+),
+counted AS (SELECT day, word, count(*) AS posts FROM post_words GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, word) AS rank FROM counted)
+SELECT day, CAST(rank AS INTEGER) AS rank, word, posts FROM ranked WHERE rank <= 20
+"""
+
+EDITED_POSTS_SQL = """
+SELECT id, edit_history_tweet_ids[1] AS original_id, CAST(len(edit_history_tweet_ids) AS INTEGER) AS versions,
+  CAST(floor(((id >> 22) - (edit_history_tweet_ids[1] >> 22)) / 60000) AS BIGINT) AS minutes_to_last_edit
+FROM post_corpus WHERE len(edit_history_tweet_ids) > 1
+"""
+
+INDEXING_LAG_STATS_SQL = f"""
+WITH lags AS (
+  SELECT {_day('created_at')} AS day, epoch_us(indexed_at) - epoch_us(created_at) AS lag FROM post_corpus
+),
+ranked AS (
+  SELECT day, lag, row_number() OVER (PARTITION BY day ORDER BY lag) AS rn,
+    count(*) OVER (PARTITION BY day) AS n
+  FROM lags
+)
+SELECT day, count(*) AS posts, count(*) FILTER (WHERE lag > 3600000000) AS late_posts,
+  max(lag) FILTER (WHERE rn = greatest(ceil(0.5 * n), 1)) / 1e6 AS p50_lag,
+  max(lag) FILTER (WHERE rn = greatest(ceil(0.99 * n), 1)) / 1e6 AS p99_lag,
+  max(lag) / 1e6 AS max_lag
+FROM ranked GROUP BY day
+"""
+
+SHARE_OF_VOICE_DAILY_SQL = "WITH " + PARSED_LINES_CTE + ", " + POST_MENTIONS_CTE + f""",
+tracked AS (
+  SELECT DISTINCT h AS handle FROM (SELECT unnest(flatten(all_of)) AS h FROM valid_lines) WHERE starts_with(h, '@')
+),
+hits AS (
+  SELECT m.id, {_day('m.created_at')} AS day, m.mention AS handle
+  FROM post_mentions m JOIN tracked t ON m.mention = t.handle
+),
+totals AS (SELECT day, count(DISTINCT id) AS total FROM hits GROUP BY day)
+SELECT h.day, h.handle, count(*) AS posts, count(*) / any_value(t.total) AS share
+FROM hits h JOIN totals t USING (day) GROUP BY h.day, h.handle
+"""
+
+NEW_AUTHORS_DAILY_SQL = "WITH " + MATCHES_CTE + f""",
+firsts AS (SELECT query, author_id, {_day('min(created_at)')} AS first_day FROM matches GROUP BY 1, 2),
+daily AS (SELECT DISTINCT query, {_day('created_at')} AS day, author_id FROM matches)
+SELECT d.query, d.day, count(*) AS authors, count(*) FILTER (WHERE f.first_day = d.day) AS new_authors
+FROM daily d JOIN firsts f USING (query, author_id) GROUP BY d.query, d.day
+"""
+
+TOP_POSTS_PER_QUERY_DAILY_SQL = "WITH " + MATCHES_CTE + f""",
+ranked AS (
+  SELECT query, {_day('created_at')} AS day, id, author_id, public_metrics.like_count AS like_count,
+    row_number() OVER (PARTITION BY query, {_day('created_at')}
+                       ORDER BY coalesce(public_metrics.like_count, 0) DESC, id DESC) AS rank
+  FROM matches
+)
+SELECT query, day, CAST(rank AS INTEGER) AS rank, id, author_id, like_count FROM ranked WHERE rank <= 5
+"""
+
+MENTION_BURST_DETECTION_SQL = "WITH " + POST_MENTIONS_CTE + f""",
+hourly AS (
+  SELECT {_hour('created_at')} AS hour, mention, count(*) AS posts FROM post_mentions GROUP BY 1, 2
+),
+based AS (
+  SELECT hour, mention, posts,
+    coalesce(sum(posts) OVER (PARTITION BY mention ORDER BY CAST(epoch(hour) / 3600 AS BIGINT)
+                              RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) / 24.0 AS baseline
+  FROM hourly
+)
+SELECT hour, mention, posts, baseline FROM based WHERE posts >= 20 AND posts >= 3 * baseline
+"""
+
+AUTHOR_POSTING_SESSIONS_SQL = """
+WITH ordered AS (
+  SELECT author_id, created_at,
+    CASE WHEN lag(created_at) OVER w IS NULL
+           OR created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
+  FROM post_corpus WINDOW w AS (PARTITION BY author_id ORDER BY created_at)
+),
+numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY author_id ORDER BY created_at
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM ordered
+)
+SELECT author_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS posts
+FROM numbered GROUP BY author_id, sid
+"""
+
 
 def _count() -> F.Column:
     return F.count(F.lit(1))

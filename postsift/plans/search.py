@@ -18,6 +18,7 @@ from postsift.operators import ranking, rules as rules_op, search
 from postsift.operators.cursor import max_id_cursor, read_cursor
 from postsift.operators.match import match_rules
 from postsift.plans import ingest
+from postsift.plans.reference_parts import MATCHES_CTE
 from postsift.session import scratch_path
 from postsift.sources import sinks, tables
 
@@ -68,6 +69,10 @@ def saved_search_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_rules(rule_df, tables.posts(spark, tables_dir))
 
 
+# Reference result of match_all_saved_searches in DuckDB SQL (brute force over all rules and posts).
+MATCH_ALL_SAVED_SEARCHES_SQL = "WITH " + MATCHES_CTE + "SELECT query, id FROM matches"
+
+
 def match_all_saved_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (saved search, post) match over the whole corpus, uncapped."""
     return saved_search_matches(spark, tables_dir).select("query", "id")
