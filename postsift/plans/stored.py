@@ -18,9 +18,173 @@ from postsift.functions.tweets import PERMALINK_PREFIX, int64_text
 from postsift.operators import ranking, rules as rules_op
 from postsift.operators.match import match_rules
 from postsift.plans import ingest
+from postsift.plans.reference_parts import MATCHES_CTE, PARSED_LINES_CTE
+from postsift.plans.reference_parts import utc_day as _day
 from postsift.session import scratch_path
 from postsift.sources import tables
 
+# Reference results in DuckDB SQL over the base tables, one per job below.
+_FIRST_FETCH_CTE = """
+first_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY query, id ORDER BY exec_timestamp) AS rn FROM stored_tweets
+  ) WHERE rn = 1
+),
+spans AS (
+  SELECT query, id, min(exec_timestamp) AS first_seen, max(exec_timestamp) AS last_seen,
+    count(DISTINCT exec_timestamp) AS fetches
+  FROM stored_tweets GROUP BY query, id
+)
+"""
+
+DEDUPE_STORED_TWEETS_SQL = "WITH " + _FIRST_FETCH_CTE + """
+SELECT s.query, s.id, f.text, f.author_id, f.created_at, f.url, s.first_seen, s.last_seen, s.fetches
+FROM spans s JOIN first_rows f USING (query, id)
+"""
+
+_ISO_OK = (
+    "(regexp_full_match(created_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\.\\d{3}Z') "
+    "AND try_strptime(created_at, '%Y-%m-%dT%H:%M:%S.%gZ') IS NOT NULL)"
+)
+_ISO_INSTANT = (
+    f"CASE WHEN coalesce({_ISO_OK}, false) "
+    "THEN timezone('UTC', try_strptime(created_at, '%Y-%m-%dT%H:%M:%S.%gZ')) END"
+)
+
+LATEST_USER_PROFILE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY exec_timestamp DESC, (name IS NOT NULL) DESC,
+                                  name DESC, username DESC) AS rn,
+    min(exec_timestamp) OVER (PARTITION BY id) AS first_seen,
+    max(exec_timestamp) OVER (PARTITION BY id) AS last_seen,
+    count(*) OVER (PARTITION BY id) AS rows
+  FROM stored_users
+)
+SELECT id, name, username, first_seen, last_seen, rows FROM ranked WHERE rn = 1
+"""
+
+_PER_RUN_VALUE_CTE = """
+per_run AS (
+  SELECT id, exec_timestamp, name, username FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, exec_timestamp ORDER BY name DESC, username DESC) AS rn
+    FROM stored_users WHERE name IS NOT NULL
+  ) WHERE rn = 1
+)
+"""
+
+USERS_SCD2_HISTORY_SQL = "WITH " + _PER_RUN_VALUE_CTE + """,
+marked AS (
+  SELECT *, lag(name) OVER w AS pn, lag(username) OVER w AS pu, lag(exec_timestamp) OVER w AS pt
+  FROM per_run WINDOW w AS (PARTITION BY id ORDER BY exec_timestamp)
+),
+starts AS (
+  SELECT id, name, username, exec_timestamp AS valid_from FROM marked
+  WHERE pt IS NULL OR pn <> name OR pu <> username
+)
+SELECT id, name, username, valid_from,
+  lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to,
+  lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) IS NULL AS is_current
+FROM starts
+"""
+
+USERNAME_CHANGES_SQL = """
+WITH per_run AS (SELECT id, exec_timestamp, max(username) AS username FROM stored_users GROUP BY 1, 2),
+marked AS (
+  SELECT *, lag(username) OVER (PARTITION BY id ORDER BY exec_timestamp) AS old_username FROM per_run
+)
+SELECT id, old_username, username AS new_username, exec_timestamp AS changed_at
+FROM marked WHERE old_username IS NOT NULL AND old_username <> username
+"""
+
+TWEETS_WITHOUT_USER_SQL = """
+SELECT DISTINCT t.exec_timestamp, t.query, t.id, t.author_id
+FROM stored_tweets t
+WHERE NOT EXISTS (
+  SELECT 1 FROM stored_users u
+  WHERE u.exec_timestamp = t.exec_timestamp AND u.id = CAST(t.author_id AS VARCHAR)
+)
+"""
+
+VALIDATE_STORED_TWEETS_SQL = f"""
+WITH flags AS (
+  SELECT
+    count(*) FILTER (WHERE url <> 'https://twitter.com/twitter/status/' || CAST(id AS VARCHAR)) AS url_mismatch,
+    count(*) FILTER (WHERE NOT coalesce({_ISO_OK}, false)) AS bad_created_at,
+    count(*) FILTER (WHERE text IS NULL) AS null_text,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM stored_tweets)) AS repeat_row,
+    count(*) FILTER (WHERE id NOT IN (SELECT id FROM post_corpus)) AS unknown_post
+  FROM stored_tweets
+)
+SELECT 'url_mismatch' AS issue, url_mismatch AS rows FROM flags
+UNION ALL SELECT 'bad_created_at', bad_created_at FROM flags
+UNION ALL SELECT 'null_text', null_text FROM flags
+UNION ALL SELECT 'repeat_row', repeat_row FROM flags
+UNION ALL SELECT 'unknown_post', unknown_post FROM flags
+"""
+
+RUN_SUMMARY_SQL = """
+WITH t AS (
+  SELECT exec_timestamp, count(*) AS tweet_rows, count(DISTINCT id) AS posts, count(DISTINCT query) AS queries
+  FROM stored_tweets GROUP BY 1
+),
+u AS (SELECT exec_timestamp, count(*) AS user_rows, count(DISTINCT id) AS users FROM stored_users GROUP BY 1)
+SELECT coalesce(t.exec_timestamp, u.exec_timestamp) AS exec_timestamp,
+  coalesce(tweet_rows, 0) AS tweet_rows, coalesce(posts, 0) AS posts, coalesce(queries, 0) AS queries,
+  coalesce(user_rows, 0) AS user_rows, coalesce(users, 0) AS users
+FROM t FULL OUTER JOIN u ON t.exec_timestamp = u.exec_timestamp
+"""
+
+TWEETS_WITH_AUTHOR_SQL = "WITH " + _FIRST_FETCH_CTE + f"""
+SELECT f.query, f.id, f.author_id, a.username, a.name, {_ISO_INSTANT} AS created_at, s.first_seen
+FROM first_rows f JOIN spans s USING (query, id) LEFT JOIN author_profiles a USING (author_id)
+"""
+
+PARTITION_TWEETS_BY_DAY_SQL = "WITH " + _FIRST_FETCH_CTE + f"""
+SELECT s.query, s.id, f.text, f.author_id, f.created_at, s.first_seen, {_day(_ISO_INSTANT)} AS post_date
+FROM spans s JOIN first_rows f USING (query, id)
+"""
+
+CAP_SATURATION_SQL = """
+SELECT query, exec_timestamp, count(DISTINCT id) AS posts, min(id) AS oldest_id, max(id) AS newest_id
+FROM stored_tweets GROUP BY 1, 2 HAVING count(DISTINCT id) >= 100
+"""
+
+MISSED_POSTS_AUDIT_SQL = "WITH " + MATCHES_CTE + """,
+ranges AS (SELECT query, min(id) AS lo, max(id) AS hi FROM stored_tweets GROUP BY query)
+SELECT m.query, m.id, m.created_at, m.indexed_at, (m.indexed_at - m.created_at) > INTERVAL 1 HOUR AS late
+FROM matches m JOIN ranges r ON r.query = m.query AND m.id BETWEEN r.lo AND r.hi
+WHERE NOT EXISTS (SELECT 1 FROM stored_tweets s WHERE s.query = m.query AND s.id = m.id)
+"""
+
+REPLAY_RUN_COMPARISON_SQL = "WITH " + MATCHES_CTE + """,
+runs AS (SELECT DISTINCT query, exec_timestamp FROM stored_tweets WHERE query IN (SELECT query FROM rules)),
+expected AS (
+  SELECT query, exec_timestamp, id FROM (
+    SELECT r.query, r.exec_timestamp, m.id,
+      row_number() OVER (PARTITION BY r.query, r.exec_timestamp ORDER BY m.id DESC) AS rn
+    FROM runs r JOIN matches m ON m.query = r.query AND m.indexed_at <= r.exec_timestamp
+  ) WHERE rn <= 100
+),
+stored AS (SELECT DISTINCT s.query, s.exec_timestamp, s.id FROM stored_tweets s JOIN runs USING (query, exec_timestamp)),
+both_sets AS (
+  SELECT coalesce(e.query, s.query) AS query, coalesce(e.exec_timestamp, s.exec_timestamp) AS exec_timestamp,
+    e.id IS NOT NULL AS e, s.id IS NOT NULL AS s
+  FROM expected e FULL OUTER JOIN stored s USING (query, exec_timestamp, id)
+)
+SELECT r.query, r.exec_timestamp,
+  count(*) FILTER (WHERE b.e) AS expected, count(*) FILTER (WHERE b.s) AS stored,
+  count(*) FILTER (WHERE b.e AND NOT b.s) AS missing, count(*) FILTER (WHERE b.s AND NOT b.e) AS extra
+FROM runs r LEFT JOIN both_sets b USING (query, exec_timestamp)
+GROUP BY r.query, r.exec_timestamp
+"""
+
+PROFILE_DRIFT_SQL = "WITH logged AS (" + LATEST_USER_PROFILE_SQL + """)
+SELECT a.author_id, l.username AS logged_username, a.username AS current_username,
+  l.name AS logged_name, a.name AS current_name, l.last_seen
+FROM logged l JOIN author_profiles a ON l.id = CAST(a.author_id AS VARCHAR)
+WHERE l.username IS DISTINCT FROM a.username OR l.name IS DISTINCT FROM a.name
+"""
+
 
 def _count() -> F.Column:
     return F.count(F.lit(1))
