@@ -11,11 +11,75 @@ from postsift.functions.times import instant
 from postsift.functions.tweets import permalink
 from postsift.operators import flatten
 from postsift.plans import ingest
+from postsift.plans.reference_parts import ARCHIVE_CTE, ARCHIVE_TWEET_ROW_SQL
 from postsift.session import scratch_path
 from postsift.sources import archive as archive_src
 from postsift.sources import sinks, tables
 
 
+# Reference results in DuckDB SQL over the response_archive table, one per job below.
+INGEST_ARCHIVE_BATCH_SQL = "WITH " + ARCHIVE_CTE + "SELECT " + ARCHIVE_TWEET_ROW_SQL + " FROM archive_tweets"
+
+INGEST_FIRST_PAGE_PARITY_SQL = (
+    "WITH " + ARCHIVE_CTE + "SELECT " + ARCHIVE_TWEET_ROW_SQL + " FROM archive_tweets WHERE page_no = 0"
+)
+
+INGEST_ARCHIVE_USERS_SQL = "WITH " + ARCHIVE_CTE + """
+SELECT json_extract_string(u, '$.id') AS id, json_extract_string(u, '$.name') AS name,
+  json_extract_string(u, '$.username') AS username, TIMESTAMPTZ '2026-12-01 00:00:00+00' AS exec_timestamp
+FROM archive_users
+"""
+
+QUARANTINE_BAD_RESPONSES_SQL = (
+    "WITH " + ARCHIVE_CTE + "SELECT archive_file, line_no, reason FROM judged WHERE reason IS NOT NULL"
+)
+
+ARCHIVE_PAGE_META_SQL = "WITH " + ARCHIVE_CTE + """,
+meta AS (
+  SELECT archive_file, CAST(line_no AS INTEGER) AS line_no, CAST(page_no AS INTEGER) AS page_no,
+    CAST(coalesce(json_array_length(page, '$.data'), 0) AS BIGINT) AS tweets,
+    list_max(list_transform(json_extract_string(page, '$.data[*].id'), lambda x: CAST(x AS BIGINT))) AS newest_id,
+    list_min(list_transform(json_extract_string(page, '$.data[*].id'), lambda x: CAST(x AS BIGINT))) AS oldest_id,
+    CAST(json_extract(page, '$.meta.result_count') AS BIGINT) AS reported_count,
+    json_extract_string(page, '$.meta.newest_id') AS reported_newest,
+    json_extract_string(page, '$.meta.oldest_id') AS reported_oldest
+  FROM good_pages
+)
+SELECT *, coalesce(reported_count, 0) = tweets
+  AND (tweets = 0 OR coalesce(reported_newest = CAST(newest_id AS VARCHAR)
+                              AND reported_oldest = CAST(oldest_id AS VARCHAR), false)) AS consistent
+FROM meta
+"""
+
+ARCHIVE_TWEETS_WITH_METRICS_SQL = "WITH " + ARCHIVE_CTE + """
+SELECT archive_file, CAST(line_no AS INTEGER) AS line_no, CAST(page_no AS INTEGER) AS page_no,
+  CAST(pos AS INTEGER) AS pos, query,
+  CAST(json_extract_string(t, '$.id') AS BIGINT) AS id,
+  CAST(json_extract_string(t, '$.author_id') AS BIGINT) AS author_id,
+  json_extract_string(t, '$.created_at') AS created_at, json_extract_string(t, '$.text') AS text,
+  CAST(json_extract(t, '$.public_metrics.retweet_count') AS BIGINT) AS retweet_count,
+  CAST(json_extract(t, '$.public_metrics.reply_count') AS BIGINT) AS reply_count,
+  CAST(json_extract(t, '$.public_metrics.like_count') AS BIGINT) AS like_count,
+  CAST(json_extract(t, '$.public_metrics.quote_count') AS BIGINT) AS quote_count,
+  CAST(json_extract(t, '$.public_metrics.impression_count') AS BIGINT) AS impression_count,
+  CASE WHEN coalesce(json_type(t, '$.edit_history_tweet_ids'), 'NULL') = 'NULL' THEN NULL
+       ELSE list_transform(json_extract_string(t, '$.edit_history_tweet_ids[*]'),
+                           lambda x: try_cast(x AS BIGINT)) END AS edit_history_tweet_ids
+FROM archive_tweets
+"""
+
+REPLAYED_ENVELOPES_SQL = """
+WITH lines AS (SELECT DISTINCT archive_file, line_no, landed_at, body FROM response_archive),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY body ORDER BY landed_at, archive_file, line_no) AS rn,
+    count(*) OVER (PARTITION BY body) AS copies, max(landed_at) OVER (PARTITION BY body) AS last_landed_at
+  FROM lines
+)
+SELECT archive_file AS first_file, line_no AS first_line, copies, last_landed_at
+FROM ranked WHERE rn = 1 AND copies >= 2
+"""
+
+
 def _archive_run(spark, tables_dir, run_ts, pages=flatten.ALL_PAGES) -> ingest.RunResult:
     return ingest.ingest_archive(
         spark,

@@ -91,3 +91,58 @@ def utc_day(col: str) -> str:
 def utc_hour(col: str) -> str:
     """DuckDB expression: TIMESTAMPTZ truncated to its UTC hour."""
     return f"(date_trunc('hour', {col} AT TIME ZONE 'UTC') AT TIME ZONE 'UTC')"
+
+
+# Archive lines judged and flattened with DuckDB's JSON functions.
+_ID_OK = "({v} IS NOT NULL AND regexp_full_match({v}, '-?[0-9]+') AND try_cast({v} AS BIGINT) IS NOT NULL)"
+
+ARCHIVE_CTE = r"""
+lines AS (SELECT DISTINCT archive_file, line_no, fetched_at, landed_at, body FROM response_archive),
+shaped AS (
+  SELECT *,
+    CASE WHEN NOT coalesce(json_valid(body), false) THEN false
+         WHEN json_type(body) <> 'OBJECT' THEN false
+         WHEN coalesce(json_type(body, '$.twitter_response'), 'NULL') = 'NULL' THEN true
+         WHEN json_type(body, '$.twitter_response') <> 'ARRAY' THEN false
+         ELSE coalesce(list_bool_and(list_transform(json_extract(body, '$.twitter_response[*]'),
+                                                    lambda p: json_type(p) = 'OBJECT')), true)
+    END AS well_formed
+  FROM lines
+),
+judged AS (
+  SELECT *,
+    CASE WHEN NOT well_formed THEN 'malformed_json'
+         WHEN coalesce(list_bool_or(list_transform(json_extract(body, '$.twitter_response[*].data[*]'),
+                lambda t: NOT """ + _ID_OK.format(v="json_extract_string(t, '$.id')") + r""")), false)
+           THEN 'bad_tweet_id'
+         WHEN coalesce(list_bool_or(list_transform(json_extract(body, '$.twitter_response[*].data[*]'),
+                lambda t: NOT """ + _ID_OK.format(v="json_extract_string(t, '$.author_id')") + r""")), false)
+           THEN 'bad_author_id'
+    END AS reason
+  FROM shaped
+),
+good_pages AS (
+  SELECT archive_file, line_no, json_extract_string(body, '$.query') AS query, page_no,
+    json_extract(body, '$.twitter_response[' || page_no || ']') AS page
+  FROM (
+    SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.twitter_response'), 0) AS BIGINT))) AS page_no
+    FROM judged WHERE reason IS NULL
+  )
+),
+archive_tweets AS (
+  SELECT archive_file, line_no, query, page_no, pos, json_extract(page, '$.data[' || pos || ']') AS t
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(page, '$.data'), 0) AS BIGINT))) AS pos FROM good_pages)
+),
+archive_users AS (
+  SELECT archive_file, line_no, page_no, json_extract(page, '$.includes.users[' || upos || ']') AS u
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(page, '$.includes.users'), 0) AS BIGINT))) AS upos FROM good_pages)
+)
+"""
+
+ARCHIVE_TWEET_ROW_SQL = (
+    "CAST(json_extract_string(t, '$.id') AS BIGINT) AS id, json_extract_string(t, '$.text') AS text, "
+    "CAST(json_extract_string(t, '$.author_id') AS BIGINT) AS author_id, "
+    "json_extract_string(t, '$.created_at') AS created_at, "
+    "TIMESTAMPTZ '2026-12-01 00:00:00+00' AS exec_timestamp, query, "
+    "'https://twitter.com/twitter/status/' || json_extract_string(t, '$.id') AS url"
+)

@@ -18,7 +18,7 @@ from postsift.operators import ranking, rules as rules_op, search
 from postsift.operators.cursor import max_id_cursor, read_cursor
 from postsift.operators.match import match_rules
 from postsift.plans import ingest
-from postsift.plans.reference_parts import MATCHES_CTE
+from postsift.plans.reference_parts import MATCHES_CTE, TOKENS_SQL
 from postsift.session import scratch_path
 from postsift.sources import sinks, tables
 
@@ -73,6 +73,69 @@ def saved_search_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 MATCH_ALL_SAVED_SEARCHES_SQL = "WITH " + MATCHES_CTE + "SELECT query, id FROM matches"
 
 
+PAGED_MATCHES_SQL = "WITH " + MATCHES_CTE + """,
+ranked AS (
+  SELECT query, id, row_number() OVER (PARTITION BY query ORDER BY id DESC) AS rank
+  FROM matches WHERE id > 0
+)
+SELECT query, id, CAST(rank AS INTEGER) AS rank, CAST((rank - 1) // 100 AS INTEGER) AS page_no
+FROM ranked WHERE rank <= 100
+"""
+
+CURRENT_CURSOR_SQL = "SELECT CAST(coalesce(max(id), 0) AS BIGINT) AS lastid FROM stored_tweets"
+
+QUERY_MATCH_COUNTS_SQL = "WITH " + MATCHES_CTE + """,
+cursor_id AS (SELECT coalesce(max(id), 0) AS c FROM stored_tweets),
+line_counts AS (SELECT query, count(*) AS lines FROM valid_lines GROUP BY query),
+counts AS (
+  SELECT query, count(*) AS matches, count(*) FILTER (WHERE id > (SELECT c FROM cursor_id)) AS new_matches
+  FROM matches GROUP BY query
+)
+SELECT l.query, l.lines, coalesce(c.matches, 0) AS matches, coalesce(c.new_matches, 0) AS new_matches,
+  least(coalesce(c.new_matches, 0), 100) AS per_run,
+  coalesce(c.new_matches, 0) - least(coalesce(c.new_matches, 0), 100) AS skipped
+FROM line_counts l LEFT JOIN counts c USING (query)
+"""
+
+_RUN_TS_SQL = "TIMESTAMPTZ '2026-12-01 00:00:00+00'"
+_TWEET_ROW_SQL = (
+    "id, text, author_id, strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') AS created_at, "
+    + _RUN_TS_SQL + " AS exec_timestamp, query, "
+    "'https://twitter.com/twitter/status/' || CAST(id AS VARCHAR) AS url"
+)
+
+INGEST_INCREMENTAL_SQL = "WITH " + MATCHES_CTE + f""",
+cursor_id AS (SELECT coalesce(max(id), 0) AS c FROM stored_tweets),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query ORDER BY id DESC) AS rank FROM matches
+  WHERE indexed_at <= {_RUN_TS_SQL} AND id > (SELECT c FROM cursor_id)
+)
+SELECT {_TWEET_ROW_SQL.replace("query, ", "v.query, ")}
+FROM ranked JOIN valid_lines v USING (query) WHERE rank <= 100
+"""
+
+INGEST_INCREMENTAL_USERS_SQL = "WITH " + MATCHES_CTE + f""",
+cursor_id AS (SELECT coalesce(max(id), 0) AS c FROM stored_tweets),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query ORDER BY id DESC) AS rank FROM matches
+  WHERE indexed_at <= {_RUN_TS_SQL} AND id > (SELECT c FROM cursor_id)
+),
+page_authors AS (SELECT DISTINCT query, (rank - 1) // 100 AS page_no, author_id FROM ranked WHERE rank <= 100)
+SELECT CAST(a.author_id AS VARCHAR) AS id, a.name, a.username, {_RUN_TS_SQL} AS exec_timestamp
+FROM page_authors p JOIN author_profiles a USING (author_id) JOIN valid_lines v USING (query)
+"""
+
+BACKFILL_NEW_QUERY_SQL = f"""
+WITH p AS (
+  SELECT *, {TOKENS_SQL} AS toks FROM post_corpus WHERE indexed_at <= {_RUN_TS_SQL} AND id > 0
+)
+SELECT {_TWEET_ROW_SQL.replace("query, ", "'(@Brightwave OR @Kestrel) lang:en -is:retweet' AS query, ")}
+FROM p
+WHERE list_has_any(toks, ['@brightwave', '@kestrel']) AND lang = 'en' AND NOT coalesce(is_retweet, false)
+ORDER BY id DESC LIMIT 100
+"""
+
+
 def match_all_saved_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (saved search, post) match over the whole corpus, uncapped."""
     return saved_search_matches(spark, tables_dir).select("query", "id")

@@ -18,7 +18,7 @@ from postsift.functions.tweets import PERMALINK_PREFIX, int64_text
 from postsift.operators import ranking, rules as rules_op
 from postsift.operators.match import match_rules
 from postsift.plans import ingest
-from postsift.plans.reference_parts import MATCHES_CTE, PARSED_LINES_CTE
+from postsift.plans.reference_parts import ARCHIVE_CTE, ARCHIVE_TWEET_ROW_SQL, MATCHES_CTE
 from postsift.plans.reference_parts import utc_day as _day
 from postsift.session import scratch_path
 from postsift.sources import tables
@@ -178,6 +178,27 @@ FROM runs r LEFT JOIN both_sets b USING (query, exec_timestamp)
 GROUP BY r.query, r.exec_timestamp
 """
 
+UPSERT_TWEETS_SQL = "WITH " + ARCHIVE_CTE + ", " + f"""
+incoming AS (
+  SELECT query, id, text, author_id, created_at, url, exec_timestamp,
+    0 AS src, NULL AS archive_file, NULL AS line_no, NULL AS page_no, NULL AS pos
+  FROM stored_tweets
+  UNION ALL
+  SELECT query, id, text, author_id, created_at, url, exec_timestamp, 1, archive_file, line_no, page_no, pos
+  FROM (SELECT {ARCHIVE_TWEET_ROW_SQL}, archive_file, line_no, page_no, pos FROM archive_tweets)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query, id
+      ORDER BY exec_timestamp, src, archive_file, line_no, page_no, pos) AS rn,
+    min(exec_timestamp) OVER (PARTITION BY query, id) AS first_seen,
+    max(exec_timestamp) OVER (PARTITION BY query, id) AS last_seen
+  FROM incoming
+),
+fetch_counts AS (SELECT query, id, count(DISTINCT exec_timestamp) AS fetches FROM incoming GROUP BY 1, 2)
+SELECT r.query, r.id, r.text, r.author_id, r.created_at, r.url, r.first_seen, r.last_seen, f.fetches
+FROM ranked r JOIN fetch_counts f USING (query, id) WHERE r.rn = 1
+"""
+
 PROFILE_DRIFT_SQL = "WITH logged AS (" + LATEST_USER_PROFILE_SQL + """)
 SELECT a.author_id, l.username AS logged_username, a.username AS current_username,
   l.name AS logged_name, a.name AS current_name, l.last_seen
