@@ -40,11 +40,16 @@ def _nodes(edges: DataFrame) -> DataFrame:
     )
 
 
+# Id of the virtual node that collects the rank of nodes without out-edges.
+SPREAD_NODE = -(2**63)
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 1000,
+    check_every: int = 5,
 ) -> DataFrame:
     """Weighted PageRank: ``account_id, rank``, ranks summing to 1.
 
@@ -52,61 +57,76 @@ def pagerank(
     to weight; nodes without out-edges spread theirs evenly over all nodes;
     every node also receives ``(1 - damping) / N``. Iterates until the total
     absolute change is below ``tol``.
+
+    The spreading is part of the graph: nodes without out-edges send their
+    whole rank to a virtual node, which hands ``damping`` of what it holds to
+    every node in equal parts one round later. That has the same fixed point
+    and needs no global sum on the driver: each round is one job that
+    checkpoints the new ranks (cutting lineage), and every ``check_every``
+    rounds a small job sums the last round's change. Every node also has a
+    self row in the edge table, so one join of edges and ranks yields both
+    contributions and previous ranks.
     """
     spark = edges.sparkSession
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     out_w = edges.groupBy("src").agg(F.sum("posts").alias("out_w"))
-    norm = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("posts") / F.col("out_w")).alias("w"))
-        .repartition("src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    nodes = (
-        _nodes(edges)
-        .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
-        .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    nodes = _nodes(edges).join(out_w.select(F.col("src").alias("node"), "out_w"), "node", "left")
+    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
     n = nodes.count()
     if n == 0:
-        norm.unpersist()
         nodes.unpersist()
         edges.unpersist()
         return spark.createDataFrame([], "account_id bigint, rank double")
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    dangling_mass = float(ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0)
-    try:
-        for _ in range(max_iter):
-            contrib = (
-                norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy("dst")
-                .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+    spread = F.lit(SPREAD_NODE).cast("bigint")
+    adjacency = (
+        edges.join(out_w, "src")
+        .select("src", "dst", (F.lit(damping) * F.col("posts") / F.col("out_w")).alias("w"), F.lit(False).alias("self"))
+        .unionByName(
+            nodes.where(F.col("out_w").isNull()).select(
+                F.col("node").alias("src"), spread.alias("dst"), F.lit(1.0).alias("w"), F.lit(False).alias("self")
             )
-            base = (1.0 - damping) / n + damping * dangling_mass / n
+        )
+        .unionByName(
+            nodes.select(spread.alias("src"), F.col("node").alias("dst"), F.lit(damping / n).alias("w"), F.lit(False).alias("self"))
+        )
+        .unionByName(
+            nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(None).cast("double").alias("w"), F.lit(True).alias("self"))
+        )
+        .unionByName(
+            spark.range(1).select(spread.alias("src"), spread.alias("dst"), F.lit(None).cast("double").alias("w"), F.lit(True).alias("self"))
+        )
+        .repartition("src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    dangling = F.col("out_w").isNull().cast("double")
+    start = nodes.select("node", F.lit(1.0 / n).alias("rank")).unionByName(
+        nodes.agg((F.sum(dangling) / F.lit(n)).alias("rank")).select(spread.alias("node"), "rank")
+    )
+    ranks = start.checkpoint(eager=True)
+    teleport = (1.0 - damping) / n
+    try:
+        for step in range(1, max_iter + 1):
+            flows = adjacency.join(ranks.select("node", "rank").withColumnRenamed("node", "src"), "src")
+            moved = F.coalesce(F.sum(F.when(~F.col("self"), F.col("rank") * F.col("w"))), F.lit(0.0))
             ranks = (
-                ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
-                .select(
-                    "node",
-                    "dangling",
-                    (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-                    F.col("rank").alias("prev"),
+                flows.groupBy(F.col("dst").alias("node"))
+                .agg(
+                    F.when(F.col("node") == spread, moved).otherwise(F.lit(teleport) + moved).alias("rank"),
+                    F.max(F.when(F.col("self"), F.col("rank"))).alias("prev"),
                 )
                 .checkpoint(eager=True)
             )
-            stats = ranks.agg(
-                F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
-                F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm"),
-            ).first()
-            dangling_mass = float(stats["dm"] or 0.0)
-            ranks = ranks.drop("prev")
-            if stats["delta"] < tol:
-                break
+            if step % check_every == 0 or step == max_iter:
+                delta = ranks.where(F.col("node") != spread).agg(
+                    F.sum(F.abs(F.col("rank") - F.col("prev")))
+                ).first()[0]
+                if delta < tol:
+                    break
     finally:
-        norm.unpersist()
+        adjacency.unpersist()
         nodes.unpersist()
         edges.unpersist()
-    return ranks.select(F.col("node").alias("account_id"), "rank")
+    return ranks.where(F.col("node") != spread).select(F.col("node").alias("account_id"), "rank")
 
 
 def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
