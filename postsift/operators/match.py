@@ -46,9 +46,35 @@ def anchored(rules: DataFrame) -> DataFrame:
     return rules.withColumn("anchor", F.array_distinct(F.element_at(ranked, 1)["g"]))
 
 
-def rule_terms(rules: DataFrame) -> DataFrame:
-    """One row per (rule, anchor member): ``query, all_of, none_of, anchor, term``."""
-    return anchored(rules).withColumn("term", F.explode("anchor"))
+GROUP_PREFIX = "_group_"
+
+
+def rule_terms(rules: DataFrame, max_groups: int | None = None) -> DataFrame:
+    """One row per (rule, anchor member), ready for the equi-join on ``term``.
+
+    Columns: ``query, term, before`` (the anchor members listed before this
+    one), ``none_of`` and one column per ``all_of`` group (``_group_1`` ..
+    ``_group_K``, NULL past the rule's own groups). Spreading the groups over
+    fixed columns lets the rule check run as generated code instead of
+    interpreted lambda functions. ``K`` is read from the rule table when not
+    given.
+    """
+    if max_groups is None:
+        max_groups = int(rules.agg(F.max(F.size("all_of"))).first()[0] or 0)
+    a = anchored(rules)
+    return a.select(
+        "query",
+        "none_of",
+        *[F.get("all_of", i).alias(f"{GROUP_PREFIX}{i + 1}") for i in range(max_groups)],
+        F.posexplode("anchor").alias("pos", "term"),
+        "anchor",
+    ).select(
+        "query",
+        "term",
+        F.slice("anchor", F.lit(1), F.col("pos")).alias("before"),
+        "none_of",
+        *[f"{GROUP_PREFIX}{i + 1}" for i in range(max_groups)],
+    )
 
 
 def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
@@ -72,18 +98,20 @@ def match_rules(
 
 
 def match_with_rule_terms(rule_terms_df: DataFrame, posts: DataFrame) -> DataFrame:
-    """Matching against an already exploded (and possibly broadcast) rule-term table."""
+    """Matching against an already exploded (and possibly broadcast) rule-term table.
+
+    A candidate row survives when every group column shares a member with the
+    post's terms, no ``none_of`` member is among them, and no anchor member
+    listed before the joined one is among them (so each pair appears once).
+    """
+    groups = [c for c in rule_terms_df.columns if c.startswith(GROUP_PREFIX)]
     candidates = with_terms(posts).withColumn("term", F.explode("terms"))
     joined = candidates.join(rule_terms_df, "term")
-    first_anchor_hit = F.element_at(
-        F.filter("anchor", lambda a: F.array_contains(F.col("terms"), a)), 1
-    )
-    full_rule = F.forall(
-        "all_of", lambda g: F.arrays_overlap(g, F.col("terms"))
-    ) & ~F.arrays_overlap(F.col("none_of"), F.col("terms"))
-    return joined.where((first_anchor_hit == F.col("term")) & full_rule).drop(
-        "term", "anchor", "all_of", "none_of"
-    )
+    terms = F.col("terms")
+    check = ~F.arrays_overlap(F.col("before"), terms) & ~F.arrays_overlap(F.col("none_of"), terms)
+    for g in groups:
+        check = check & (F.col(g).isNull() | F.arrays_overlap(F.col(g), terms))
+    return joined.where(check).drop("term", "before", "none_of", *groups)
 
 
 def match_single(rule: DataFrame, posts: DataFrame) -> DataFrame:

@@ -134,13 +134,18 @@ def topic_clusters(
     (query, topic) with the query's posts in that topic, their share of the
     query, and the topic's most widespread words.
     """
-    m = saved_search_matches(spark, tables_dir).select("query", "id", "text")
+    # Matches feed both the model and the per-query counts; k-means passes over
+    # its input many times, so the match pairs and documents are materialized once.
+    m = saved_search_matches(spark, tables_dir).select("query", "id", "text").checkpoint(eager=True)
     docs = m.select("id", "text").dropDuplicates(["id"]).withColumn("ws", words("text"))
     tf = HashingTF(inputCol="ws", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    featurized = Pipeline(stages=[tf, idf]).fit(docs).transform(docs).select("id", "ws", "features")
+    featurized = featurized.checkpoint(eager=True)
     km = KMeans(k=k, seed=11, featuresCol="features", predictionCol="topic", maxIter=30)
-    model = Pipeline(stages=[tf, idf, km]).fit(docs)
-    assigned = model.transform(docs).select("id", "ws", F.col("topic").cast("int").alias("topic"))
+    assigned = km.fit(featurized).transform(featurized).select(
+        "id", "ws", F.col("topic").cast("int").alias("topic")
+    )
     term_counts = (
         assigned.select("topic", F.explode("ws").alias("word"))
         .groupBy("topic", "word")

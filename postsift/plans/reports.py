@@ -251,16 +251,17 @@ def query_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Posts are first grouped by the sorted set of queries they match; pairs are
     expanded once per distinct set with its post count, never once per post.
+    Query sizes come from the same sets, so the matches are computed once.
     """
     m = saved_search_matches(spark, tables_dir).select("query", "id")
     sets = (
         m.groupBy("id")
         .agg(F.array_sort(F.collect_set("query")).alias("qs"))
-        .where(F.size("qs") >= 2)
         .groupBy("qs")
         .agg(_count().alias("n"))
     )
-    pairs = sets.select(
+    sizes = sets.select(F.explode("qs").alias("query"), "n").groupBy("query").agg(F.sum("n").alias("n"))
+    pairs = sets.where(F.size("qs") >= 2).select(
         "n",
         F.explode(
             F.flatten(
@@ -277,7 +278,6 @@ def query_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared = pairs.groupBy(F.col("p.query_a").alias("query_a"), F.col("p.query_b").alias("query_b")).agg(
         F.sum("n").cast("bigint").alias("shared")
     )
-    sizes = m.groupBy("query").agg(_count().alias("n"))
     a = sizes.select(F.col("query").alias("query_a"), F.col("n").alias("n_a"))
     b = sizes.select(F.col("query").alias("query_b"), F.col("n").alias("n_b"))
     return (

@@ -57,7 +57,7 @@ def archive_ingest(
     landing_dir: str,
     destination: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 8,
+    max_files_per_trigger: int | None = 64,
     available_now: bool = True,
     interval: str = "1 minute",
     pages: str = flatten.ALL_PAGES,
@@ -99,7 +99,7 @@ def saved_search_alerts(
     rules: DataFrame,
     sink_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 8,
+    max_files_per_trigger: int | None = 64,
     available_now: bool = True,
     interval: str = "1 minute",
     broadcast_rule_limit: int = DEFAULT_BROADCAST_RULE_LIMIT,
@@ -126,7 +126,7 @@ def mention_counts_hourly(
     sink_path: str,
     checkpoint: str,
     lateness: str = "4 days",
-    max_files_per_trigger: int | None = 8,
+    max_files_per_trigger: int | None = 64,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -154,7 +154,7 @@ def archive_dedup(
     sink_path: str,
     checkpoint: str,
     delay: str = "1 day",
-    max_files_per_trigger: int | None = 8,
+    max_files_per_trigger: int | None = 64,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
