@@ -227,6 +227,25 @@ def _incremental_run(spark, tables_dir, run_ts, max_tweets) -> ingest.RunResult:
     )
 
 
+def search_envelopes(
+    spark: SparkSession, tables_dir: str, since_id: int = 0, max_tweets: int = 100
+) -> DataFrame:
+    """One service-shaped response per valid saved-search line: pages of tweets, users and meta.
+
+    The same envelopes the archive holds, built from the post table, so the
+    archive jobs and the table search share one format.
+    """
+    saved = tables.saved_searches(spark, tables_dir)
+    return search.search_envelopes(
+        rules_op.valid_lines(saved),
+        rules_op.rules(saved),
+        tables.posts(spark, tables_dir),
+        tables.authors(spark, tables_dir),
+        since_id,
+        max_tweets,
+    )
+
+
 def backfill_new_query(
     spark: SparkSession,
     tables_dir: str,
