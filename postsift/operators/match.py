@@ -77,9 +77,12 @@ def rule_terms(rules: DataFrame, max_groups: int | None = None) -> DataFrame:
     )
 
 
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    # The rule list is an input file of hand-written searches; count it before
-    # broadcasting so that a list of unexpected size falls back to a shuffle join.
+def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
+    """Marks ``df`` for broadcast only after counting it at or under ``limit`` rows.
+
+    Tables derived from the saved-search list are small by nature, but the list
+    is an input: one of unexpected size falls back to a shuffle join.
+    """
     return F.broadcast(df) if df.count() <= limit else df
 
 
@@ -93,7 +96,7 @@ def match_rules(
     ``rules`` holds ``query, all_of, none_of``; ``posts`` needs ``id, text,
     lang, is_retweet`` and may carry any other columns, which pass through.
     """
-    rt = _maybe_broadcast(rule_terms(rules), broadcast_rule_limit)
+    rt = broadcast_if_small(rule_terms(rules), broadcast_rule_limit)
     return match_with_rule_terms(rt, posts)
 
 

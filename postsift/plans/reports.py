@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postsift.functions.text import mentions, words
 from postsift.functions.times import MICROS_PER_HOUR, utc_date, utc_hour
 from postsift.operators import quantiles, ranking, rules as rules_op, sessions
+from postsift.operators.match import DEFAULT_BROADCAST_RULE_LIMIT, broadcast_if_small
 from postsift.plans.reference_parts import MATCHES_CTE, PARSED_LINES_CTE, POST_MENTIONS_CTE, TOKENS_SQL
 from postsift.plans.reference_parts import utc_day as _day
 from postsift.plans.reference_parts import utc_hour as _hour
@@ -376,7 +377,7 @@ def share_of_voice_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = tables.posts(spark, tables_dir).select("id", "created_at", "text")
     hits = (
         post_mentions(p)
-        .join(F.broadcast(handles), F.col("mention") == F.col("handle"))
+        .join(broadcast_if_small(handles, DEFAULT_BROADCAST_RULE_LIMIT), F.col("mention") == F.col("handle"))
         .select("id", utc_date("created_at").alias("day"), "handle")
     )
     per_handle = hits.groupBy("day", "handle").agg(_count().alias("posts"))

@@ -31,7 +31,12 @@ from postsift import schemas
 from postsift.functions.text import mentions
 from postsift.functions.times import instant
 from postsift.operators import flatten
-from postsift.operators.match import DEFAULT_BROADCAST_RULE_LIMIT, match_with_rule_terms, rule_terms
+from postsift.operators.match import (
+    DEFAULT_BROADCAST_RULE_LIMIT,
+    broadcast_if_small,
+    match_with_rule_terms,
+    rule_terms,
+)
 from postsift.sources import archive as archive_src
 from postsift.sources import sinks
 
@@ -105,8 +110,7 @@ def saved_search_alerts(
     broadcast_rule_limit: int = DEFAULT_BROADCAST_RULE_LIMIT,
 ) -> StreamingQuery:
     """One alert row ``(query, id, created_at, indexed_at)`` per new post matching a saved search."""
-    rt = rule_terms(rules)
-    rt = F.broadcast(rt) if rt.count() <= broadcast_rule_limit else rt
+    rt = broadcast_if_small(rule_terms(rules), broadcast_rule_limit)
     posts = file_stream(spark, posts_landing, max_files_per_trigger).select(
         "id", "text", "lang", "is_retweet", "created_at", "indexed_at"
     )
