@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postsift.functions.times import parse_iso_millis, utc_date
 from postsift.functions.tweets import PERMALINK_PREFIX, int64_text
-from postsift.operators import ranking, rules as rules_op
+from postsift.operators import dimensions, ranking, rules as rules_op
 from postsift.operators.match import match_rules
 from postsift.plans import ingest
 from postsift.plans.reference_parts import ARCHIVE_CTE, ARCHIVE_TWEET_ROW_SQL, MATCHES_CTE
@@ -304,33 +304,33 @@ def latest_profiles(users: DataFrame) -> DataFrame:
 
 
 def latest_user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current user dimension from the users log."""
-    return latest_profiles(tables.stored_users(spark, tables_dir))
+    """Current user dimension from the users log, upserted into a dimension table keyed by id.
 
+    The dimension starts empty here; ``dimensions.upsert_latest`` applies the
+    latest values of later logs to it the same way.
+    """
+    latest = latest_profiles(tables.stored_users(spark, tables_dir))
+    empty = spark.createDataFrame([], latest.schema)
+    return _snapshot(spark, dimensions.upsert_latest(empty, latest), "users-dimension")
 
-def _per_run_values(users: DataFrame) -> DataFrame:
-    return (
-        users.where(F.col("name").isNotNull())
-        .groupBy("id", "exec_timestamp")
-        .agg(F.max(F.struct("name", "username")).alias("v"))
-    )
+
+def _snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as a new table snapshot under the checkpoint folder and reads it back."""
+    dest = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(dest)
+    return spark.read.parquet(dest)
 
 
 def users_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versions of each account's (name, handle) with validity intervals."""
-    per_run = _per_run_values(tables.stored_users(spark, tables_dir))
-    w = Window.partitionBy("id").orderBy("exec_timestamp")
-    starts = per_run.withColumn("prev", F.lag("v").over(w)).where(
-        F.col("prev").isNull() | (F.col("prev") != F.col("v"))
+    """Versions of each account's (name, handle) with validity intervals.
+
+    The history is built from the whole users log and written as the history
+    table's snapshot; ``dimensions.merge_history`` applies later runs to it.
+    """
+    history = dimensions.history_from_values(
+        dimensions.per_run_values(tables.stored_users(spark, tables_dir))
     )
-    wv = Window.partitionBy("id").orderBy("exec_timestamp")
-    return starts.select(
-        "id",
-        F.col("v.name").alias("name"),
-        F.col("v.username").alias("username"),
-        F.col("exec_timestamp").alias("valid_from"),
-        F.lead("exec_timestamp").over(wv).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    return _snapshot(spark, history, "users-history")
 
 
 def username_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -555,7 +555,7 @@ def replay_run_comparison(spark: SparkSession, tables_dir: str, cap: int = 100)
 
 def profile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts whose last logged name or handle differs from their current profile."""
-    logged = latest_user_profile(spark, tables_dir)
+    logged = latest_profiles(tables.stored_users(spark, tables_dir))
     profiles = tables.authors(spark, tables_dir).select(
         "author_id", F.col("username").alias("current_username"), F.col("name").alias("current_name")
     )

@@ -151,3 +151,22 @@ def test_backfill_from_since_id(spark, world):
         spark, "@Globex", posts, authors, scratch_path(spark, "test-backfill"), since_id=30, run_ts=RUN
     )
     assert sorted(r.id for r in res.tweets.collect()) == [32, 34, 36, 38, 40]
+
+
+def test_partitioned_rewrite_replaces_only_days_present(spark):
+    from postsift.plans.stored import partition_by_day
+
+    dest = scratch_path(spark, "test-by-day")
+    schema = "query string, id bigint, text string, author_id bigint, created_at string, first_seen timestamp"
+    first = spark.createDataFrame(
+        [("q", 1, "a", 7, "2026-09-01T10:00:00.000Z", T0), ("q", 2, "b", 7, "2026-09-02T10:00:00.000Z", T0),
+         ("q", 3, "c", 7, None, T0)],
+        schema,
+    )
+    partition_by_day(first, dest)
+    second = spark.createDataFrame([("q", 4, "d", 7, "2026-09-02T11:00:00.000Z", T0)], schema)
+    partition_by_day(second, dest)
+    partition_by_day(second, dest)
+    rows = sorted((r.id, str(r.post_date)) for r in spark.read.parquet(dest).collect())
+    # 2026-09-01 and the null-date partition are kept; 2026-09-02 is replaced, once.
+    assert rows == [(1, "2026-09-01"), (3, "None"), (4, "2026-09-02")]
