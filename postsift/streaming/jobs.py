@@ -12,6 +12,8 @@ writes to a sink that stays exact across restarts:
   replayed batch's files invisible.
 * ``mention_counts_hourly``: an event-time aggregation with a watermark;
   windows are appended once final.
+* ``author_sessions``: session windows per author over event time, appended
+  once the watermark closes them.
 * ``archive_dedup``: drops repeated deliveries of one archive line with state
   kept in the checkpoint and expired by the watermark.
 
@@ -152,6 +154,44 @@ def mention_counts_hourly(
     return _trigger(writer, available_now, interval).start()
 
 
+def author_sessions(
+    spark: SparkSession,
+    posts_landing: str,
+    sink_path: str,
+    checkpoint: str,
+    gap_minutes: int = 30,
+    lateness: str = "4 days",
+    max_files_per_trigger: int | None = 64,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Posting sessions per author from a post stream, appended once each session is final.
+
+    A gap of exactly ``gap_minutes`` continues a session, so the session
+    window's gap is one microsecond longer (a window merges events strictly
+    inside it).
+    """
+    gap = f"{gap_minutes} minutes 1 microsecond"
+    posts = file_stream(spark, posts_landing, max_files_per_trigger).select("author_id", "created_at")
+    sessions = (
+        posts.withWatermark("created_at", lateness)
+        .groupBy(F.session_window("created_at", gap), "author_id")
+        .agg(
+            F.min("created_at").alias("session_start"),
+            F.max("created_at").alias("session_end"),
+            F.count(F.lit(1)).alias("posts"),
+        )
+        .select("author_id", "session_start", "session_end", "posts")
+    )
+    writer = (
+        sessions.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", sink_path)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def archive_dedup(
     spark: SparkSession,
     landing_dir: str,
