@@ -164,13 +164,17 @@ def topic_clusters(
     return per_query.join(terms, "topic").select("query", "topic", "posts", share.alias("share"), "top_terms")
 
 
-def bot_account_detection(spark: SparkSession, tables_dir: str, min_posts: int = 20) -> DataFrame:
-    """Accounts that post like automation: fast, regular, repetitive.
+def bot_account_detection(
+    spark: SparkSession, tables_dir: str, min_posts: int = 20, tail: float = 0.01
+) -> DataFrame:
+    """Accounts that post like automation: fast, regular, repetitive, mostly reposting.
 
     Signals per author: posts per active day, regularity of the gaps between
-    posts (coefficient of variation), share of posts repeating an earlier text,
-    and repost share. Each signal scores one point past its threshold; accounts
-    with at least ``min_posts`` posts and two or more points are flagged.
+    posts (coefficient of variation, low is machine-like), share of posts
+    repeating an earlier text, and repost share. Each signal counts when the
+    account sits in the extreme ``tail`` of accounts with at least
+    ``min_posts`` posts (thresholds from approximate percentiles, four scalars
+    read once); accounts with two or more signals are flagged.
     """
     posts = tables.posts(spark, tables_dir).select("author_id", "created_at", "text", "is_retweet")
     texts = posts.groupBy("author_id", F.xxhash64("text").alias("h")).agg(F.count(F.lit(1)).alias("c"))
@@ -189,12 +193,23 @@ def bot_account_detection(spark: SparkSession, tables_dir: str, min_posts: int =
         .withColumn("posts_per_day", F.col("posts") / F.col("active_days"))
         .withColumn("duplicate_share", 1 - F.col("distinct_texts") / F.col("posts"))
         .withColumn("gap_cv", F.col("gap_std_s") / F.col("gap_mean_s"))
-    )
+    ).persist()
+    hi, lo = 1.0 - tail, tail
+    t = feats.where(F.col("posts") >= min_posts).agg(
+        F.percentile_approx("posts_per_day", hi).alias("ppd"),
+        F.percentile_approx("gap_cv", lo).alias("cv"),
+        F.percentile_approx("duplicate_share", hi).alias("dup"),
+        F.percentile_approx("retweet_share", hi).alias("rt"),
+    ).first()
+
+    def above(col: str, threshold) -> F.Column:
+        return F.when(F.lit(threshold).isNotNull() & (F.col(col) >= F.lit(threshold)), 1).otherwise(0)
+
     score = (
-        F.when(F.col("posts_per_day") >= 20, 1).otherwise(0)
-        + F.when(F.col("gap_cv") < 0.5, 1).otherwise(0)
-        + F.when(F.col("duplicate_share") >= 0.3, 1).otherwise(0)
-        + F.when(F.col("retweet_share") >= 0.8, 1).otherwise(0)
+        above("posts_per_day", t["ppd"])
+        + F.when(F.lit(t["cv"]).isNotNull() & (F.col("gap_cv") <= F.lit(t["cv"])), 1).otherwise(0)
+        + F.when((F.col("duplicate_share") > 0) & (F.col("duplicate_share") >= F.lit(t["dup"])), 1).otherwise(0)
+        + above("retweet_share", t["rt"])
     )
     return (
         feats.withColumn("score", score)

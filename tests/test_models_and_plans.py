@@ -99,3 +99,35 @@ def test_reports_have_no_cross_joins(spark, sf001):
 
 def test_data_root_layout(data_root):
     assert os.path.isdir(os.path.join(data_root, "sf0.01"))
+
+
+def test_automation_signals_flag_a_scripted_account(spark):
+    import datetime as dt
+    import random
+
+    from postsift.session import scratch_path
+
+    # Made-up accounts: 40 people posting at irregular times, one script posting
+    # the same text every ten minutes.
+    rnd = random.Random(1)
+    base = dt.datetime(2026, 9, 1)
+    rows = []
+    pid = 0
+    for author in range(1, 41):
+        t = base
+        for _ in range(30):
+            t += dt.timedelta(minutes=rnd.expovariate(1 / 600))
+            pid += 1
+            rows.append((pid, author, t, f"note {rnd.random()}", rnd.random() < 0.2))
+    for k in range(400):
+        pid += 1
+        rows.append((pid, 99, base + dt.timedelta(minutes=10 * k), "buy now", False))
+    folder = scratch_path(spark, "test-tables")
+    spark.createDataFrame(
+        rows, "id bigint, author_id bigint, created_at timestamp, text string, is_retweet boolean"
+    ).write.parquet(f"{folder}/post_corpus.parquet")
+    spark.createDataFrame([(99, "deals")], "author_id bigint, username string").write.parquet(
+        f"{folder}/author_profiles.parquet"
+    )
+    flagged = {r.author_id for r in models.bot_account_detection(spark, folder).where("is_bot").collect()}
+    assert flagged == {99}
