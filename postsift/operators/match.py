@@ -46,35 +46,62 @@ def anchored(rules: DataFrame) -> DataFrame:
     return rules.withColumn("anchor", F.array_distinct(F.element_at(ranked, 1)["g"]))
 
 
-GROUP_PREFIX = "_group_"
+def _shape(rules: DataFrame) -> tuple[int, int, int, int]:
+    """Largest number of groups, group size, negated terms and anchor size over the rules."""
+    a = anchored(rules)
+    row = a.agg(
+        F.max(F.size("all_of")).alias("k"),
+        F.max(F.aggregate("all_of", F.lit(0), lambda acc, g: F.greatest(acc, F.size(g)))).alias("s"),
+        F.max(F.size("none_of")).alias("m"),
+        F.max(F.size("anchor")).alias("a"),
+    ).first()
+    return tuple(int(row[c] or 0) for c in ("k", "s", "m", "a"))
 
 
-def rule_terms(rules: DataFrame, max_groups: int | None = None) -> DataFrame:
+def rule_terms(rules: DataFrame, shape: tuple[int, int, int, int] | None = None) -> DataFrame:
     """One row per (rule, anchor member), ready for the equi-join on ``term``.
 
-    Columns: ``query, term, before`` (the anchor members listed before this
-    one), ``none_of`` and one column per ``all_of`` group (``_group_1`` ..
-    ``_group_K``, NULL past the rule's own groups). Spreading the groups over
-    fixed columns lets the rule check run as generated code instead of
-    interpreted lambda functions. ``K`` is read from the rule table when not
-    given.
+    Besides ``query``, ``term`` and ``pos`` (the member's place in the anchor),
+    every rule member is spread into its own column: ``_g{i}_{j}`` for member
+    j of ``all_of`` group i, ``_n{j}`` for the negated terms and ``_a{j}`` for
+    the anchor members (NULL past the rule's own). The rule check then runs as
+    generated code over scalar membership tests instead of interpreted lambda
+    functions or per-row hash sets. The widths are read once from the rule
+    table when not given.
     """
-    if max_groups is None:
-        max_groups = int(rules.agg(F.max(F.size("all_of"))).first()[0] or 0)
+    k, s, m, a_len = shape if shape is not None else _shape(rules)
     a = anchored(rules)
-    return a.select(
-        "query",
-        "none_of",
-        *[F.get("all_of", i).alias(f"{GROUP_PREFIX}{i + 1}") for i in range(max_groups)],
-        F.posexplode("anchor").alias("pos", "term"),
-        "anchor",
-    ).select(
-        "query",
-        "term",
-        F.slice("anchor", F.lit(1), F.col("pos")).alias("before"),
-        "none_of",
-        *[f"{GROUP_PREFIX}{i + 1}" for i in range(max_groups)],
+    spread = (
+        [F.get(F.get("all_of", i), j).alias(f"_g{i}_{j}") for i in range(k) for j in range(s)]
+        + [F.get("none_of", j).alias(f"_n{j}") for j in range(m)]
+        + [F.get("anchor", j).alias(f"_a{j}") for j in range(a_len)]
     )
+    return a.select("query", *spread, F.posexplode("anchor").alias("pos", "term"))
+
+
+def _rule_check(columns: list[str]) -> F.Column:
+    terms = F.col("terms")
+
+    def has(c: str) -> F.Column:
+        return F.coalesce(F.array_contains(terms, F.col(c)), F.lit(False))
+
+    groups: dict[str, list[str]] = {}
+    for c in columns:
+        if c.startswith("_g"):
+            groups.setdefault(c.split("_")[1], []).append(c)
+    check = F.lit(True)
+    for members in groups.values():
+        hit = F.lit(False)
+        for c in members:
+            hit = hit | has(c)
+        check = check & (F.col(members[0]).isNull() | hit)
+    for c in columns:
+        if c.startswith("_n"):
+            check = check & ~has(c)
+        elif c.startswith("_a"):
+            # Members listed before the joined one must be absent, so each pair appears once.
+            check = check & ((F.lit(int(c[2:])) >= F.col("pos")) | ~has(c))
+    return check
 
 
 def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
@@ -103,18 +130,14 @@ def match_rules(
 def match_with_rule_terms(rule_terms_df: DataFrame, posts: DataFrame) -> DataFrame:
     """Matching against an already exploded (and possibly broadcast) rule-term table.
 
-    A candidate row survives when every group column shares a member with the
-    post's terms, no ``none_of`` member is among them, and no anchor member
+    A candidate row survives when every ``all_of`` group has a member among
+    the post's terms, no negated term is among them, and no anchor member
     listed before the joined one is among them (so each pair appears once).
     """
-    groups = [c for c in rule_terms_df.columns if c.startswith(GROUP_PREFIX)]
+    spread = [c for c in rule_terms_df.columns if c[:2] in ("_g", "_n", "_a")]
     candidates = with_terms(posts).withColumn("term", F.explode("terms"))
     joined = candidates.join(rule_terms_df, "term")
-    terms = F.col("terms")
-    check = ~F.arrays_overlap(F.col("before"), terms) & ~F.arrays_overlap(F.col("none_of"), terms)
-    for g in groups:
-        check = check & (F.col(g).isNull() | F.arrays_overlap(F.col(g), terms))
-    return joined.where(check).drop("term", "before", "none_of", *groups)
+    return joined.where(_rule_check(spread)).drop("term", "pos", *spread)
 
 
 def match_single(rule: DataFrame, posts: DataFrame) -> DataFrame:
