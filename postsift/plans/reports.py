@@ -372,33 +372,49 @@ def indexing_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def share_of_voice_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each tracked handle's share of the day's posts that mention any tracked handle."""
+    """Each tracked handle's share of the day's posts that mention any tracked handle.
+
+    Hits are first grouped per (day, post) and written once; both the
+    per-handle counts and the daily totals come from that table, so the corpus
+    is tokenized once.
+    """
     handles = rules_op.tracked_handles(tables.saved_searches(spark, tables_dir))
     p = tables.posts(spark, tables_dir).select("id", "created_at", "text")
-    hits = (
+    per_post = (
         post_mentions(p)
         .join(broadcast_if_small(handles, DEFAULT_BROADCAST_RULE_LIMIT), F.col("mention") == F.col("handle"))
-        .select("id", utc_date("created_at").alias("day"), "handle")
+        .groupBy(utc_date("created_at").alias("day"), "id")
+        .agg(F.collect_list("handle").alias("handles"))
+        .checkpoint(eager=True)
+    )
+    per_handle = (
+        per_post.select("day", F.explode("handles").alias("handle"))
+        .groupBy("day", "handle")
+        .agg(_count().alias("posts"))
     )
-    per_handle = hits.groupBy("day", "handle").agg(_count().alias("posts"))
-    per_day = hits.select("day", "id").distinct().groupBy("day").agg(_count().alias("total"))
+    per_day = per_post.groupBy("day").agg(_count().alias("total"))
     return per_handle.join(per_day, "day").select(
         "day", "handle", "posts", (F.col("posts") / F.col("total")).alias("share")
     )
 
 
 def new_authors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per saved search and UTC day: distinct authors, and those matching it for the first time."""
+    """Per saved search and UTC day: distinct authors, and those matching it for the first time.
+
+    Matches are reduced once to (query, author, day) with the day's earliest
+    post and written; both counts derive from that table, so the corpus is
+    searched once.
+    """
     m = saved_search_matches(spark, tables_dir).select("query", "author_id", "created_at")
-    per_day = (
-        m.select("query", utc_date("created_at").alias("day"), "author_id")
-        .distinct()
-        .groupBy("query", "day")
-        .agg(_count().alias("authors"))
+    daily = (
+        m.groupBy("query", "author_id", utc_date("created_at").alias("day"))
+        .agg(F.min("created_at").alias("first"))
+        .checkpoint(eager=True)
     )
+    per_day = daily.groupBy("query", "day").agg(_count().alias("authors"))
     first = (
-        m.groupBy("query", "author_id")
-        .agg(F.min("created_at").alias("first"))
+        daily.groupBy("query", "author_id")
+        .agg(F.min("first").alias("first"))
         .groupBy("query", utc_date("first").alias("day"))
         .agg(_count().alias("new_authors"))
     )

@@ -509,8 +509,12 @@ def replay_run_comparison(spark: SparkSession, tables_dir: str, cap: int = 100)
     runs = stored.select("query", "exec_timestamp").distinct().join(rule_df.select("query"), "query")
     runs = runs.withColumn("chunk", utc_date("exec_timestamp"))
     posts = tables.posts(spark, tables_dir).select("id", "text", "lang", "is_retweet", "indexed_at")
-    m = match_rules(rule_df, posts).select("query", "id", "indexed_at").withColumn(
-        "chunk", utc_date("indexed_at")
+    # The matches feed both the per-chunk summaries and the in-chunk candidates.
+    m = (
+        match_rules(rule_df, posts)
+        .select("query", "id", "indexed_at")
+        .withColumn("chunk", utc_date("indexed_at"))
+        .checkpoint(eager=True)
     )
     summary = ranking.top_k(m, ["query", "chunk"], [F.col("id").desc()], cap, salt_cols=["id"]).select(
         "query", F.col("chunk").alias("m_chunk"), "id"
