@@ -70,3 +70,20 @@ def test_job_equals_reference_sql(spark, duck, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
     duck_views(duck, tables_dir)
     assert_same_rows(job(spark, tables_dir), duck.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["flagship_mention_search", "mention_volume_daily", "query_volume_hourly", "indexing_lag_stats",
+     "tweets_with_author", "partition_tweets_by_day", "mention_burst_detection"],
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, duck, data_root, name):
+    job, sql = CASES[name]
+    tables_dir = os.path.join(data_root, "sf0.01")
+    duck_views(duck, tables_dir)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same_rows(job(spark, tables_dir), duck.execute(sql).fetchall())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
