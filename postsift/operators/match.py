@@ -118,7 +118,7 @@ def match_rules(
     posts: DataFrame,
     broadcast_rule_limit: int = DEFAULT_BROADCAST_RULE_LIMIT,
 ) -> DataFrame:
-    """Every (rule, post) match: the post's columns plus ``query`` and ``terms``.
+    """Every (rule, post) match: the post's columns plus ``query``.
 
     ``rules`` holds ``query, all_of, none_of``; ``posts`` needs ``id, text,
     lang, is_retweet`` and may carry any other columns, which pass through.
@@ -137,7 +137,7 @@ def match_with_rule_terms(rule_terms_df: DataFrame, posts: DataFrame) -> DataFra
     spread = [c for c in rule_terms_df.columns if c[:2] in ("_g", "_n", "_a")]
     candidates = with_terms(posts).withColumn("term", F.explode("terms"))
     joined = candidates.join(rule_terms_df, "term")
-    return joined.where(_rule_check(spread)).drop("term", "pos", *spread)
+    return joined.where(_rule_check(spread)).drop("term", "pos", "terms", *spread)
 
 
 def match_single(rule: DataFrame, posts: DataFrame) -> DataFrame:

@@ -152,7 +152,7 @@ def topic_clusters(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     terms = (
-        ranking.top_k(term_counts, ["topic"], [F.col("n").desc(), F.col("word").asc()], top_terms, salt_cols=["word"])
+        ranking.top_k(term_counts, ["topic"], [F.col("n").desc(), F.col("word").asc()], top_terms)
         .groupBy("topic")
         .agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("r"))
         .select("topic", F.transform("r", lambda x: x["word"]).alias("top_terms"))

@@ -2,7 +2,7 @@
 
 Aggregations are hash aggregations with map-side partial combine, so a hot
 handle, author or query is pre-aggregated before its shuffle. Per-group top-k
-uses the salted two-pass ``ranking.top_k``.
+uses the two-level ``ranking.top_k``.
 """
 
 from __future__ import annotations
@@ -209,7 +209,6 @@ def top_authors_per_query(spark: SparkSession, tables_dir: str, k: int = 10) ->
         ["query"],
         [F.col("posts").desc(), F.col("author_id").asc()],
         k,
-        salt_cols=["author_id"],
     )
     profiles = tables.authors(spark, tables_dir).select("author_id", "username")
     return top.join(profiles, "author_id", "left").select(
@@ -327,7 +326,7 @@ def top_terms_per_day(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
         .agg(_count().alias("posts"))
     )
     top = ranking.top_k(
-        per_word, ["day"], [F.col("posts").desc(), F.col("word").asc()], k, salt_cols=["word"]
+        per_word, ["day"], [F.col("posts").desc(), F.col("word").asc()], k
     )
     return top.select("day", F.col("rank").cast("int").alias("rank"), "word", "posts")
 
@@ -437,7 +436,6 @@ def top_posts_per_query_daily(spark: SparkSession, tables_dir: str, k: int = 5)
         ["query", "day"],
         [F.coalesce("like_count", F.lit(0)).desc(), F.col("id").desc()],
         k,
-        salt_cols=["id"],
     )
     return top.select(
         "query", "day", F.col("rank").cast("int").alias("rank"), "id", "author_id", "like_count"

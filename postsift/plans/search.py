@@ -54,7 +54,7 @@ def flagship_mention_search(
     rule = rules_op.single_rule(spark, query)
     posts = tables.posts(spark, tables_dir).select(*search.POST_COLUMNS)
     matched = match_rules(rule, posts)
-    newest = ranking.top_k(matched, ["query"], [F.col("id").desc()], limit, salt_cols=["id"])
+    newest = ranking.top_k(matched, ["query"], [F.col("id").desc()], limit)
     return search.result_tweet_rows(newest, ts)
 
 
@@ -147,7 +147,7 @@ def paged_matches(
     """Each saved search's matches past ``since_id``, newest first, capped and paged."""
     rule_df = rules_op.rules(tables.saved_searches(spark, tables_dir))
     posts = tables.posts(spark, tables_dir).select(*search.POST_COLUMNS)
-    return search.paged_matches(rule_df, posts, since_id, max_tweets).select(
+    return search.paged_matches(rule_df, posts, since_id, max_tweets, with_posts=False).select(
         "query", "id", "rank", "page_no"
     )
 

@@ -516,7 +516,7 @@ def replay_run_comparison(spark: SparkSession, tables_dir: str, cap: int = 100)
         .withColumn("chunk", utc_date("indexed_at"))
         .checkpoint(eager=True)
     )
-    summary = ranking.top_k(m, ["query", "chunk"], [F.col("id").desc()], cap, salt_cols=["id"]).select(
+    summary = ranking.top_k(m, ["query", "chunk"], [F.col("id").desc()], cap).select(
         "query", F.col("chunk").alias("m_chunk"), "id"
     )
     run_chunks = runs.select("query", "chunk").distinct()
@@ -525,7 +525,6 @@ def replay_run_comparison(spark: SparkSession, tables_dir: str, cap: int = 100)
         ["query", "chunk"],
         [F.col("id").desc()],
         cap,
-        salt_cols=["id"],
     ).select("query", "chunk", "id")
     from_state = runs.join(start_state, ["query", "chunk"]).select("query", "exec_timestamp", "id")
     in_chunk = (
@@ -538,7 +537,6 @@ def replay_run_comparison(spark: SparkSession, tables_dir: str, cap: int = 100)
         ["query", "exec_timestamp"],
         [F.col("id").desc()],
         cap,
-        salt_cols=["id"],
     ).select("query", "exec_timestamp", "id", F.lit(True).alias("exp"))
     got = (
         stored.join(rule_df.select("query"), "query")

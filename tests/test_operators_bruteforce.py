@@ -26,8 +26,8 @@ def skewed_rows(n=3000, seed=3):
 
 def test_top_k_matches_sorting(spark):
     rows = skewed_rows()
-    df = spark.createDataFrame(rows, "g string, id bigint, v bigint")
-    got = ranking.top_k(df, ["g"], [F.col("v").desc(), F.col("id").asc()], 7, salt_cols=["id"], salt_buckets=16)
+    df = spark.createDataFrame(rows, "g string, id bigint, v bigint").repartition(12)
+    got = ranking.top_k(df, ["g"], [F.col("v").desc(), F.col("id").asc()], 7, buckets=4)
     got = sorted((r.g, r.rank, r.id) for r in got.collect())
     exp = []
     for g in {r[0] for r in rows}:
