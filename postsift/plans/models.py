@@ -193,7 +193,7 @@ def bot_account_detection(
         .withColumn("posts_per_day", F.col("posts") / F.col("active_days"))
         .withColumn("duplicate_share", 1 - F.col("distinct_texts") / F.col("posts"))
         .withColumn("gap_cv", F.col("gap_std_s") / F.col("gap_mean_s"))
-    ).persist()
+    ).checkpoint(eager=True)
     hi, lo = 1.0 - tail, tail
     t = feats.where(F.col("posts") >= min_posts).agg(
         F.percentile_approx("posts_per_day", hi).alias("ppd"),
