@@ -251,7 +251,8 @@ def query_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Posts are first grouped by the sorted set of queries they match; pairs are
     expanded once per distinct set with its post count, never once per post.
-    Query sizes come from the same sets, so the matches are computed once.
+    Query sizes come from the same sets, which are written once, so the
+    corpus is searched once.
     """
     m = saved_search_matches(spark, tables_dir).select("query", "id")
     sets = (
@@ -259,6 +260,7 @@ def query_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.array_sort(F.collect_set("query")).alias("qs"))
         .groupBy("qs")
         .agg(_count().alias("n"))
+        .checkpoint(eager=True)
     )
     sizes = sets.select(F.explode("qs").alias("query"), "n").groupBy("query").agg(F.sum("n").alias("n"))
     pairs = sets.where(F.size("qs") >= 2).select(
