@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.functions.text import mentions
+from postsift.session import checkpointed
 
 
 def resolve_handles(authors: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def pagerank(
     start = nodes.select("node", F.lit(1.0 / n).alias("rank")).unionByName(
         nodes.agg((F.sum(dangling) / F.lit(n)).alias("rank")).select(spread.alias("node"), "rank")
     )
-    ranks = start.checkpoint(eager=True)
+    ranks = start.transform(checkpointed)
     teleport = (1.0 - damping) / n
     try:
         for step in range(1, max_iter + 1):
@@ -114,7 +115,7 @@ def pagerank(
                     F.when(F.col("node") == spread, moved).otherwise(F.lit(teleport) + moved).alias("rank"),
                     F.max(F.when(F.col("self"), F.col("rank"))).alias("prev"),
                 )
-                .checkpoint(eager=True)
+                .transform(checkpointed)
             )
             if step % check_every == 0 or step == max_iter:
                 delta = ranks.where(F.col("node") != spread).agg(
@@ -129,45 +130,41 @@ def pagerank(
     return ranks.where(F.col("node") != spread).select(F.col("node").alias("account_id"), "rank")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """``account_id, component, size``: component = smallest id in the undirected component.
+def component_labels(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links(src, dst)``; component = smallest reachable id.
 
-    Minimum-label propagation: every round each node takes the smallest label
-    among itself and its neighbours, until no label changes.
+    Links are undirected; self links make their node a component of its own,
+    null ends are ignored. Each round first hangs every larger neighbour of a
+    node on the node's smallest neighbour, then does the same among the smaller
+    ones. Chains shorten by a factor each round, so even a path over thousands
+    of nodes needs few rounds; the loop ends when a round changes nothing. The
+    minima combine before the shuffle and the joins can be split at run time,
+    so one node with very many links does not end in one task.
     """
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    und = (
-        edges.select("src", "dst")
-        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .repartition("src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    labels = _nodes(edges).select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    try:
-        for _ in range(max_iter):
-            offers = (
-                und.join(labels.select(F.col("node").alias("src"), "label"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.min("label").alias("offer"))
-            )
-            updated = (
-                labels.join(offers, "node", "left")
-                .select(
-                    "node",
-                    F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-                    F.col("label").alias("old"),
-                )
-                .checkpoint(eager=True)
-            )
-            changed = updated.where(F.col("label") != F.col("old")).count()
-            labels = updated.drop("old")
-            if changed == 0:
-                break
-    finally:
-        und.unpersist()
-        edges.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("account_id"), F.col("label").alias("component"), "size"
+    known = links.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst")).dropna()
+    start = checkpointed(known.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
+    edges, seen = start.where("u <> v"), None
+    while True:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = checkpointed(small.union(lowest.select("u", F.col("m").alias("v"))).distinct())
+        state = edges.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+        ).first()
+        if state == seen:
+            break
+        seen = state
+    roots = start.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    return roots.join(edges.select(F.col("u").alias("node"), F.col("v").alias("component")), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
     )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``account_id, component, size``: component = smallest id in the undirected component."""
+    labels = checkpointed(component_labels(edges))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("account_id"), "component", "size")

@@ -20,6 +20,7 @@ from postsift.functions.text import mentions, words
 from postsift.functions.times import utc_date
 from postsift.operators import ranking, sessions
 from postsift.plans.search import saved_search_matches
+from postsift.session import checkpointed
 from postsift.sources import tables
 
 
@@ -136,12 +137,12 @@ def topic_clusters(
     """
     # Matches feed both the model and the per-query counts; k-means passes over
     # its input many times, so the match pairs and documents are materialized once.
-    m = saved_search_matches(spark, tables_dir).select("query", "id", "text").checkpoint(eager=True)
+    m = saved_search_matches(spark, tables_dir).select("query", "id", "text").transform(checkpointed)
     docs = m.select("id", "text").dropDuplicates(["id"]).withColumn("ws", words("text"))
     tf = HashingTF(inputCol="ws", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     featurized = Pipeline(stages=[tf, idf]).fit(docs).transform(docs).select("id", "ws", "features")
-    featurized = featurized.checkpoint(eager=True)
+    featurized = featurized.transform(checkpointed)
     km = KMeans(k=k, seed=11, featuresCol="features", predictionCol="topic", maxIter=30)
     assigned = km.fit(featurized).transform(featurized).select(
         "id", "ws", F.col("topic").cast("int").alias("topic")
@@ -193,7 +194,7 @@ def bot_account_detection(
         .withColumn("posts_per_day", F.col("posts") / F.col("active_days"))
         .withColumn("duplicate_share", 1 - F.col("distinct_texts") / F.col("posts"))
         .withColumn("gap_cv", F.col("gap_std_s") / F.col("gap_mean_s"))
-    ).checkpoint(eager=True)
+    ).transform(checkpointed)
     hi, lo = 1.0 - tail, tail
     t = feats.where(F.col("posts") >= min_posts).agg(
         F.percentile_approx("posts_per_day", hi).alias("ppd"),

@@ -18,6 +18,7 @@ from postsift.plans.reference_parts import MATCHES_CTE, PARSED_LINES_CTE, POST_M
 from postsift.plans.reference_parts import utc_day as _day
 from postsift.plans.reference_parts import utc_hour as _hour
 from postsift.plans.search import saved_search_matches
+from postsift.session import checkpointed
 from postsift.sources import tables
 
 # Reference results in DuckDB SQL over the base tables, one per job below.
@@ -260,7 +261,7 @@ def query_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.array_sort(F.collect_set("query")).alias("qs"))
         .groupBy("qs")
         .agg(_count().alias("n"))
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     sizes = sets.select(F.explode("qs").alias("query"), "n").groupBy("query").agg(F.sum("n").alias("n"))
     pairs = sets.where(F.size("qs") >= 2).select(
@@ -386,7 +387,7 @@ def share_of_voice_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(broadcast_if_small(handles, DEFAULT_BROADCAST_RULE_LIMIT), F.col("mention") == F.col("handle"))
         .groupBy(utc_date("created_at").alias("day"), "id")
         .agg(F.collect_list("handle").alias("handles"))
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     per_handle = (
         per_post.select("day", F.explode("handles").alias("handle"))
@@ -410,7 +411,7 @@ def new_authors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = (
         m.groupBy("query", "author_id", utc_date("created_at").alias("day"))
         .agg(F.min("created_at").alias("first"))
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     per_day = daily.groupBy("query", "day").agg(_count().alias("authors"))
     first = (

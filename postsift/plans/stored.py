@@ -20,7 +20,7 @@ from postsift.operators.match import match_rules
 from postsift.plans import ingest
 from postsift.plans.reference_parts import ARCHIVE_CTE, ARCHIVE_TWEET_ROW_SQL, MATCHES_CTE
 from postsift.plans.reference_parts import utc_day as _day
-from postsift.session import scratch_path
+from postsift.session import checkpointed, scratch_path
 from postsift.sources import tables
 
 # Reference results in DuckDB SQL over the base tables, one per job below.
@@ -514,7 +514,7 @@ def replay_run_comparison(spark: SparkSession, tables_dir: str, cap: int = 100)
         match_rules(rule_df, posts)
         .select("query", "id", "indexed_at")
         .withColumn("chunk", utc_date("indexed_at"))
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     summary = ranking.top_k(m, ["query", "chunk"], [F.col("id").desc()], cap).select(
         "query", F.col("chunk").alias("m_chunk"), "id"

@@ -10,27 +10,35 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    When the session names none, a folder under the SQL warehouse directory is
-    set as the checkpoint directory: like the warehouse it must be reachable
-    from every executor.
+    A local session that names none gets a folder under its SQL warehouse. On a
+    cluster that default would be a disk of the driver alone, so the job stops
+    with an error that says what to set.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         sc.setCheckpointDir(f"{warehouse}/postsift-checkpoints")
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, with its lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/postsift/{name}-{uuid.uuid4().hex}"
