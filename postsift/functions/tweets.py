@@ -10,7 +10,7 @@ from postsift import schemas
 # Permalink prefix the stored rows use; the author's handle is not part of it.
 PERMALINK_PREFIX = "https://twitter.com/twitter/status/"
 
-DECIMAL_INTEGER_PATTERN = r"^-?[0-9]+$"
+DECIMAL_INTEGER_PATTERN = r"\A-?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -35,11 +35,6 @@ def int64_text(value: str | Column) -> Column:
     return _col(value).cast("string")
 
 
-def stamp_run(df: DataFrame, run_ts: Column) -> DataFrame:
-    """Adds the run's single timestamp to every row."""
-    return df.withColumn("exec_timestamp", run_ts)
-
-
 def conform(df: DataFrame, schema) -> DataFrame:
     """Selects and casts to a fixed table schema, in its column order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -51,11 +51,12 @@ def explode_users(paged: DataFrame) -> DataFrame:
 
 
 def tweet_rows(tweets: DataFrame, run_ts: Column) -> DataFrame:
-    """The seven ``tweets`` columns, ids converted to BIGINT (validated upstream)."""
+    """The seven ``tweets`` columns, ids converted to BIGINT; a tweet without a valid id stops the job."""
     t = F.col("tweet")
+    no_id = F.raise_error(F.lit("a tweet has no valid id")).cast("bigint")
     return conform_tweets(
         tweets.select(
-            t["id"].cast("bigint").alias("id"),
+            F.coalesce(t["id"].try_cast("bigint"), no_id).alias("id"),
             t["text"].alias("text"),
             t["author_id"].cast("bigint").alias("author_id"),
             t["created_at"].alias("created_at"),

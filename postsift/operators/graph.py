@@ -123,6 +123,8 @@ def pagerank(
                 ).first()[0]
                 if delta < tol:
                     break
+        else:
+            raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
     finally:
         adjacency.unpersist()
         nodes.unpersist()

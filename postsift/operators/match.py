@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from postsift.functions.text import post_terms
 
 DEFAULT_BROADCAST_RULE_LIMIT = 200_000
+#: Groups, members of a group, negated terms and anchor members that get columns of their own.
+WIDEST = (4, 6, 4, 6)
 
 
 def with_terms(posts: DataFrame) -> DataFrame:
@@ -46,37 +48,47 @@ def anchored(rules: DataFrame) -> DataFrame:
     return rules.withColumn("anchor", F.array_distinct(F.element_at(ranked, 1)["g"]))
 
 
-def _shape(rules: DataFrame) -> tuple[int, int, int, int]:
-    """Largest number of groups, group size, negated terms and anchor size over the rules."""
-    a = anchored(rules)
-    row = a.agg(
-        F.max(F.size("all_of")).alias("k"),
-        F.max(F.aggregate("all_of", F.lit(0), lambda acc, g: F.greatest(acc, F.size(g)))).alias("s"),
-        F.max(F.size("none_of")).alias("m"),
-        F.max(F.size("anchor")).alias("a"),
+def _shape(rules: DataFrame) -> tuple[int, ...]:
+    """Columns that members of the rules need, up to ``WIDEST`` of each kind."""
+    row = anchored(rules).agg(
+        F.max(F.size("all_of")),
+        F.max(F.aggregate("all_of", F.lit(0), lambda acc, g: F.greatest(acc, F.size(g)))),
+        F.max(F.size("none_of")),
+        F.max(F.size("anchor")),
     ).first()
-    return tuple(int(row[c] or 0) for c in ("k", "s", "m", "a"))
+    return tuple(min(n or 0, most) for n, most in zip(row, WIDEST, strict=True))
 
 
-def rule_terms(rules: DataFrame, shape: tuple[int, int, int, int] | None = None) -> DataFrame:
+def rule_terms(rules: DataFrame) -> DataFrame:
     """One row per (rule, anchor member), ready for the equi-join on ``term``.
 
     Besides ``query``, ``term`` and ``pos`` (the member's place in the anchor),
-    every rule member is spread into its own column: ``_g{i}_{j}`` for member
-    j of ``all_of`` group i, ``_n{j}`` for the negated terms and ``_a{j}`` for
-    the anchor members (NULL past the rule's own). The rule check then runs as
-    generated code over scalar membership tests instead of interpreted lambda
-    functions or per-row hash sets. The widths are read once from the rule
-    table when not given.
+    the members of usual rules are spread into columns: ``_g{i}_{j}`` for
+    member j of ``all_of`` group i, ``_n{j}`` for the negated terms and
+    ``_a{j}`` for the anchor members (NULL past the rule's own). These are
+    tested by generated code. What a long rule has beyond ``WIDEST`` stays in
+    the arrays ``_rest_all``, ``_rest_none`` and ``_rest_anchor``, so that only
+    the posts that meet this rule pay for its length.
     """
-    k, s, m, a_len = shape if shape is not None else _shape(rules)
+    k, s, m, a_len = _shape(rules)
     a = anchored(rules)
+    fits = lambda g, i: (i < k) & (F.size(g) <= s)
     spread = (
-        [F.get(F.get("all_of", i), j).alias(f"_g{i}_{j}") for i in range(k) for j in range(s)]
+        [
+            F.when(F.size(F.get("all_of", i)) <= s, F.get(F.get("all_of", i), j)).alias(f"_g{i}_{j}")
+            for i in range(k)
+            for j in range(s)
+        ]
         + [F.get("none_of", j).alias(f"_n{j}") for j in range(m)]
         + [F.get("anchor", j).alias(f"_a{j}") for j in range(a_len)]
     )
-    return a.select("query", *spread, F.posexplode("anchor").alias("pos", "term"))
+    rest = [
+        F.filter("all_of", lambda g, i: ~fits(g, i)).alias("_rest_all"),
+        F.slice("none_of", m + 1, F.greatest(F.size("none_of") - m, F.lit(0))).alias("_rest_none"),
+        F.slice("anchor", a_len + 1, F.greatest(F.size("anchor") - a_len, F.lit(0))).alias("_rest_anchor"),
+    ]
+    rest = [F.when(F.size(c) > 0, c).alias(n) for c, n in zip(rest, ("_rest_all", "_rest_none", "_rest_anchor"), strict=True)]
+    return a.select("query", *spread, *rest, F.lit(a_len).alias("_rest_from"), F.posexplode("anchor").alias("pos", "term"))
 
 
 def _rule_check(columns: list[str]) -> F.Column:
@@ -101,7 +113,14 @@ def _rule_check(columns: list[str]) -> F.Column:
         elif c.startswith("_a"):
             # Members listed before the joined one must be absent, so each pair appears once.
             check = check & ((F.lit(int(c[2:])) >= F.col("pos")) | ~has(c))
-    return check
+    meets = lambda members: F.coalesce(F.arrays_overlap(terms, members), F.lit(False))
+    before = F.slice("_rest_anchor", F.lit(1), F.greatest(F.col("pos") - F.col("_rest_from"), F.lit(0)))
+    return (
+        check
+        & (F.col("_rest_all").isNull() | F.forall("_rest_all", meets))
+        & (F.col("_rest_none").isNull() | ~meets(F.col("_rest_none")))
+        & (F.col("_rest_anchor").isNull() | ~meets(before))
+    )
 
 
 def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
@@ -134,12 +153,7 @@ def match_with_rule_terms(rule_terms_df: DataFrame, posts: DataFrame) -> DataFra
     the post's terms, no negated term is among them, and no anchor member
     listed before the joined one is among them (so each pair appears once).
     """
-    spread = [c for c in rule_terms_df.columns if c[:2] in ("_g", "_n", "_a")]
+    spread = [c for c in rule_terms_df.columns if c[:2] in ("_g", "_n", "_a", "_r")]
     candidates = with_terms(posts).withColumn("term", F.explode("terms"))
     joined = candidates.join(rule_terms_df, "term")
     return joined.where(_rule_check(spread)).drop("term", "pos", "terms", *spread)
-
-
-def match_single(rule: DataFrame, posts: DataFrame) -> DataFrame:
-    """Matches of one rule (a one-row rule frame)."""
-    return match_rules(rule, posts)

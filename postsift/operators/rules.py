@@ -88,7 +88,7 @@ def parse_lines(lines: DataFrame, query_col: str = "query") -> DataFrame:
         positive,
         lambda c: F.when(c.startswith("("), group_members(c)).otherwise(F.array(F.lower(c))),
     )
-    none_of = F.transform(negative, lambda c: F.lower(F.substring(c, 2, 1 << 20)))
+    none_of = F.transform(negative, lambda c: F.lower(F.substring(c, F.lit(2), F.length(c))))
     return (
         parsed.withColumn("valid", valid)
         .withColumn("all_of", F.when(valid, all_of))

@@ -78,7 +78,7 @@ def _engagement_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("lang", F.lit("none")).alias("lang"),
         F.coalesce(F.col("is_retweet").cast("double"), F.lit(0.5)).alias("retweet"),
         F.hour(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("created_at").cast("timestamp_ntz"))).cast("double").alias("hour"),
-        F.dayofweek(F.col("created_at")).cast("double").alias("dow"),
+        F.dayofweek(utc_date("created_at")).cast("double").alias("dow"),
         F.coalesce(F.length("text"), F.lit(0)).cast("double").alias("chars"),
         F.size(mentions("text")).cast("double").alias("n_mentions"),
         F.log1p(imp.cast("double")).alias("y"),
@@ -140,7 +140,7 @@ def topic_clusters(
     m = saved_search_matches(spark, tables_dir).select("query", "id", "text").transform(checkpointed)
     docs = m.select("id", "text").dropDuplicates(["id"]).withColumn("ws", words("text"))
     tf = HashingTF(inputCol="ws", outputCol="tf", numFeatures=num_features)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="features")
     featurized = Pipeline(stages=[tf, idf]).fit(docs).transform(docs).select("id", "ws", "features")
     featurized = featurized.transform(checkpointed)
     km = KMeans(k=k, seed=11, featuresCol="features", predictionCol="topic", maxIter=30)
@@ -162,7 +162,9 @@ def topic_clusters(
         F.count(F.lit(1)).alias("posts")
     )
     share = F.col("posts") / F.sum("posts").over(Window.partitionBy("query"))
-    return per_query.join(terms, "topic").select("query", "topic", "posts", share.alias("share"), "top_terms")
+    return per_query.join(terms, "topic", "left").select(
+        "query", "topic", "posts", share.alias("share"), F.coalesce("top_terms", F.array().cast("array<string>")).alias("top_terms")
+    )
 
 
 def bot_account_detection(
@@ -178,7 +180,7 @@ def bot_account_detection(
     read once); accounts with two or more signals are flagged.
     """
     posts = tables.posts(spark, tables_dir).select("author_id", "created_at", "text", "is_retweet")
-    texts = posts.groupBy("author_id", F.xxhash64("text").alias("h")).agg(F.count(F.lit(1)).alias("c"))
+    texts = posts.groupBy("author_id", F.when(F.col("text").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("text")).alias("h")).agg(F.count(F.lit(1)).alias("c"))
     repetition = texts.groupBy("author_id").agg(
         F.sum("c").alias("posts"), F.count(F.lit(1)).alias("distinct_texts")
     )

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift import schemas
+from postsift.sources.sinks import path_exists
+
 SAVED_SEARCHES = "saved_searches"
 POST_CORPUS = "post_corpus"
 AUTHOR_PROFILES = "author_profiles"
@@ -44,6 +47,9 @@ def response_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """Tweet rows of earlier runs; none before the first run."""
+    if not path_exists(spark, table_path(folder, STORED_TWEETS)):
+        return spark.createDataFrame([], schemas.TWEETS)
     return read_table(spark, folder, STORED_TWEETS)
 
 

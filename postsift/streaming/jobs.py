@@ -72,11 +72,15 @@ def archive_ingest(
     """Continuously flattens landed archive files into ``users`` and ``tweets``.
 
     No id cursor applies: a file landing late with older posts still counts.
+    A line delivered again, in the same or a later micro-batch, counts once:
+    each batch records its lines and leaves out those of earlier batches.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         run_ts = instant(dt.datetime.now(dt.timezone.utc))
-        classified = archive_src.classified_lines(batch).persist()
+        taken = sinks.lines_before(spark, destination, batch_id)
+        new = archive_src.distinct_lines(batch).join(taken, archive_src.LOCATION, "left_anti")
+        classified = archive_src.parse(new).persist()
         try:
             sinks.write_batch(archive_src.quarantined(classified), destination, sinks.QUARANTINE, batch_id)
             envelopes = archive_src.good_envelopes(classified)
@@ -84,6 +88,7 @@ def archive_ingest(
             tweets = flatten.flatten_tweets(envelopes, run_ts, pages)
             sinks.write_batch(users, destination, sinks.USERS, batch_id)
             sinks.write_batch(tweets, destination, sinks.TWEETS, batch_id)
+            sinks.write_batch(classified.select(*archive_src.LOCATION), destination, sinks.LINES, batch_id)
         finally:
             classified.unpersist()
 
@@ -197,22 +202,19 @@ def archive_dedup(
     landing_dir: str,
     sink_path: str,
     checkpoint: str,
-    delay: str = "1 day",
     max_files_per_trigger: int | None = 64,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Each archive location once: ``archive_file, line_no, fetched_at, landed_at``.
 
-    Copies of a location are equal in every column, so ``landed_at`` is part of
-    the key and the watermark on it expires the deduplication state.
+    A copy may arrive any time later and a first delivery may be late, so the
+    locations seen are kept for good: two short values per archived line.
     """
     lines = file_stream(spark, landing_dir, max_files_per_trigger).select(
         "archive_file", "line_no", "fetched_at", "landed_at"
     )
-    deduped = lines.withWatermark("landed_at", delay).dropDuplicates(
-        ["archive_file", "line_no", "landed_at"]
-    )
+    deduped = lines.dropDuplicates(archive_src.LOCATION)
     writer = (
         deduped.writeStream.format("parquet")
         .outputMode("append")

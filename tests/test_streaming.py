@@ -66,13 +66,14 @@ def test_archive_ingest_restart_resumes_after_last_file(spark):
     _land(spark, _archive_file(0, 1, base - dt.timedelta(days=3)), ARCHIVE_SCHEMA, landing, 4)
     jobs.run_until_drained(jobs.archive_ingest(spark, landing, dest, ckpt, max_files_per_trigger=1))
     tweets = jobs.ingested_tweets(spark, dest)
-    assert tweets.count() == 16
-    assert jobs.ingested_users(spark, dest).count() == 8
+    # The last file repeats lines taken before, so only the fourth file's line adds rows.
+    assert tweets.count() == 14
+    assert jobs.ingested_users(spark, dest).count() == 7
     # Each file's rows share their micro-batch's run time.
     run_times = tweets.groupBy("exec_timestamp").count().count()
-    assert run_times == 5
+    assert run_times == 4
     quarantined = spark.read.parquet(f"{dest}/quarantine").count()
-    assert quarantined == 5
+    assert quarantined == 4
 
 
 def test_replayed_batch_overwrites_its_output(spark):
