@@ -47,11 +47,18 @@ class ToxicityModel:
     """``weights`` by word and ``bias``; a text's score is the logistic function of their sum."""
 
     def __init__(self, texts: list[bytes], toxic: np.ndarray, same_score: float = SAME_SCORE):
-        words = [set(split_plain(t)) for t in texts]
-        seen = Counter(w for x in words for w in x)
-        column = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= LEAST_TEXTS))}
-        rows = np.repeat(np.arange(len(words)), [sum(w in column for w in x) for x in words])
-        cols = np.array([column[w] for x in words for w in x if w in column], np.int64)
+        numbers: dict[bytes, int] = {}  # texts are held as numbers of their words to save memory
+        held = [
+            np.fromiter((numbers.setdefault(w, len(numbers)) for w in set(split_plain(t))), np.int32) for t in texts
+        ]
+        flat = np.concatenate([*held, np.zeros(0, np.int32)])
+        seen = np.bincount(flat, minlength=len(numbers))
+        column = {w: i for i, w in enumerate(sorted(w for w, i in numbers.items() if seen[i] >= LEAST_TEXTS))}
+        place = np.full(len(numbers), -1, np.int64)
+        place[[numbers[w] for w in column]] = np.arange(len(column))
+        cols = place[flat]
+        rows = np.repeat(np.arange(len(held)), [len(x) for x in held])[cols >= 0]
+        cols = cols[cols >= 0]
         y = np.asarray(toxic, float)
         # Words start from how much more often they stand in toxic texts; that scale lets rare clear words count.
         n = len(column)
