@@ -40,43 +40,24 @@ def history_from_values(values: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_history(history: DataFrame, run_values: DataFrame) -> DataFrame:
-    """Applies one newer run to a history table.
+def merge_history(history: DataFrame, values: DataFrame) -> DataFrame:
+    """Applies later runs to a history table: closes versions that changed and opens new ones.
 
-    ``run_values`` holds ``id, exec_timestamp, name, username`` of one run
-    later than everything in ``history``. An account whose value changed gets
-    its open version closed at the run time and a new open version; a new
-    account gets its first version; unchanged accounts keep their rows.
+    ``values`` holds ``id, exec_timestamp, name, username`` of one or more runs.
+    Each account goes on from its open version; runs up to that version's start
+    are already in the history, so merging a run again changes nothing.
     """
-    current = history.where("is_current").select(
-        "id", F.col("name").alias("cur_name"), F.col("username").alias("cur_username")
+    opened = history.where("is_current").select(
+        "id", F.col("valid_from").alias("exec_timestamp"), "name", "username", F.lit(True).alias("merged")
     )
-    incoming = run_values.join(current, "id", "left")
-    changed = incoming.where(
-        F.col("cur_username").isNull()
-        | ~F.col("name").eqNullSafe(F.col("cur_name"))
-        | ~F.col("username").eqNullSafe(F.col("cur_username"))
-    ).select("id", "exec_timestamp", "name", "username")
-    closing = changed.select("id", F.col("exec_timestamp").alias("closed_at"))
-    kept = history.join(closing, "id", "left").select(
-        "id",
-        "name",
-        "username",
-        "valid_from",
-        F.when(F.col("is_current") & F.col("closed_at").isNotNull(), F.col("closed_at"))
-        .otherwise(F.col("valid_to"))
-        .alias("valid_to"),
-        (F.col("is_current") & F.col("closed_at").isNull()).alias("is_current"),
-    )
-    opened = changed.select(
-        "id",
-        "name",
-        "username",
-        F.col("exec_timestamp").alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"),
-        F.lit(True).alias("is_current"),
+    since = F.max(F.when(F.col("merged"), F.col("exec_timestamp"))).over(Window.partitionBy("id"))
+    later = (
+        opened.unionByName(values.withColumn("merged", F.lit(False)))
+        .withColumn("since", since)
+        .where(F.col("merged") | F.col("since").isNull() | (F.col("exec_timestamp") > F.col("since")))
     )
-    return kept.unionByName(opened).select(*HISTORY_COLUMNS)
+    versions = history_from_values(later.select("id", "exec_timestamp", "name", "username"))
+    return history.where("not is_current").unionByName(versions).select(*HISTORY_COLUMNS)
 
 
 def upsert_latest(dimension: DataFrame, latest: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """The mention graph and iterative graph algorithms on DataFrames.
 
-Iterations keep the node table as a DataFrame, cut lineage with
-``checkpoint()`` into the session's checkpoint folder each round, and bring
-only scalars (dangling mass, total change, changed-label count) to the
-driver. Edges are hash-partitioned by source once and cached, so each round
+Iterations keep the node table as a DataFrame, cut lineage by writing it to
+the session's checkpoint folder each round, and bring only scalars (total
+change, number of links) to the driver. Edges are hash-partitioned by source once and cached, so each round
 joins the small node table against co-located edges.
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.functions.text import mentions
-from postsift.session import checkpointed
+from postsift.session import checkpointed, delete_scratch, scratch_path
 
 
 def resolve_handles(authors: DataFrame) -> DataFrame:
@@ -26,11 +25,10 @@ def resolve_handles(authors: DataFrame) -> DataFrame:
 
 def mention_edges(posts: DataFrame, authors: DataFrame) -> DataFrame:
     """``src, dst, posts``: posts by ``src`` mentioning resolved account ``dst``, self-mentions dropped."""
-    m = posts.select("id", F.col("author_id").alias("src"), F.explode(mentions("text")).alias("handle"))
-    resolved = m.join(resolve_handles(authors), "handle").where(F.col("src") != F.col("account"))
-    return resolved.groupBy("src", F.col("account").alias("dst")).agg(
-        F.count_distinct("id").alias("posts")
-    )
+    m = posts.select(F.col("author_id").alias("src"), F.explode(mentions("text")).alias("handle"))
+    counted = m.groupBy("src", "handle").agg(F.count(F.lit(1)).alias("posts"))
+    resolved = counted.join(resolve_handles(authors), "handle").where(F.col("src") != F.col("account"))
+    return resolved.groupBy("src", F.col("account").alias("dst")).agg(F.sum("posts").alias("posts"))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -41,10 +39,6 @@ def _nodes(edges: DataFrame) -> DataFrame:
     )
 
 
-# Id of the virtual node that collects the rank of nodes without out-edges.
-SPREAD_NODE = -(2**63)
-
-
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -57,79 +51,55 @@ def pagerank(
     Each node passes ``damping`` of its rank along its out-edges in proportion
     to weight; nodes without out-edges spread theirs evenly over all nodes;
     every node also receives ``(1 - damping) / N``. Iterates until the total
-    absolute change is below ``tol``.
-
-    The spreading is part of the graph: nodes without out-edges send their
-    whole rank to a virtual node, which hands ``damping`` of what it holds to
-    every node in equal parts one round later. That has the same fixed point
-    and needs no global sum on the driver: each round is one job that
-    checkpoints the new ranks (cutting lineage), and every ``check_every``
-    rounds a small job sums the last round's change. Every node also has a
-    self row in the edge table, so one join of edges and ranks yields both
-    contributions and previous ranks.
+    absolute change is below ``tol`` of the total rank, and raises after
+    ``max_iter`` rounds without that.
+
+    What is spread evenly reaches every node in the same amount, like the fixed
+    share. It only scales the ranks, so the rounds leave it out and the result
+    is scaled to sum to 1. Each round is one job that writes the new ranks and
+    then deletes those before them. Every node has a self row in the edge table,
+    so one join gives both the contributions and the previous rank.
     """
     spark = edges.sparkSession
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    out_w = edges.groupBy("src").agg(F.sum("posts").alias("out_w"))
-    nodes = _nodes(edges).join(out_w.select(F.col("src").alias("node"), "out_w"), "node", "left")
-    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = _nodes(edges).persist(StorageLevel.MEMORY_AND_DISK)
     n = nodes.count()
     if n == 0:
         nodes.unpersist()
         edges.unpersist()
         return spark.createDataFrame([], "account_id bigint, rank double")
-    spread = F.lit(SPREAD_NODE).cast("bigint")
+    out_w = edges.groupBy("src").agg(F.sum("posts").alias("out_w"))
     adjacency = (
         edges.join(out_w, "src")
-        .select("src", "dst", (F.lit(damping) * F.col("posts") / F.col("out_w")).alias("w"), F.lit(False).alias("self"))
-        .unionByName(
-            nodes.where(F.col("out_w").isNull()).select(
-                F.col("node").alias("src"), spread.alias("dst"), F.lit(1.0).alias("w"), F.lit(False).alias("self")
-            )
-        )
-        .unionByName(
-            nodes.select(spread.alias("src"), F.col("node").alias("dst"), F.lit(damping / n).alias("w"), F.lit(False).alias("self"))
-        )
-        .unionByName(
-            nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(None).cast("double").alias("w"), F.lit(True).alias("self"))
-        )
-        .unionByName(
-            spark.range(1).select(spread.alias("src"), spread.alias("dst"), F.lit(None).cast("double").alias("w"), F.lit(True).alias("self"))
-        )
+        .select("src", "dst", (F.lit(damping) * F.col("posts") / F.col("out_w")).alias("w"))
+        .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(None).cast("double").alias("w")))
         .repartition("src")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    dangling = F.col("out_w").isNull().cast("double")
-    start = nodes.select("node", F.lit(1.0 / n).alias("rank")).unionByName(
-        nodes.agg((F.sum(dangling) / F.lit(n)).alias("rank")).select(spread.alias("node"), "rank")
-    )
-    ranks = start.transform(checkpointed)
     teleport = (1.0 - damping) / n
+    folder = scratch_path(spark, "pagerank")
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     try:
         for step in range(1, max_iter + 1):
-            flows = adjacency.join(ranks.select("node", "rank").withColumnRenamed("node", "src"), "src")
-            moved = F.coalesce(F.sum(F.when(~F.col("self"), F.col("rank") * F.col("w"))), F.lit(0.0))
-            ranks = (
-                flows.groupBy(F.col("dst").alias("node"))
-                .agg(
-                    F.when(F.col("node") == spread, moved).otherwise(F.lit(teleport) + moved).alias("rank"),
-                    F.max(F.when(F.col("self"), F.col("rank"))).alias("prev"),
-                )
-                .transform(checkpointed)
-            )
+            flows = adjacency.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            flows.groupBy(F.col("dst").alias("node")).agg(
+                (F.lit(teleport) + F.coalesce(F.sum(F.col("rank") * F.col("w")), F.lit(0.0))).alias("rank"),
+                F.max(F.when(F.col("w").isNull(), F.col("rank"))).alias("prev"),
+            ).write.parquet(f"{folder}/{step}")
+            ranks = spark.read.schema("node bigint, rank double, prev double").parquet(f"{folder}/{step}")
+            if step > 1:
+                delete_scratch(spark, f"{folder}/{step - 1}")
             if step % check_every == 0 or step == max_iter:
-                delta = ranks.where(F.col("node") != spread).agg(
-                    F.sum(F.abs(F.col("rank") - F.col("prev")))
-                ).first()[0]
-                if delta < tol:
+                change, total = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("prev"))), F.sum("rank")).first()
+                if change < tol * total:
                     break
         else:
-            raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
+            raise RuntimeError(f"ranks still change by {change / total} after {max_iter} rounds")
     finally:
         adjacency.unpersist()
         nodes.unpersist()
         edges.unpersist()
-    return ranks.where(F.col("node") != spread).select(F.col("node").alias("account_id"), "rank")
+    return ranks.select(F.col("node").alias("account_id"), (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def component_labels(links: DataFrame) -> DataFrame:

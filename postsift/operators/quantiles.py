@@ -18,9 +18,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postsift.session import checkpointed
+
 # Bits resolved per pass, most significant first; the last pass (shift 0) is exact.
 DEFAULT_SHIFTS = (52, 40, 28, 16, 0)
 
+# Targets are sent to all executors only up to this many rows; the values then stay where they are.
+SENT_TARGETS = 200_000
+
 
 def nearest_rank_percentiles(
     df: DataFrame,
@@ -37,7 +42,9 @@ def nearest_rank_percentiles(
     data = df.select(*groups, F.col(value_col).cast("bigint").alias("_v")).where(
         F.col("_v").isNotNull()
     )
-    sizes = data.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = checkpointed(data.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")))
+    # Every pass has one target per group and quantile.
+    small = sizes.count() * len(quantiles) <= SENT_TARGETS
     qs = F.array(
         *[
             F.struct(F.lit(name).alias("_name"), F.lit(float(q)).alias("_q"))
@@ -52,7 +59,7 @@ def nearest_rank_percentiles(
     )
     prev_shift = None
     for shift in shifts:
-        in_bucket = data.join(targets, groups)
+        in_bucket = data.join(F.broadcast(targets) if small else targets, groups)
         if prev_shift is not None:
             in_bucket = in_bucket.where(F.shiftright("_v", prev_shift) == F.col("_prefix"))
         counts = in_bucket.groupBy(

@@ -97,6 +97,12 @@ def parse_lines(lines: DataFrame, query_col: str = "query") -> DataFrame:
     )
 
 
+def is_valid(q: Column) -> Column:
+    """Whether a trimmed line is in the grammar and has a positive clause."""
+    clauses = F.regexp_extract_all(q, F.lit(CLAUSE_SPLIT_RE), 0)
+    return q.rlike(QUERY_RE) & F.exists(clauses, lambda c: ~c.startswith("-"))
+
+
 def parse_saved_searches(saved_searches: DataFrame) -> DataFrame:
     """``line_no, query, valid, all_of, none_of, error`` for each non-blank line."""
     return parse_lines(saved_searches).select(

@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.functions.times import instant
+from postsift.functions.times import instant, utc_date
 from postsift.functions.tweets import permalink
-from postsift.operators import flatten
+from postsift.operators import flatten, rules as rules_op
+from postsift.operators.match import match_rules
 from postsift.plans import ingest
-from postsift.plans.reference_parts import ARCHIVE_CTE, ARCHIVE_TWEET_ROW_SQL
-from postsift.session import scratch_path
+from postsift.plans.reference_parts import ARCHIVE_CTE, ARCHIVE_TWEET_ROW_SQL, MATCHES_CTE, utc_day
+from postsift.session import checkpointed, scratch_path
 from postsift.sources import archive as archive_src
 from postsift.sources import sinks, tables
 
@@ -229,3 +230,66 @@ def replayed_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
             "last_landed_at",
         )
     )
+
+
+# Reference result of archive_coverage_by_query; each landing id stands for one archived line.
+ARCHIVE_COVERAGE_BY_QUERY_SQL = (
+    "WITH landed AS (SELECT DISTINCT ON (landing_id) archive_file, landing_id AS line_no, fetched_at, landed_at, body "
+    "FROM landed_responses), " + ARCHIVE_CTE.replace("FROM response_archive", "FROM landed") + ", " + MATCHES_CTE + f""",
+good AS (
+  SELECT regexp_replace(json_extract_string(body, '$.query'), '^\\s+|\\s+$', '', 'g') AS query, {utc_day("fetched_at")} AS day
+  FROM judged WHERE reason IS NULL
+),
+fetched AS (SELECT query, day, count(*) AS responses FROM good JOIN rules USING (query) GROUP BY ALL),
+held AS (
+  SELECT DISTINCT regexp_replace(query, '^\\s+|\\s+$', '', 'g') AS query, CAST(json_extract_string(t, '$.id') AS BIGINT) AS id
+  FROM archive_tweets
+),
+found AS (
+  SELECT m.query, {utc_day("m.created_at")} AS day, count(*) AS matches, count(h.id) AS archived
+  FROM matches m LEFT JOIN held h ON h.query = m.query AND h.id = m.id GROUP BY ALL
+)
+SELECT query, day, coalesce(responses, 0) AS responses, coalesce(matches, 0) AS matches,
+  coalesce(archived, 0) AS archived, coalesce(matches - archived, 0) AS missing
+FROM fetched FULL JOIN found USING (query, day)
+"""
+)
+
+
+def archive_coverage_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per saved search and UTC day: responses fetched, posts that match, and how many of these are archived.
+
+    Bodies are parsed where they are read; only the day and the post ids of a
+    good line go on from there.
+    """
+    searches = rules_op.rules(tables.saved_searches(spark, tables_dir))
+    ids = F.flatten(
+        F.transform(
+            F.coalesce("envelope.twitter_response", F.array()),
+            lambda page: F.transform(F.coalesce(page["data"], F.array()), lambda t: t["id"].cast("bigint")),
+        )
+    )
+    lines = (
+        archive_src.parse(tables.landed_responses(spark, tables_dir))
+        .where(F.col("reason").isNull())
+        .select("landing_id", rules_op.trimmed("envelope.query").alias("query"), utc_date("fetched_at").alias("day"), ids.alias("ids"))
+        .dropDuplicates(["landing_id"])
+        .join(searches.select("query"), "query")
+        .transform(checkpointed)
+    )
+    responses = lines.groupBy("query", "day").agg(F.count(F.lit(1)).alias("responses"))
+    held = lines.select("query", F.explode("ids").alias("id")).distinct().withColumn("held", F.lit(True))
+    posts = tables.posts(spark, tables_dir).select("id", "text", "lang", "is_retweet", "created_at")
+    matches = (
+        match_rules(searches, posts)
+        .select("query", "id", utc_date("created_at").alias("day"))
+        .join(held, ["query", "id"], "left")
+        .groupBy("query", "day")
+        .agg(F.count(F.lit(1)).alias("matches"), F.count("held").alias("archived"))
+    )
+    counts = ["responses", "matches", "archived"]
+    return (
+        responses.join(matches, ["query", "day"], "full_outer")
+        .na.fill(0, counts)
+        .select("query", "day", *counts, (F.col("matches") - F.col("archived")).alias("missing"))
+    )

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from postsift.functions.times import instant
 from postsift.operators import ranking, rules as rules_op, search
 from postsift.operators.cursor import max_id_cursor, read_cursor
+from postsift.operators.lint import query_lint
 from postsift.operators.match import match_rules
+from postsift.operators.predicates import match_boolean
 from postsift.plans import ingest
 from postsift.plans.reference_parts import MATCHES_CTE, TOKENS_SQL
 from postsift.session import scratch_path
-from postsift.sources import tables
+from postsift.sources import sinks, tables
 
 FLAGSHIP_QUERY = "@Brightwave -is:retweet"
 
@@ -51,13 +53,12 @@ def flagship_mention_search(
 ) -> DataFrame:
     """The newest ``limit`` posts matching one saved search, as tweet rows (cursor 0, all visible)."""
     ts = instant(run_ts)
-    rule = rules_op.single_rule(spark, query)
+    rule = rules_op.single_rule(spark, query).first()
     posts = tables.posts(spark, tables_dir).select(*search.POST_COLUMNS)
-    matched = match_rules(rule, posts)
-    newest = ranking.top_k(matched, ["query"], [F.col("id").desc()], limit)
+    matched = match_boolean(posts, rule["all_of"], rule["none_of"])
+    newest = matched.orderBy(F.col("id").desc()).limit(limit).withColumn("query", F.lit(rule["query"]))
     return search.result_tweet_rows(newest, ts)
 
-
 def parse_saved_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-blank line of the query list turned into terms, or rejected with a reason."""
     return rules_op.parse_saved_searches(tables.saved_searches(spark, tables_dir))
@@ -262,3 +263,28 @@ def backfill_new_query(
         run_ts=run_ts,
         max_tweets=max_tweets,
     ).tweets
+
+
+def query_lint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rejected saved-search line with the reason and, where there is one, a rewrite that works."""
+    return query_lint(tables.saved_searches(spark, tables_dir))
+
+
+def scheduled_run_from_query_file(
+    spark: SparkSession,
+    query_file: str,
+    posts: DataFrame,
+    authors: DataFrame,
+    destination: str,
+    run_ts: dt.datetime | str = ingest.DEFAULT_RUN_TS,
+    max_tweets: int = 100,
+) -> DataFrame:
+    """One scheduled run of the saved searches in a plain-text file; returns the tweets table after it.
+
+    The tables in ``destination`` are created by the first run. Rejected lines
+    are written to its folder ``rejected_queries`` with their reason.
+    """
+    lines = tables.query_list_text(spark, query_file)
+    run = ingest.ingest_incremental(spark, lines, posts, authors, destination, run_ts=run_ts, max_tweets=max_tweets)
+    run.rejected.select("line_no", "query", "error").write.mode("overwrite").parquet(f"{destination}/rejected_queries")
+    return sinks.read_output(spark, destination, sinks.TWEETS)

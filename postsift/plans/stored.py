@@ -21,7 +21,7 @@ from postsift.plans import ingest
 from postsift.plans.reference_parts import ARCHIVE_CTE, ARCHIVE_TWEET_ROW_SQL, MATCHES_CTE
 from postsift.plans.reference_parts import utc_day as _day
 from postsift.session import checkpointed, scratch_path
-from postsift.sources import tables
+from postsift.sources import snapshots, tables
 
 # Reference results in DuckDB SQL over the base tables, one per job below.
 _FIRST_FETCH_CTE = """
@@ -144,6 +144,12 @@ SELECT s.query, s.id, f.text, f.author_id, f.created_at, s.first_seen, {_day(_IS
 FROM spans s JOIN first_rows f USING (query, id)
 """
 
+PURGE_REMOVED_CONTENT_SQL = """
+SELECT * FROM stored_tweets s
+WHERE EXISTS (SELECT 1 FROM post_corpus p WHERE p.id = s.id AND p.text IS NOT NULL)
+  AND EXISTS (SELECT 1 FROM author_profiles a WHERE a.author_id = s.author_id AND NOT a.protected)
+"""
+
 CAP_SATURATION_SQL = """
 SELECT query, exec_timestamp, count(DISTINCT id) AS posts, min(id) AS oldest_id, max(id) AS newest_id
 FROM stored_tweets GROUP BY 1, 2 HAVING count(DISTINCT id) >= 100
@@ -260,29 +266,57 @@ def merge_tweets(stored: DataFrame, archive_rows: DataFrame) -> DataFrame:
         F.min_by(F.struct("text", "author_id", "created_at", "url"), order).alias("v"),
         F.min("exec_timestamp").alias("first_seen"),
         F.max("exec_timestamp").alias("last_seen"),
-        F.count_distinct("exec_timestamp").alias("fetches"),
-    ).select(
-        "query", "id", "v.text", "v.author_id", "v.created_at", "v.url", "first_seen", "last_seen", "fetches"
+        F.collect_set("exec_timestamp").alias("runs"),
+    ).select("query", "id", "v.*", "first_seen", "last_seen", "runs")
+
+
+def upsert_matches(table: DataFrame, merged: DataFrame) -> DataFrame:
+    """Updates the rows of ``table`` whose (query, id) is in ``merged`` and inserts the others.
+
+    Both have the columns of ``merge_tweets``. The values of the earliest fetch
+    stay, the table's own if both are as early. The fetch times are kept as a
+    set, so merging a run again changes nothing, whatever the order of runs.
+    """
+    values = ["query", "id", "text", "author_id", "created_at", "url"]
+    old = table.select(F.struct(*values, "first_seen", "last_seen", "runs").alias("old"))
+    new = merged.select(F.struct(*values, "first_seen", "last_seen", "runs").alias("new"))
+    # Archived responses may lack their query; such rows have a key like any other.
+    same = F.col("old.query").eqNullSafe(F.col("new.query")) & (F.col("old.id") == F.col("new.id"))
+    stays = F.col("new").isNull() | F.coalesce(F.col("old.first_seen") <= F.col("new.first_seen"), F.lit(False))
+    none = F.array().cast("array<timestamp>")
+    return (
+        old.join(new, same, "full_outer")
+        .withColumn("v", F.when(stays, F.col("old")).otherwise(F.col("new")))
+        .select(
+            *[F.col(f"v.{c}").alias(c) for c in values],
+            F.least("old.first_seen", "new.first_seen").alias("first_seen"),
+            F.greatest("old.last_seen", "new.last_seen").alias("last_seen"),
+            F.array_union(F.coalesce("old.runs", none), F.coalesce("new.runs", none)).alias("runs"),
+        )
     )
 
 
 def upsert_tweets(
-    spark: SparkSession, tables_dir: str, run_ts: dt.datetime | str = ingest.DEFAULT_RUN_TS
+    spark: SparkSession,
+    tables_dir: str,
+    run_ts: dt.datetime | str = ingest.DEFAULT_RUN_TS,
+    destination: str | None = None,
 ) -> DataFrame:
-    """Stored tweets merged with this run's archive tweets into a table keyed by (query, id).
+    """Stored tweets and this run's archive tweets merged into a table keyed by (query, id).
 
-    The merged table is written as a new snapshot folder and read back, so a
-    rerun after a stop rewrites the same snapshot instead of adding rows.
+    The table is kept in ``destination``, by default a new folder. A run that is
+    merged again, for example after a stop, leaves it as it is.
     """
     from postsift.plans.archive import archive_tweet_rows_with_location
 
+    destination = destination or scratch_path(spark, "tweets-merged")
     merged = merge_tweets(
         tables.stored_tweets(spark, tables_dir),
         archive_tweet_rows_with_location(spark, tables_dir, run_ts),
     )
-    dest = scratch_path(spark, "tweets-dedup")
-    merged.write.mode("overwrite").parquet(dest)
-    return spark.read.parquet(dest)
+    table = snapshots.read_snapshot(spark, destination, merged.schema)
+    result = snapshots.write_snapshot(upsert_matches(table, merged), destination)
+    return result.withColumn("fetches", F.size("runs").cast("bigint")).drop("runs")
 
 
 def latest_profiles(users: DataFrame) -> DataFrame:
@@ -303,34 +337,32 @@ def latest_profiles(users: DataFrame) -> DataFrame:
     ).select("id", "v.name", "v.username", "first_seen", "last_seen", "rows")
 
 
-def latest_user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current user dimension from the users log, upserted into a dimension table keyed by id.
+def latest_user_profile(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+    """Current user dimension, one row per account, brought up to date with the users log.
 
-    The dimension starts empty here; ``dimensions.upsert_latest`` applies the
-    latest values of later logs to it the same way.
+    The dimension is kept in ``destination``, by default a new folder. Runs append
+    to the log in time order; those up to the dimension's last one are in it
+    already and are not read again.
     """
-    latest = latest_profiles(tables.stored_users(spark, tables_dir))
-    empty = spark.createDataFrame([], latest.schema)
-    return _snapshot(spark, dimensions.upsert_latest(empty, latest), "users-dimension")
-
-
-def _snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` as a new table snapshot under the checkpoint folder and reads it back."""
-    dest = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(dest)
-    return spark.read.parquet(dest)
+    destination = destination or scratch_path(spark, "users-dimension")
+    log = tables.stored_users(spark, tables_dir)
+    dimension = snapshots.read_snapshot(spark, destination, latest_profiles(log).schema)
+    merged_until = dimension.agg(F.unix_micros(F.max("last_seen"))).first()[0]
+    if merged_until is not None:
+        log = log.where(F.col("exec_timestamp") > F.timestamp_micros(F.lit(merged_until)))
+    return snapshots.write_snapshot(dimensions.upsert_latest(dimension, latest_profiles(log)), destination)
 
 
-def users_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versions of each account's (name, handle) with validity intervals.
+def users_scd2_history(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+    """Versions of each account's (name, handle) with validity intervals, merged into a history table.
 
-    The history is built from the whole users log and written as the history
-    table's snapshot; ``dimensions.merge_history`` applies later runs to it.
+    The table is kept in ``destination``, by default a new folder; see
+    ``dimensions.merge_history`` for what a repeated run does.
     """
-    history = dimensions.history_from_values(
-        dimensions.per_run_values(tables.stored_users(spark, tables_dir))
-    )
-    return _snapshot(spark, history, "users-history")
+    destination = destination or scratch_path(spark, "users-history")
+    values = dimensions.per_run_values(tables.stored_users(spark, tables_dir))
+    history = snapshots.read_snapshot(spark, destination, dimensions.history_from_values(values).schema)
+    return snapshots.write_snapshot(dimensions.merge_history(history, values), destination)
 
 
 def username_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,11 +467,21 @@ def tweets_with_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+TWEETS_BY_DAY = (
+    "query string, id bigint, text string, author_id bigint, created_at string, first_seen timestamp, post_date date"
+)
+
+
 def partition_by_day(deduped: DataFrame, destination: str) -> None:
-    """Writes deduplicated tweets partitioned by UTC posting day, replacing only days present."""
+    """Writes deduplicated tweets partitioned by UTC posting day, replacing only days present.
+
+    Rows are brought together by day first, a busy day in several parts, so the
+    number of files follows the size of each day.
+    """
     (
         deduped.withColumn("post_date", utc_date(parse_iso_millis("created_at")))
         .select("query", "id", "text", "author_id", "created_at", "first_seen", "post_date")
+        .hint("rebalance", F.col("post_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("post_date")
@@ -447,12 +489,40 @@ def partition_by_day(deduped: DataFrame, destination: str) -> None:
     )
 
 
-def partition_tweets_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated tweets rewritten into a day-partitioned folder, read back."""
-    dest = scratch_path(spark, "tweets-by-day")
-    partition_by_day(dedupe_stored_tweets(spark, tables_dir), dest)
-    return spark.read.parquet(dest).select(
-        "query", "id", "text", "author_id", "created_at", "first_seen", "post_date"
+def partition_tweets_by_day(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+    """Deduplicated tweets written into the day-partitioned folder ``destination``, read back."""
+    destination = destination or scratch_path(spark, "tweets-by-day")
+    partition_by_day(dedupe_stored_tweets(spark, tables_dir), destination)
+    return spark.read.schema(TWEETS_BY_DAY).parquet(destination)
+
+
+def purge_removed_content(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+    """Stored tweets without those that are no longer public on the service.
+
+    A tweet goes if its post was deleted or withheld, or if its author is
+    suspended or protected; a user row goes with its account. ``destination``, by
+    default a new folder, receives the tables ``tweets`` and ``users`` that remain
+    and ``purged``, the removed post ids with their reason and without text.
+    """
+    destination = destination or scratch_path(spark, "purge")
+    posts = tables.posts(spark, tables_dir).select("id", F.col("text").isNull().alias("withheld"))
+    accounts = tables.authors(spark, tables_dir).select("author_id", "protected")
+    stored = tables.stored_tweets(spark, tables_dir)
+    reason = (
+        F.when(F.col("withheld").isNull(), "deleted")
+        .when(F.col("withheld"), "withheld")
+        .when(F.col("protected").isNull(), "suspended")
+        .when(F.col("protected"), "protected")
+    )
+    judged = stored.join(posts, "id", "left").join(accounts, "author_id", "left").withColumn("reason", reason)
+    purged = judged.where(F.col("reason").isNotNull()).select("id", "reason").distinct()
+    public = accounts.where("not protected").select(int64_text("author_id").alias("id"))
+    snapshots.write_snapshot(purged, f"{destination}/purged")
+    snapshots.write_snapshot(
+        tables.stored_users(spark, tables_dir).join(public, "id", "left_semi"), f"{destination}/users"
+    )
+    return snapshots.write_snapshot(
+        judged.where(F.col("reason").isNull()).select(*stored.columns), f"{destination}/tweets"
     )
 
 

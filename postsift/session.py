@@ -44,6 +44,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/postsift/{name}-{uuid.uuid4().hex}"
 
 
+def delete_scratch(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that this run wrote below one of its own scratch paths and reads no more."""
+    if not path.startswith(f"{checkpoint_root(spark)}/postsift/"):
+        raise ValueError(f"{path} is not a scratch folder")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or set ``fallback`` when none is configured."""
     sc = spark.sparkContext

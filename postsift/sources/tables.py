@@ -16,6 +16,7 @@ SAVED_SEARCHES = "saved_searches"
 POST_CORPUS = "post_corpus"
 AUTHOR_PROFILES = "author_profiles"
 RESPONSE_ARCHIVE = "response_archive"
+LANDED_RESPONSES = "landed_responses"
 STORED_TWEETS = "stored_tweets"
 STORED_USERS = "stored_users"
 
@@ -46,6 +47,11 @@ def response_archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RESPONSE_ARCHIVE)
 
 
+def landed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived lines as they landed, ``landing_id`` naming each line; replays land under an id of their own."""
+    return read_table(spark, folder, LANDED_RESPONSES)
+
+
 def stored_tweets(spark: SparkSession, folder: str) -> DataFrame:
     """Tweet rows of earlier runs; none before the first run."""
     if not path_exists(spark, table_path(folder, STORED_TWEETS)):

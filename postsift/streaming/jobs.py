@@ -116,12 +116,17 @@ def saved_search_alerts(
     interval: str = "1 minute",
     broadcast_rule_limit: int = DEFAULT_BROADCAST_RULE_LIMIT,
 ) -> StreamingQuery:
-    """One alert row ``(query, id, created_at, indexed_at)`` per new post matching a saved search."""
+    """One alert row ``(query, id, created_at, indexed_at)`` per new post matching a saved search.
+
+    A post that lands again, at any later time, raises no second alert: the
+    pairs alerted so far are kept in the checkpoint.
+    """
     rt = broadcast_if_small(rule_terms(rules), broadcast_rule_limit)
     posts = file_stream(spark, posts_landing, max_files_per_trigger).select(
         "id", "text", "lang", "is_retweet", "created_at", "indexed_at"
     )
     alerts = match_with_rule_terms(rt, posts).select("query", "id", "created_at", "indexed_at")
+    alerts = alerts.dropDuplicates(["query", "id"])
     writer = (
         alerts.writeStream.format("parquet")
         .outputMode("append")

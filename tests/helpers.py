@@ -10,6 +10,7 @@ TABLES = [
     "saved_searches",
     "author_profiles",
     "response_archive",
+    "landed_responses",
     "stored_tweets",
     "stored_users",
 ]

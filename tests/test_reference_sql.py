@@ -30,6 +30,8 @@ CASES = {
     "archive_page_meta": (archive.archive_page_meta, archive.ARCHIVE_PAGE_META_SQL),
     "archive_tweets_with_metrics": (archive.archive_tweets_with_metrics, archive.ARCHIVE_TWEETS_WITH_METRICS_SQL),
     "replayed_envelopes": (archive.replayed_envelopes, archive.REPLAYED_ENVELOPES_SQL),
+    "archive_coverage_by_query": (archive.archive_coverage_by_query, archive.ARCHIVE_COVERAGE_BY_QUERY_SQL),
+    "purge_removed_content": (stored.purge_removed_content, stored.PURGE_REMOVED_CONTENT_SQL),
     "upsert_tweets": (stored.upsert_tweets, stored.UPSERT_TWEETS_SQL),
     "mention_volume_daily": (reports.mention_volume_daily, reports.MENTION_VOLUME_DAILY_SQL),
     "query_volume_hourly": (reports.query_volume_hourly, reports.QUERY_VOLUME_HOURLY_SQL),
