@@ -63,9 +63,11 @@ class Quantiser:
     def probes(self, unit: np.ndarray, reach: float) -> np.ndarray:
         """True for every list that can hold a vector within ``reach``."""
         far = self._plain(unit)
-        own = far.argmin(1)
-        apart = np.sqrt(((self.centres[own][:, None] - self.centres[None]) ** 2).sum(2))
-        return far - far.min(1)[:, None] <= (reach + 1e-9) * apart + 1e-12
+        own = self.centres[far.argmin(1)]
+        squares = (self.centres**2).sum(1)
+        apart = (own**2).sum(1)[:, None] + squares - 2 * own @ self.centres.T
+        # Rounding may only make centres look further apart, which adds lists.
+        return far - far.min(1)[:, None] <= (reach + 1e-9) * np.sqrt(np.maximum(apart, 0) + 1e-12)
 
     def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes per subspace, and each vector's distance from what its codes stand for."""
