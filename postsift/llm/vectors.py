@@ -4,9 +4,10 @@ Each unit vector belongs to the list of its nearest coarse centre; what is left
 after subtracting the centre is coded per subspace by the nearest of a few code
 words. A query visits every list that can hold a neighbour: a vector within
 distance ``r`` lies beyond the plane between two centres only if the query is
-within ``r`` of that plane. In a list, distances to the codes are read from
-tables per query. Each stored vector's coding error bounds how far these are
-off, so no neighbour is missed, and the survivors are compared exactly.
+within ``r`` of that plane. As this holds from either side, only one vector of a
+pair from two lists goes to the other's list. In a list, distances to the codes
+are read from tables per query. Each stored vector's coding error bounds how far
+these are off, so no neighbour is missed, and the survivors are compared exactly.
 """
 
 from __future__ import annotations
@@ -60,14 +61,16 @@ class Quantiser:
     def nearest(self, unit: np.ndarray) -> np.ndarray:
         return self._plain(unit).argmin(1)
 
-    def probes(self, unit: np.ndarray, reach: float) -> np.ndarray:
-        """True for every list that can hold a vector within ``reach``."""
+    def probes(self, unit: np.ndarray, own: np.ndarray, reach: float) -> np.ndarray:
+        """True for every list to visit for vectors within ``reach``: the ``own`` one, and one way between any two."""
         far = self._plain(unit)
-        own = self.centres[far.argmin(1)]
-        squares = (self.centres**2).sum(1)
-        apart = (own**2).sum(1)[:, None] + squares - 2 * own @ self.centres.T
+        centres, squares = self.centres[own], (self.centres**2).sum(1)
+        apart = squares[own][:, None] + squares - 2 * centres @ self.centres.T
         # Rounding may only make centres look further apart, which adds lists.
-        return far - far.min(1)[:, None] <= (reach + 1e-9) * np.sqrt(np.maximum(apart, 0) + 1e-12)
+        near = far - far[np.arange(len(own)), own][:, None] <= (reach + 1e-9) * np.sqrt(np.maximum(apart, 0) + 1e-12)
+        own, other = own[:, None], np.arange(len(self.centres))
+        # Even sums go up and odd ones down, so that all lists get a like share of the visits.
+        return near & ((own == other) | ((own < other) == ((own + other) % 2 == 0)))
 
     def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes per subspace, and each vector's distance from what its codes stand for."""
@@ -87,13 +90,17 @@ class Quantiser:
         return np.sqrt(np.maximum(total, 0))
 
 
-def _units(lists: pa.ListArray) -> np.ndarray:
-    """One unit vector per row, in double precision."""
-    rows = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    """Each row at length 1; very large and very small values don't overflow on the way."""
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _units(lists: pa.ListArray) -> np.ndarray:
+    """One unit vector per row, in double precision."""
+    return _scaled(lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1))
+
+
 def _forest(x: np.ndarray, y: np.ndarray, left: np.ndarray, right: np.ndarray) -> set[tuple[int, int]]:
     """Few links that connect what the pairs ``left[x], right[y]`` connect."""
     ids, place = np.unique(np.concatenate((left[x], right[y])), return_inverse=True)
@@ -150,9 +157,9 @@ def near_duplicate_vectors(
         for batch in batches:
             for a in range(0, batch.num_rows, 500):
                 part = batch.slice(a, 500)
-                row, found = np.nonzero(shared.value.probes(_units(part.column(0)), reach))
+                row, found = np.nonzero(shared.value.probes(_units(part.column(0)), part.column(3).to_numpy(), reach))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.take(pa.array(row)).columns, pa.array(found.astype(np.int32))], names=["v", "id", "copies", "list"]
+                    [*part.take(pa.array(row)).columns, pa.array(found.astype(np.int32))], names=["v", "id", "copies", "own", "list"]
                 )
 
     schema = "v array<double>, id bigint, copies bigint, list int"
@@ -161,10 +168,10 @@ def near_duplicate_vectors(
     blocks = stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     deal = F.pmod(F.xxhash64("id"), F.col("blocks"))
     zero = F.lit(0).cast("bigint")
-    kept = stored.join(blocks, "list").select("list", deal.alias("block"), F.lit(True).alias("stored"), "v", "id", "copies", F.col("blocks"))
-    asked = classes.mapInArrow(probe, schema).join(blocks, "list")
+    kept = stored.join(blocks, "list").select("list", deal.alias("block"), F.lit(True).alias("stored"), "v", "id", "copies", F.col("list").alias("own"), F.col("blocks"))
+    asked = stored.mapInArrow(probe, "v array<double>, id bigint, copies bigint, own int, list int").join(blocks, "list")
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks"))  # queries of long lists go to as many groups
-    asked = asked.select("list", F.explode(F.sequence(zero, F.col("blocks") - 1)).alias("block"), part.alias("part"), F.lit(False).alias("stored"), "v", "id", "copies")
+    asked = asked.select("list", F.explode(F.sequence(zero, F.col("blocks") - 1)).alias("block"), part.alias("part"), F.lit(False).alias("stored"), "v", "id", "copies", "own")
     kept = kept.withColumn("part", F.explode(F.sequence(zero, F.col("blocks") - 1))).select(*asked.columns)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -173,12 +180,13 @@ def near_duplicate_vectors(
         if base.empty or queries.empty:
             return pd.DataFrame({"id": [], "other": [], "links": []}, dtype="int64")
         centre = quantiser.centres[rows["list"].iloc[0]]
-        unit = lambda r: (x := np.stack(r["v"])) / np.linalg.norm(x, axis=1, keepdims=True)
+        unit = lambda r: _scaled(np.stack(r["v"]))
         ours, base_ids, copies = unit(base), base["id"].to_numpy(), base["copies"].to_numpy()
         codes, error = quantiser.encode(ours - centre)
-        out = []
+        out, back = [], np.zeros(len(base))
         for a in range(0, len(queries), 500):
-            theirs, ids = unit(queries[a : a + 500]), queries["id"].to_numpy()[a : a + 500]
+            some = queries[a : a + 500]
+            theirs, ids, visits = unit(some), some["id"].to_numpy(), (some["own"] != some["list"]).to_numpy()
             near = quantiser.distances(theirs - centre, codes) <= reach + error + 1e-3
             x, y = np.nonzero(near)
             linked = np.concatenate(
@@ -189,7 +197,10 @@ def near_duplicate_vectors(
             x, y = x[linked], y[linked]
             counts = np.bincount(x, copies[y], len(ids)).astype(np.int64)
             out += [(int(i), int(i), int(n)) for i, n in zip(ids, counts, strict=True) if n]
+            met = visits[x]  # the stored vector does not visit the other's list, so its link counts here
+            back += np.bincount(y[met], some["copies"].to_numpy()[x[met]], len(base))
             out += [(i, j, 0) for i, j in _forest(x, y, ids, base_ids)]
+        out += [(int(i), int(i), int(n)) for i, n in zip(base_ids, back, strict=True) if n]
         return pd.DataFrame(out, columns=["id", "other", "links"], dtype="int64")
 
     found = kept.union(asked).groupBy("list", "block", "part").applyInPandas(compare, "id bigint, other bigint, links bigint")

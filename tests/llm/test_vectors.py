@@ -12,9 +12,11 @@ def test_links_equal_those_of_all_pairs(spark):
     near = rng.normal(size=16)
     rows = [rng.normal(size=16).tolist() for _ in range(300)]
     rows += [(near + rng.normal(size=16) * 0.25).tolist() for _ in range(150)] + [near.tolist()] * 20
+    rows += [[x * size for x in rows[300]] for size in (1e200, 1e-200)]  # too large and too small to square
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] + [1.0] * 15, [1.0, 2.0]]
     table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows + odd)], "vec_id bigint, embedding array<double>, kept int")
-    unit = np.array(rows) / np.linalg.norm(rows, axis=1, keepdims=True)
+    unit = np.array(rows) / np.abs(rows).max(axis=1, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.95
     group = np.arange(len(rows))
     while (new := np.where(linked, group, len(rows)).min(axis=1)).tolist() != group.tolist():
