@@ -92,13 +92,14 @@ class Quantiser:
 
 def _scaled(rows: np.ndarray) -> np.ndarray:
     """Each row at length 1; very large and very small values don't overflow on the way."""
-    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    rows = rows.astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _units(lists: pa.ListArray) -> np.ndarray:
     """One unit vector per row, in double precision."""
-    return _scaled(lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1))
+    return _scaled(lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1))
 
 
 def _forest(x: np.ndarray, y: np.ndarray, left: np.ndarray, right: np.ndarray) -> set[tuple[int, int]]:
@@ -127,7 +128,9 @@ def near_duplicate_vectors(
     are null, empty or zero, hold a null or a value that isn't finite, or have
     another length than most, link with nothing. Other columns are ignored.
     """
-    value = F.col(f"`{vector}`").cast("array<double>")
+    # Single-precision values stay so while they are moved; tasks compute in double precision.
+    kind = "array<float>" if vectors.schema[vector].dataType.simpleString() == "array<float>" else "array<double>"
+    value = F.col(f"`{vector}`").cast(kind)
     usable = (
         (F.size(value) > 0)
         & F.exists(value, lambda x: x != 0)
@@ -162,14 +165,14 @@ def near_duplicate_vectors(
                     [*part.take(pa.array(row)).columns, pa.array(found.astype(np.int32))], names=["v", "id", "copies", "own", "list"]
                 )
 
-    schema = "v array<double>, id bigint, copies bigint, list int"
+    schema = f"v {kind}, id bigint, copies bigint, list int"
     stored = checkpointed(classes.mapInArrow(store, schema))
-    # Long lists are dealt into blocks; each query visits all blocks of its lists.
-    blocks = stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    # Long lists are dealt into blocks; each query visits all blocks of its lists. There are no more lists than training rows.
+    blocks = F.broadcast(stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")))
     deal = F.pmod(F.xxhash64("id"), F.col("blocks"))
     zero = F.lit(0).cast("bigint")
     kept = stored.join(blocks, "list").select("list", deal.alias("block"), F.lit(True).alias("stored"), "v", "id", "copies", F.col("list").alias("own"), F.col("blocks"))
-    asked = stored.mapInArrow(probe, "v array<double>, id bigint, copies bigint, own int, list int").join(blocks, "list")
+    asked = stored.mapInArrow(probe, f"v {kind}, id bigint, copies bigint, own int, list int").join(blocks, "list")
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks"))  # queries of long lists go to as many groups
     asked = asked.select("list", F.explode(F.sequence(zero, F.col("blocks") - 1)).alias("block"), part.alias("part"), F.lit(False).alias("stored"), "v", "id", "copies", "own")
     kept = kept.withColumn("part", F.explode(F.sequence(zero, F.col("blocks") - 1))).select(*asked.columns)

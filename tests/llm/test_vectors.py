@@ -27,3 +27,12 @@ def test_links_equal_those_of_all_pairs(spark):
         assert found[i] == (linked[i].sum() - 1, group[i], group[i] == i)
     assert all(found[len(rows) + i] == (0, len(rows) + i, True) for i in range(len(odd)))
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_single_precision_vectors_link_as_in_double_precision(spark):
+    rng = np.random.default_rng(2)
+    rows = (rng.normal(size=8) + rng.normal(size=(200, 8)) * 0.3).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id bigint, embedding array<float>")
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert {r["vec_id"]: r["n_links"] for r in near_duplicate_vectors(table).collect()} == dict(enumerate(links))
