@@ -72,15 +72,16 @@ class FMIndex:
 
     def __init__(self, symbols: np.ndarray):
         text = np.append(symbols, 0)
+        self.largest = int(text.max())
         order = suffix_order(text)
         self.last = text[order - 1]
-        self.first = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=int(text.max()) + 2))))
+        self.first = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=self.largest + 2))))
         self.sampled = order % SAMPLE_EVERY == 0
         self.sample_rank = np.cumsum(self.sampled) - 1
         self.samples = order[self.sampled]
         self.levels = []
         row = self.last
-        for bit in range(int(text.max()).bit_length() - 1, -1, -1):
+        for bit in range(self.largest.bit_length() - 1, -1, -1):
             ones = (row >> bit) & 1
             before = np.concatenate(([0], np.cumsum(ones))).astype(np.int32)
             self.levels.append((bit, before, len(row) - int(before[-1])))
@@ -97,7 +98,7 @@ class FMIndex:
 
     def search(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows of ``words`` that occur, with the range of suffixes that start with each."""
-        known = (words < len(self.first) - 1).all(axis=1)
+        known = (words <= self.largest).all(axis=1)
         live = np.flatnonzero(known)
         low = np.zeros(len(live), np.int64)
         high = np.full(len(live), len(self.last), np.int64)

@@ -70,6 +70,12 @@ def test_benchmark_windows(spark, docs, no_docs, monkeypatch):
     assert decontamination.find_benchmark_text(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_word_one_above_the_largest_in_the_documents():
+    windows = decontamination.Windows([(1, "a b"), (2, "c")], 13)
+    n_words, spans, items = decontamination._shard([b"a b"], windows)
+    assert (n_words.tolist(), spans.to_pylist(), items.to_pylist()) == ([2], [[{"start": 0, "end": 2}]], [[1]])
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates(spark, docs, no_docs, size, monkeypatch):
     monkeypatch.setattr(neardup, "BLOCK", 7)  # several blocks for the group below
