@@ -5,7 +5,9 @@ ratio as a point between 0 and 1 and goes to the source whose stretch of the
 cumulative target weights holds it, so every part of the mix has the sources in
 nearly their target shares. The slots of a source are numbered in order, and
 slot ``k`` takes the source's block ``k`` modulo its number of blocks: equal
-stretches of its documents in shuffled order.
+stretches of its documents in shuffled order. Each source has its own block
+size, such that its slots add up to its target; small sources get more slots
+than their share, with smaller blocks.
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ from pyspark.sql import functions as F
 from postsift.session import checkpointed
 from postsift.sources.tables import read_table
 
-#: Blocks in the mix, whatever its size: shares are exact to about one in this many.
+#: Slots in the mix, or more if there are very many sources.
 SLOTS = 1 << 17
+#: A source gets about this many slots at least, so that it meets its target however small its share is.
+LEAST_SLOTS = 1024
 GOLDEN_RATIO = 0.6180339887498949
 #: Rows that share one running total are dealt into stretches of this order, so that no source is summed in one task.
 STRETCHES = 1024
@@ -66,34 +70,42 @@ def _running(rows: DataFrame, group: str, stretch: Column, order: list[str], val
     )
 
 
-def mix_schedule(targets: DataFrame, block: int) -> DataFrame:
-    """``slot, source_no, source_block``: which block of which source each slot of the mix takes.
+def mix_schedule(targets: DataFrame) -> DataFrame:
+    """``slot, source_no, source_block, blocks``: which of a source's equal blocks each slot of the mix takes.
 
     ``targets`` has ``source_no, source_size, target`` for each source.
     """
+    targets = targets.where("target > 0")
+    n_slots = max(SLOTS, 2 * LEAST_SLOTS * targets.count())
+    everything = Window.partitionBy()
     up_to = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    ends = targets.withColumn("end", F.sum("target").over(up_to) / F.sum("target").over(Window.partitionBy()))
+    wide = F.greatest(F.col("target") / F.sum("target").over(everything), F.lit(LEAST_SLOTS / n_slots))
+    ends = targets.withColumn("wide", wide).withColumn("end", F.sum("wide").over(up_to) / F.sum("wide").over(everything))
     stretch = ends.select(
         "source_no",
         F.coalesce(F.lag("end").over(Window.orderBy("source_no")), F.lit(0.0)).alias("from"),
         F.when(F.lead("end").over(Window.orderBy("source_no")).isNull(), 2.0).otherwise(F.col("end")).alias("to"),
-        F.ceil(F.col("source_size") / block).alias("blocks"),
+        (F.col("source_size") / F.col("target")).alias("blocks_a_slot"),
     )
     cells = 4096  # points and stretches meet by cell, not by comparing all of them
     cell = lambda x: F.floor(F.least(x, F.lit(1.0)) * cells)
-    near = stretch.where("`from` < `to`").withColumn("cell", F.explode(F.sequence(cell(F.col("from")), cell(F.col("to")))))
-    total = targets.agg(F.ceil(F.sum("target") / block).alias("slots"))
+    near = stretch.withColumn("cell", F.explode(F.sequence(cell(F.col("from")), cell(F.col("to")))))
     point = F.col("id") * GOLDEN_RATIO % 1
-    slots = targets.sparkSession.range(2 * SLOTS).withColumn("point", point).withColumn("cell", cell(F.col("point")))
-    placed = (
-        slots.join(F.broadcast(total), F.col("id") < F.col("slots"))
-        .join(near, "cell")
+    slots = targets.sparkSession.range(n_slots).withColumn("point", point).withColumn("cell", cell(F.col("point")))
+    placed = checkpointed(
+        slots.join(near, "cell")
         .where("point >= `from` and point < `to`")
-        .select(F.col("id").alias("slot"), "source_no", "blocks")
+        .select(F.col("id").alias("slot"), "source_no", "blocks_a_slot")
+    )
+    # Rounded down, so that the slots suffice for the most repeats; the small addend makes up for inexact thirds.
+    blocks = placed.groupBy("source_no").agg(
+        F.greatest(F.floor(F.count(F.lit(1)) * F.first("blocks_a_slot") + 1e-6), F.lit(1)).alias("blocks")
     )
-    ranked = _running(placed, "source_no", F.floor(F.col("slot") * STRETCHES / (2 * SLOTS)), ["slot"], F.lit(1))
-    return ranked.where(F.col("before") < MOST_REPEATS * F.col("blocks")).select(
-        "slot", "source_no", (F.col("before") % F.col("blocks")).alias("source_block")
+    ranked = _running(placed.drop("blocks_a_slot"), "source_no", F.floor(F.col("slot") * STRETCHES / n_slots), ["slot"], F.lit(1))
+    return (
+        ranked.join(F.broadcast(blocks), "source_no")
+        .where(F.col("before") < MOST_REPEATS * F.col("blocks"))
+        .select("slot", "source_no", (F.col("before") % F.col("blocks")).alias("source_block"), "blocks")
     )
 
 
@@ -119,20 +131,20 @@ def mix_documents(
     )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     targets = checkpointed(targets.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))))
-    words_in_all = targets.agg(F.sum("source_size")).first()[0] or 0
-    block = max(1, -(-words_in_all // SLOTS))
+    times = checkpointed(mix_schedule(targets).groupBy("source_no", "blocks", "source_block").agg(F.count(F.lit(1)).alias("times")))
+    targets = targets.join(times.select("source_no", "blocks").distinct(), "source_no", "left").fillna(1, ["blocks"])
     rows = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop("source")
     shuffled = rows.withColumn("order", F.xxhash64("id", "size"))
     placed = _running(shuffled, "source_no", F.pmod("order", F.lit(STRETCHES)), ["order", "id", "size", "row"], F.col("size"))
-    times = mix_schedule(targets, block).groupBy("source_no", "source_block").agg(F.count(F.lit(1)).alias("times"))
     # A document's words in blocks first to last; those between are whole blocks.
-    first, last = F.floor(F.col("before") / block), F.floor((F.col("before") + F.greatest("size", F.lit(1)) - 1) / block)
-    pieces = placed.withColumn("source_block", F.explode(F.sequence(first, last)))
-    begin = F.greatest(F.col("before"), F.col("source_block") * block)
-    end = F.least(F.col("before") + F.col("size"), (F.col("source_block") + 1) * block)
+    block_of = lambda word: F.expr(f"({word}) * blocks div greatest(source_size, 1)")
+    start_of = lambda block: F.expr(f"(({block}) * source_size + blocks - 1) div blocks")
+    pieces = placed.withColumn("source_block", F.explode(F.sequence(block_of("before"), block_of("before + greatest(size, 1) - 1"))))
+    begin = F.greatest(F.col("before"), start_of("source_block"))
+    end = F.least(F.col("before") + F.col("size"), start_of("source_block + 1"))
     taken = F.greatest(end - begin, F.lit(0)) * F.coalesce("times", F.lit(0))
     return (
-        pieces.join(times, ["source_no", "source_block"], "left")
+        pieces.join(times.drop("blocks"), ["source_no", "source_block"], "left")
         .groupBy("row", "id", "size", "source_size", "target")
         .agg(F.sum(taken).alias("taken"))
         .select(F.col("id").alias(key), "size", "source_size", "target", "taken")

@@ -140,6 +140,17 @@ def test_mix(docs, no_docs):
     assert mixing.mix_documents(no_docs).count() == 0
 
 
+def test_small_sources_meet_their_targets_in_a_large_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS", 1 << 10)  # blocks of a large source are longer than the small sources
+    sizes = {"a": [4_000] * 1_000, "b": [500] * 4, "c": [1], "d": [70] * 10, "e": [0]}
+    rows = [(i, "w " * n, s) for i, (s, n) in enumerate((s, n) for s, x in sizes.items() for n in x)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mix = mixing.mix_documents(docs).groupBy("source_size").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    assert len(mix) == len(sizes)
+    for row in mix:
+        assert row["taken"] == pytest.approx(row["target"], rel=0.01), row
+
+
 def test_tokens_of_lines_add_up(spark, docs, no_docs):
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
     more = docs.union(spark.createDataFrame([(50, "a\n\n\nb  \n c\n", "en", None, 1, "", 1)], COLUMNS))
