@@ -85,7 +85,7 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
             names = " ".join("".join(x) for x in _NAMES.findall(token["rest"]))
             names = sorted(set(re.sub(r"\d+", "0", names.lower()).split()))
             open_.append((tag, ".".join([tag, *names])))
-        path = "/".join(dict.fromkeys(name for _, name in open_ if name not in ("html", "body")))
+        path = "/".join(dict.fromkeys(name for kind, name in open_ if kind not in ("html", "body")))
     text.append(page[at:])
     yield from block()
 
@@ -151,16 +151,21 @@ def page_wrapper(page: str) -> dict:
 
 
 def _role(name: str) -> str:
-    """``article``, ``other`` or ``never``, by the elements around a slot."""
-    role = "other"
+    """``article``, ``framed``, ``other`` or ``never``, by the elements around a slot.
+
+    ``framed`` is article text inside an element with a name such as ``right-sidebar``:
+    either the page's layout is called so, or it is a teaser in a sidebar.
+    """
+    role, named, framed = "other", False, False
     for element in name.split("/"):
         tag, *names = element.split(".")
-        words = {w for x in names for w in re.split(r"[^a-z]+", x)}
-        if tag in NEVER_TEXT or words & NEVER_TEXT_NAMES or (tag == "header" and role != "article"):
+        if tag in NEVER_TEXT or (tag == "header" and role != "article"):
             return "never"
         if tag in ("article", "main"):
-            role = "article"
-    return role
+            role, named, framed = "article", False, framed or named
+        words = {w for x in names for w in re.split(r"[^a-z]+", x)}
+        named = named or (tag != "main" and bool(words & NEVER_TEXT_NAMES))
+    return "never" if named else "framed" if framed else role
 
 
 def slot_roles(wrapper: dict) -> dict[str, str]:
@@ -176,10 +181,11 @@ def slot_roles(wrapper: dict) -> dict[str, str]:
 
 
 def main_text(page: str, roles: dict[str, str]) -> str:
-    """The page's article blocks, or if it has none its other blocks, one per line."""
-    found = [(roles.get(name, "other"), text) for name, text in slots(page)]
-    wanted = "article" if any(role == "article" for role, _ in found) else "other"
-    return "\n".join(text for role, text in found if role == wanted)
+    """The page's article blocks, one per line; if it has none, the longer of its framed and its other blocks."""
+    found: dict[str, list[str]] = {"article": [], "framed": [], "other": []}
+    for name, text in slots(page):
+        found.setdefault(roles.get(name, "other"), []).append(text)
+    return "\n".join(found["article"] or max(found["framed"], found["other"], key=lambda texts: sum(map(len, texts))))
 
 
 def _merged(rows: pd.DataFrame) -> pd.DataFrame:

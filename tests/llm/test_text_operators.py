@@ -179,6 +179,20 @@ def test_main_text(spark):
     assert extraction.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html class=no-ads><body class='right-sidebar'><div><p>Whole text</div><div class=sidebar>Menu",
+        "<body class=nav-open><article><p>Whole text</article>",
+        "<div>Site</div><div class='page right-sidebar'><article><p>Whole text</article><div class=sidebar>Menu</div></div>",
+        "<div class=has-sidebar><main class=no-ads><p>Whole text</main></div>",
+        "<div class=sidebar><article>Teaser</article></div><article><p>Whole text</article><div class=comments><article>Nice",
+    ],
+)
+def test_names_of_the_layout_hide_no_text(page):
+    assert extraction.main_text(page, extraction.slot_roles(extraction.page_wrapper(page))) == "Whole text"
+
+
 def test_url_rules(spark):
     cases = {
         "https://WWW.Example.org/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
