@@ -8,20 +8,22 @@ known: of five characters, else of four, and so on.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.llm.sampling import bounded_sample
 from postsift.llm.text import annotate, plain_words, split_plain
+from postsift.session import checkpointed
 from postsift.sources.tables import read_table
 
 UNDETERMINED = "und"
 #: Labelled texts to learn from.
 TRAINING_ROWS = 3_000
+#: Each language gives so many of its texts, if it has them, however many languages there are.
+LEAST_ROWS = 100
 #: A word needs this many places in the training texts to count as known.
 LEAST_SEEN = 2
 LONGEST = 5
@@ -38,25 +40,30 @@ def _grams(word: str, size: int) -> list[str]:
 class LanguageModel:
     """Log frequencies per language of words and of character sequences of one to five."""
 
-    def __init__(self, counts: list[tuple[str, str, int]]):
-        self.languages = sorted({lang for lang, _, _ in counts})
+    def __init__(self, words: list[tuple[str, str, int]], grams: list[tuple[str, str, int]]):
+        self.languages = sorted({lang for lang, _, _ in grams})
         column = {lang: i for i, lang in enumerate(self.languages)}
-        words: dict[str, Counter] = defaultdict(Counter)
-        grams: list[dict[str, Counter]] = [defaultdict(Counter) for _ in range(LONGEST + 1)]
-        for lang, word, n in counts:
-            words[word][column[lang]] += n
-            for size in range(1, LONGEST + 1):
-                for gram in _grams(word, size):
-                    grams[size][gram][column[lang]] += n
-        self.words = self._log({w.encode(): c for w, c in words.items()})
-        self.grams = [self._log(g) for g in grams]
-
-    def _log(self, counts: dict) -> tuple[dict, np.ndarray]:
-        table = np.full((len(counts), len(self.languages)), 0.5)
-        for row, found in zip(table, counts.values(), strict=True):
-            for column, n in found.items():
-                row[column] += n
-        return {x: i for i, x in enumerate(counts)}, np.log(table / table.sum(axis=0)) if len(table) else table
+        self.words = self._log((word.encode(), column[lang], n) for lang, word, n in words)
+        sizes: list[list] = [[] for _ in range(LONGEST + 1)]
+        for lang, gram, n in grams:
+            sizes[len(gram)].append((gram, column[lang], n))
+        self.grams = [self._log(g) for g in sizes]
+
+    def _log(self, counts: Iterable[tuple[str | bytes, int, int]]) -> tuple[dict, np.ndarray]:
+        index: dict = {}
+        rows, columns, places = array("q"), array("q"), array("q")
+        for x, column, n in counts:
+            rows.append(index.setdefault(x, len(index)))
+            columns.append(column)
+            places.append(n)
+        table = np.zeros((len(index), len(self.languages)))
+        if index:
+            np.add.at(table, (np.asarray(rows), np.asarray(columns)), np.asarray(places))
+            # All languages count as equally long, so that what is unseen speaks for none of them.
+            total = np.maximum(table.sum(axis=0), 1)
+            table = table * (total.max() / total) + 0.5
+            table = np.log(table / table.sum(axis=0))
+        return index, table
 
     def unseen(self, word: bytes) -> np.ndarray:
         text = word.decode(errors="replace")
@@ -114,12 +121,36 @@ def _classifier(model: LanguageModel) -> Callable[[list[bytes]], list]:
     return predict
 
 
+def _most_rows(sizes: list[int]) -> int:
+    """How many rows each language may give so that all together give ``TRAINING_ROWS``."""
+    left = TRAINING_ROWS
+    for i, size in enumerate(sorted(sizes)):
+        share = left // (len(sizes) - i)
+        if size > share:
+            return max(share, LEAST_ROWS)
+        left -= size
+    return max(sizes, default=0)
+
+
 def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Word counts per language of at most about ``TRAINING_ROWS`` of the rows that name a language."""
-    labelled = docs.select(F.col(key), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sample = bounded_sample(labelled, key, TRAINING_ROWS)
+    """Word counts per language of about ``TRAINING_ROWS`` rows that name one; rare languages give all of theirs."""
+    labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    most = _most_rows([r["size"] for r in sizes.select("size").collect()])
+    place = F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1 << 30)) / (1 << 30) * F.col("size")
+    sample = labelled.join(F.broadcast(sizes), "lang").where(place < most)
     counts = sample.select("lang", F.explode(plain_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    return LanguageModel([tuple(r) for r in counts.where((F.col("count") >= LEAST_SEEN) & F.col("word").rlike(r"\D")).collect()])
+    counts = checkpointed(counts.where(F.col("word").rlike(r"\D")))
+    # Where nothing separates words, a run of text is rarely seen twice; its character sequences are.
+    padded = F.concat(F.lit(" "), "word", F.lit(" "))
+
+    def sequences(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - size + 1, F.lit(1)))
+        return F.when(F.length(padded) >= size, F.transform(starts, lambda i: F.substring(padded, i, F.lit(size))))
+
+    grams = counts.select("lang", F.explode(F.flatten(F.array_compact(F.array(*map(sequences, range(1, LONGEST + 1)))))).alias("gram"), "count")
+    grams = grams.groupBy("lang", "gram").agg(F.sum("count"))
+    return LanguageModel([tuple(r) for r in counts.where(F.col("count") >= LEAST_SEEN).collect()], [tuple(r) for r in grams.collect()])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -108,6 +108,17 @@ def test_language_and_backoff(docs, no_docs, spark):
     assert {r["lang_pred"] for r in language.predict_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_languages_without_spaces_and_with_few_texts_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_ROWS", 300)
+    # Sentences made up for the test; no run of Japanese text comes twice.
+    known = [(f"the house number {i} and the garden", "en") for i in range(3_000)]
+    known += [(x, "ja") for x in ("私は学校に行きます。", "彼は本を読みます。", "今日は雨が降ります。", "母は料理を作ります。")]
+    table = spark.createDataFrame([(i, *x) for i, x in enumerate(known)], "doc_id bigint, text string, lang string")
+    model = language.fit_languages(table)
+    asked = spark.createDataFrame([(0, "兄は手紙を書きます。"), (1, "a garden and a house")], "doc_id bigint, text string")
+    assert [r["lang_pred"] for r in language.predict_languages(asked, model).orderBy("doc_id").collect()] == ["ja", "en"]
+
+
 def test_held_out_accuracy(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang").dropna()
     found = language.document_languages(spark, sf001).where("held_out").join(truth, "doc_id")
