@@ -1,6 +1,6 @@
 """Benchmark passages in training documents, found with an FM-index over each shard.
 
-A shard is one Arrow batch of documents. Its words become numbers: those that
+A shard is a few megabytes of whole documents. Its words become numbers: those that
 some benchmark item uses keep their own, all others act as separators, and runs
 of words too short for any window are left out of the index, as nothing can
 match there. The index is the Burrows-Wheeler transform of that sequence in a
@@ -11,7 +11,7 @@ spans of words to remove.
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,9 @@ from postsift.llm.text import annotate, split_plain
 from postsift.sources.tables import read_table
 
 #: Characters of benchmark text handed to the tasks at once; a larger benchmark is searched in several blocks.
-BLOCK_CHARS = 20_000_000
+BLOCK_CHARS = 4_000_000
+#: Bytes of document text that one shard is made of; a longer text is a shard of its own.
+SHARD_BYTES = 4_000_000
 #: Positions indexed together, so that two ranks and a position fit in one 64-bit sort key.
 INDEXED = 1 << 20
 SAMPLE_EVERY = 8
@@ -153,13 +155,22 @@ def find_windows(words: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.nd
     return np.concatenate(starts), np.concatenate(found)
 
 
-def _shard(texts: list[bytes], windows: Windows) -> list:
-    lists = [split_plain(t) for t in texts]
-    n_words = np.array([len(x) for x in lists], np.int64)
+def _shards(texts: list[bytes], windows: Windows) -> list[pa.Array]:
+    """What ``_shard`` finds, a few megabytes at a time."""
+    shard_of = np.cumsum([len(t) for t in texts]) // SHARD_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(shard_of)) + 1).tolist(), len(texts)]
+    found = [_shard(texts[a:b], windows) for a, b in pairwise(edges)]
+    return [pa.concat_arrays(x) for x in zip(*found, strict=True)]
+
+
+def _shard(texts: list[bytes], windows: Windows) -> list[pa.Array]:
+    # Only one text's words exist as Python objects at a time.
+    numbers = [np.fromiter(map(windows.ids.get, split_plain(t), repeat(0)), np.int32) for t in texts]
+    n_words = np.array([len(x) for x in numbers], np.int64)
     first = np.cumsum(n_words + 1) - n_words - 1
     words = np.zeros(int((n_words + 1).sum()), np.int64)
-    for a, n, x in zip(first.tolist(), n_words.tolist(), lists, strict=True):
-        words[a : a + n] = np.fromiter(map(windows.ids.get, x, repeat(0)), np.int64, n)
+    for a, x in zip(first.tolist(), numbers, strict=True):
+        words[a : a + len(x)] = x
     start, window = find_windows(words, windows)
     change = np.bincount(start, minlength=len(words) + 1) - np.bincount(
         start + windows.lengths[window], minlength=len(words) + 1
@@ -175,7 +186,7 @@ def _shard(texts: list[bytes], windows: Windows) -> list:
     )
     items_at = np.searchsorted(pairs[:, 0], np.arange(len(texts) + 1)).astype(np.int32)
     return [
-        n_words,
+        pa.array(n_words),
         pa.ListArray.from_arrays(pa.array(at), spans),
         pa.ListArray.from_arrays(pa.array(items_at), pa.array(pairs[:, 1])),
     ]
@@ -211,7 +222,7 @@ def find_benchmark_text(
             out,
             text,
             "n_words bigint, spans array<struct<start: bigint, end: bigint>>, items array<bigint>",
-            lambda shared=shared: lambda texts: _shard(texts, shared.value),
+            lambda shared=shared: lambda texts: _shards(texts, shared.value),
             list(dict.fromkeys(carried)),
         )
         if block:
