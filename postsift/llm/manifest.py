@@ -72,6 +72,7 @@ def _numbered(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rows are sorted over the whole cluster; only the row counts of its parts are
     added up, so no group has to fit into one task.
     """
+    rows = _written(rows, "digests")  # sorting reads its input twice, which would digest every row twice
     order = ["group", "key", "leaf"]
     sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     rows = _written(sorted_rows.withColumn("at", F.monotonically_increasing_id()), "rows")
