@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from postsift.functions.times import parse_iso_millis, utc_date
 from postsift.functions.tweets import PERMALINK_PREFIX, int64_text
 from postsift.operators import dimensions, ranking, rules as rules_op
+from postsift.operators.asof import with_latest
 from postsift.operators.match import match_rules
 from postsift.plans import ingest
 from postsift.plans.reference_parts import ARCHIVE_CTE, ARCHIVE_TWEET_ROW_SQL, MATCHES_CTE
@@ -96,6 +97,18 @@ SELECT id, old_username, username AS new_username, exec_timestamp AS changed_at
 FROM marked WHERE old_username IS NOT NULL AND old_username <> username
 """
 
+POSTS_WITH_HANDLE_AT_TIME_SQL = """
+WITH log AS (
+  SELECT id, exec_timestamp AS seen_at, max(username) AS username FROM stored_users GROUP BY ALL
+),
+earliest AS (SELECT id, min(seen_at) AS seen_at, arg_min(username, seen_at) AS username FROM log GROUP BY id)
+SELECT p.id, p.author_id, p.created_at, CASE WHEN l.id IS NULL THEN e.username ELSE l.username END AS username,
+  coalesce(l.seen_at, e.seen_at) AS seen_at
+FROM post_corpus p
+ASOF LEFT JOIN log l ON CAST(p.author_id AS VARCHAR) = l.id AND p.created_at >= l.seen_at
+LEFT JOIN earliest e ON CAST(p.author_id AS VARCHAR) = e.id
+"""
+
 TWEETS_WITHOUT_USER_SQL = """
 SELECT DISTINCT t.exec_timestamp, t.query, t.id, t.author_id
 FROM stored_tweets t
@@ -385,6 +398,21 @@ def username_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def posts_with_handle_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post with the handle that its author had when it was written.
+
+    The handle is that of the author's latest logged run at or before the post,
+    or of the first run that logged the author if there is none. ``seen_at``
+    names that run. Authors who were never logged have neither.
+    """
+    posts = tables.posts(spark, tables_dir).select(
+        "id", "author_id", "created_at", int64_text("author_id").alias("account"), F.col("created_at").alias("at")
+    )
+    log = tables.stored_users(spark, tables_dir).groupBy(F.col("id").alias("account"), F.col("exec_timestamp").alias("at"))
+    found = with_latest(posts, log.agg(F.max("username").alias("username")), "account", "at")
+    return found.select("id", "author_id", "created_at", "entry.username", F.col("entry.at").alias("seen_at"))
+
+
 def tweets_without_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored tweet rows whose author has no users row from the same run."""
     t = (

@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from postsift.plans import archive, graph, reports, search, stored
+from postsift.plans import archive, campaigns, graph, history, reports, search, stored
 from tests.helpers import assert_same_rows, duck_views
 
 CASES = {
@@ -61,6 +61,9 @@ CASES = {
     "missed_posts_audit": (stored.missed_posts_audit, stored.MISSED_POSTS_AUDIT_SQL),
     "replay_run_comparison": (stored.replay_run_comparison, stored.REPLAY_RUN_COMPARISON_SQL),
     "profile_drift": (stored.profile_drift, stored.PROFILE_DRIFT_SQL),
+    "rebuild_run_history": (history.rebuild_run_history, history.REBUILD_RUN_HISTORY_SQL),
+    "posts_with_handle_at_time": (stored.posts_with_handle_at_time, stored.POSTS_WITH_HANDLE_AT_TIME_SQL),
+    "copied_post_campaigns": (campaigns.copied_post_campaigns, campaigns.COPIED_POST_CAMPAIGNS_SQL),
     "mention_edges": (graph.mention_edges, graph.MENTION_EDGES_SQL),
 }
 
