@@ -16,7 +16,6 @@ from postsift.functions.tweets import conform_tweets, conform_users
 TWEETS = "tweets"
 USERS = "users"
 QUARANTINE = "quarantine"
-LINES = "lines"
 
 
 def table_location(destination: str, table: str) -> str:
@@ -57,16 +56,6 @@ def write_batch(rows: DataFrame, destination: str, table: str, batch_id: int) ->
     rows.write.mode("overwrite").parquet(loc)
 
 
-def lines_before(spark: SparkSession, destination: str, batch_id: int) -> DataFrame:
-    """``archive_file, line_no`` of every archived line that earlier micro-batches took."""
-    loc = table_location(destination, LINES)
-    columns = "archive_file string, line_no int"
-    if not path_exists(spark, loc):
-        return spark.createDataFrame([], columns)
-    taken = spark.read.schema(f"{columns}, batch_id bigint").parquet(loc)
-    return taken.where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
 def read_batches(spark: SparkSession, destination: str, table: str, schema) -> DataFrame:
     """All micro-batch folders of a table, without the ``batch_id`` partition column."""
     loc = table_location(destination, table)

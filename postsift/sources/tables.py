@@ -66,11 +66,13 @@ def stored_users(spark: SparkSession, folder: str) -> DataFrame:
 def query_list_text(spark: SparkSession, path: str) -> DataFrame:
     """A plain-text query file, one saved search per line, as ``line_no, query``.
 
+    Only a line feed ends a line. A carriage return before it stays, as other
+    white space around a search does, until the search is parsed.
     ``line_no`` is unique and grows with the position in the file, so repeated
     lines stay distinct rows; it is not guaranteed to be consecutive.
     """
     return (
-        spark.read.text(path)
+        spark.read.text(path, lineSep="\n")
         .select(F.col("value").alias("query"))
         .withColumn("line_no", F.monotonically_increasing_id() + 1)
         .select("line_no", "query")

@@ -42,6 +42,11 @@ from postsift.operators.match import (
 from postsift.sources import archive as archive_src
 from postsift.sources import sinks
 
+_STATE = "org.apache.spark.sql.execution.streaming"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = f"{_STATE}.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = f"{_STATE}.state.RocksDBStateStoreProvider"
+
 
 def file_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, schema=None
@@ -55,6 +60,18 @@ def file_stream(
     return reader.parquet(landing_dir)
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Has streams started from now on keep state in RocksDB, unless the session names a store of its own.
+
+    Jobs that remember every line or alert need it: their state grows for as
+    long as they run, and Spark's default store holds it in memory. A stream
+    that restarts keeps the store that its checkpoint was written with.
+    """
+    if spark.conf.get(STATE_STORE, None) in (None, DEFAULT_STATE_STORE):
+        spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -72,15 +89,14 @@ def archive_ingest(
     """Continuously flattens landed archive files into ``users`` and ``tweets``.
 
     No id cursor applies: a file landing late with older posts still counts.
-    A line delivered again, in the same or a later micro-batch, counts once:
-    each batch records its lines and leaves out those of earlier batches.
+    A line delivered again, in the same or a later micro-batch, counts once: the
+    locations taken so far are kept as the stream's state, so a micro-batch
+    looks up its own lines and reads nothing of what came before.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         run_ts = instant(dt.datetime.now(dt.timezone.utc))
-        taken = sinks.lines_before(spark, destination, batch_id)
-        new = archive_src.distinct_lines(batch).join(taken, archive_src.LOCATION, "left_anti")
-        classified = archive_src.parse(new).persist()
+        classified = archive_src.parse(batch).persist()
         try:
             sinks.write_batch(archive_src.quarantined(classified), destination, sinks.QUARANTINE, batch_id)
             envelopes = archive_src.good_envelopes(classified)
@@ -88,11 +104,11 @@ def archive_ingest(
             tweets = flatten.flatten_tweets(envelopes, run_ts, pages)
             sinks.write_batch(users, destination, sinks.USERS, batch_id)
             sinks.write_batch(tweets, destination, sinks.TWEETS, batch_id)
-            sinks.write_batch(classified.select(*archive_src.LOCATION), destination, sinks.LINES, batch_id)
         finally:
             classified.unpersist()
 
-    stream = file_stream(spark, landing_dir, max_files_per_trigger)
+    keep_state_on_disk(spark)
+    stream = archive_src.distinct_lines(file_stream(spark, landing_dir, max_files_per_trigger))
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
@@ -121,6 +137,7 @@ def saved_search_alerts(
     A post that lands again, at any later time, raises no second alert: the
     pairs alerted so far are kept in the checkpoint.
     """
+    keep_state_on_disk(spark)
     rt = broadcast_if_small(rule_terms(rules), broadcast_rule_limit)
     posts = file_stream(spark, posts_landing, max_files_per_trigger).select(
         "id", "text", "lang", "is_retweet", "created_at", "indexed_at"
@@ -216,6 +233,7 @@ def archive_dedup(
     A copy may arrive any time later and a first delivery may be late, so the
     locations seen are kept for good: two short values per archived line.
     """
+    keep_state_on_disk(spark)
     lines = file_stream(spark, landing_dir, max_files_per_trigger).select(
         "archive_file", "line_no", "fetched_at", "landed_at"
     )

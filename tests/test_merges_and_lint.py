@@ -92,5 +92,8 @@ def test_first_run_from_a_query_file(spark, sf0001, tmp_path):
     ids = per_query["@Brightwave"]
     assert len(ids) == 2 * len(set(ids)) > 0
     assert len(run().collect()) == len(rows)
+    inside = tmp_path / "inside.txt"
+    inside.write_bytes(b"@a\rb\r\n@c")
+    assert [r.query for r in tables.query_list_text(spark, str(inside)).orderBy("line_no").collect()] == ["@a\rb\r", "@c"]
     rejected = spark.read.parquet(str(tmp_path / "out" / "rejected_queries")).collect()
     assert [r.query for r in rejected] == ["from:x"]
