@@ -16,6 +16,8 @@ on the term and adaptive execution splits hot terms.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from postsift.functions.text import post_terms
 DEFAULT_BROADCAST_RULE_LIMIT = 200_000
 #: Groups, members of a group, negated terms and anchor members that get columns of their own.
 WIDEST = (4, 6, 4, 6)
+#: Characters of long rules that may be sent to every executor.
+LONG_RULE_CHARS = 20_000_000
 
 
 def with_terms(posts: DataFrame) -> DataFrame:
@@ -48,31 +52,38 @@ def anchored(rules: DataFrame) -> DataFrame:
     return rules.withColumn("anchor", F.array_distinct(F.element_at(ranked, 1)["g"]))
 
 
-def _shape(rules: DataFrame) -> tuple[int, ...]:
-    """Columns that members of the rules need, up to ``WIDEST`` of each kind."""
-    row = anchored(rules).agg(
-        F.max(F.size("all_of")),
-        F.max(F.aggregate("all_of", F.lit(0), lambda acc, g: F.greatest(acc, F.size(g)))),
-        F.max(F.size("none_of")),
-        F.max(F.size("anchor")),
-    ).first()
-    return tuple(min(n or 0, most) for n, most in zip(row, WIDEST, strict=True))
+@dataclass
+class RuleTable:
+    """Rules ready for matching.
+
+    ``terms`` has one row per (rule, anchor member) and ``rests`` one row per
+    rule that is too long for its columns, so both grow in proportion to the
+    rules' text. ``rests`` is None where all rules fit.
+    """
+
+    terms: DataFrame
+    rests: DataFrame | None
 
 
-def rule_terms(rules: DataFrame) -> DataFrame:
-    """One row per (rule, anchor member), ready for the equi-join on ``term``.
+def rule_table(rules: DataFrame, broadcast_rule_limit: int = DEFAULT_BROADCAST_RULE_LIMIT) -> RuleTable:
+    """The table that ``rules`` (``query, all_of, none_of``) are matched with.
 
-    Besides ``query``, ``term`` and ``pos`` (the member's place in the anchor),
-    the members of usual rules are spread into columns: ``_g{i}_{j}`` for
-    member j of ``all_of`` group i, ``_n{j}`` for the negated terms and
+    In ``terms``, next to ``term`` and ``pos`` (the member's place in the
+    anchor), the members of usual rules are spread into columns: ``_g{i}_{j}``
+    for member j of ``all_of`` group i, ``_n{j}`` for the negated terms and
     ``_a{j}`` for the anchor members (NULL past the rule's own). These are
     tested by generated code. What a long rule has beyond ``WIDEST`` stays in
-    the arrays ``_rest_all``, ``_rest_none`` and ``_rest_anchor``, so that only
-    the posts that meet this rule pay for its length.
+    the arrays of its row in ``rests``, with its query, and only the posts that
+    meet the rest of this rule are joined to it under ``_long``.
     """
-    k, s, m, a_len = _shape(rules)
     a = anchored(rules)
-    fits = lambda g, i: (i < k) & (F.size(g) <= s)
+    widest = a.agg(
+        F.max(F.size("all_of")),
+        F.max(F.aggregate("all_of", F.lit(0), lambda acc, g: F.greatest(acc, F.size(g)))),
+        F.max(F.size("none_of")),
+        F.max(F.size("anchor")),
+    ).first()
+    k, s, m, a_len = (min(n or 0, most) for n, most in zip(widest, WIDEST, strict=True))
     spread = (
         [
             F.when(F.size(F.get("all_of", i)) <= s, F.get(F.get("all_of", i), j)).alias(f"_g{i}_{j}")
@@ -82,13 +93,25 @@ def rule_terms(rules: DataFrame) -> DataFrame:
         + [F.get("none_of", j).alias(f"_n{j}") for j in range(m)]
         + [F.get("anchor", j).alias(f"_a{j}") for j in range(a_len)]
     )
-    rest = [
-        F.filter("all_of", lambda g, i: ~fits(g, i)).alias("_rest_all"),
-        F.slice("none_of", m + 1, F.greatest(F.size("none_of") - m, F.lit(0))).alias("_rest_none"),
-        F.slice("anchor", a_len + 1, F.greatest(F.size("anchor") - a_len, F.lit(0))).alias("_rest_anchor"),
-    ]
-    rest = [F.when(F.size(c) > 0, c).alias(n) for c, n in zip(rest, ("_rest_all", "_rest_none", "_rest_anchor"), strict=True)]
-    return a.select("query", *spread, *rest, F.lit(a_len).alias("_rest_from"), F.posexplode("anchor").alias("pos", "term"))
+    rests = None
+    if any((n or 0) > most for n, most in zip(widest, WIDEST, strict=True)):
+        a = a.withColumns(
+            {
+                "_rest_all": F.filter("all_of", lambda g, i: ~((i < k) & (F.size(g) <= s))),
+                "_rest_none": F.slice("none_of", m + 1, F.greatest(F.size("none_of") - m, F.lit(0))),
+                "_rest_anchor": F.slice("anchor", a_len + 1, F.greatest(F.size("anchor") - a_len, F.lit(0))),
+            }
+        )
+        long = F.size("_rest_all") + F.size("_rest_none") + F.size("_rest_anchor") > 0
+        a = a.withColumn("_long", F.when(long, F.md5("query")))
+        rests = a.where(long).select("_long", F.col("query").alias("_query"), "_rest_all", "_rest_none", "_rest_anchor")
+        if rests.agg(F.sum(F.length("_query"))).first()[0] <= LONG_RULE_CHARS:
+            rests = F.broadcast(rests)
+        # A long rule's text would otherwise be repeated for each of its members.
+        a = a.withColumn("query", F.when(~long, F.col("query")))
+        spread.append(F.col("_long"))
+    terms = a.select("query", *spread, F.posexplode("anchor").alias("pos", "term"))
+    return RuleTable(broadcast_if_small(terms, broadcast_rule_limit), rests)
 
 
 def _rule_check(columns: list[str]) -> F.Column:
@@ -113,14 +136,14 @@ def _rule_check(columns: list[str]) -> F.Column:
         elif c.startswith("_a"):
             # Members listed before the joined one must be absent, so each pair appears once.
             check = check & ((F.lit(int(c[2:])) >= F.col("pos")) | ~has(c))
-    meets = lambda members: F.coalesce(F.arrays_overlap(terms, members), F.lit(False))
-    before = F.slice("_rest_anchor", F.lit(1), F.greatest(F.col("pos") - F.col("_rest_from"), F.lit(0)))
-    return (
-        check
-        & (F.col("_rest_all").isNull() | F.forall("_rest_all", meets))
-        & (F.col("_rest_none").isNull() | ~meets(F.col("_rest_none")))
-        & (F.col("_rest_anchor").isNull() | ~meets(before))
-    )
+    return check
+
+
+def _rest_check(anchor_columns: int) -> F.Column:
+    """What ``_rule_check`` can't see of a long rule; true for rules without a row in ``rests``."""
+    meets = lambda members: F.coalesce(F.arrays_overlap("terms", members), F.lit(False))
+    before = F.slice("_rest_anchor", F.lit(1), F.greatest(F.col("pos") - F.lit(anchor_columns), F.lit(0)))
+    return F.col("_query").isNull() | (F.forall("_rest_all", meets) & ~meets(F.col("_rest_none")) & ~meets(before))
 
 
 def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
@@ -142,18 +165,20 @@ def match_rules(
     ``rules`` holds ``query, all_of, none_of``; ``posts`` needs ``id, text,
     lang, is_retweet`` and may carry any other columns, which pass through.
     """
-    rt = broadcast_if_small(rule_terms(rules), broadcast_rule_limit)
-    return match_with_rule_terms(rt, posts)
+    return match_with_rule_table(rule_table(rules, broadcast_rule_limit), posts)
 
 
-def match_with_rule_terms(rule_terms_df: DataFrame, posts: DataFrame) -> DataFrame:
-    """Matching against an already exploded (and possibly broadcast) rule-term table.
+def match_with_rule_table(rules: RuleTable, posts: DataFrame) -> DataFrame:
+    """Matching against a prepared (and possibly broadcast) rule table.
 
     A candidate row survives when every ``all_of`` group has a member among
     the post's terms, no negated term is among them, and no anchor member
     listed before the joined one is among them (so each pair appears once).
     """
-    spread = [c for c in rule_terms_df.columns if c[:2] in ("_g", "_n", "_a", "_r")]
+    spread = [c for c in rules.terms.columns if c[:2] in ("_g", "_n", "_a")]
     candidates = with_terms(posts).withColumn("term", F.explode("terms"))
-    joined = candidates.join(rule_terms_df, "term")
-    return joined.where(_rule_check(spread)).drop("term", "pos", "terms", *spread)
+    found = candidates.join(rules.terms, "term").where(_rule_check(spread))
+    if rules.rests is not None:
+        found = found.join(rules.rests, "_long", "left").where(_rest_check(sum(c.startswith("_a") for c in spread)))
+        found = found.withColumn("query", F.coalesce("query", "_query"))
+    return found.drop("term", "pos", "terms", "_long", "_query", "_rest_all", "_rest_none", "_rest_anchor", *spread)

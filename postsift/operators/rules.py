@@ -31,9 +31,10 @@ _W = r"[\p{L}\p{N}_]"
 TERM_RE = (
     rf"(?:@{_W}+|(?i:lang):{_W}+|(?i:is:retweet)|(?!OR(?!{_W})){_W}+)"
 )
-GROUP_RE = rf"\(\s*{TERM_RE}(?:\s+OR\s+{TERM_RE})*\s*\)"
+# Repeats are possessive (*+): nothing is gained by giving one back, and long searches would overflow the stack.
+GROUP_RE = rf"\(\s*{TERM_RE}(?:\s+OR\s+{TERM_RE})*+\s*\)"
 CLAUSE_RE = rf"(?:-{TERM_RE}|{TERM_RE}|{GROUP_RE})"
-QUERY_RE = rf"^{CLAUSE_RE}(?:\s+{CLAUSE_RE})*$"
+QUERY_RE = rf"^{CLAUSE_RE}(?:\s+{CLAUSE_RE})*+$"
 CLAUSE_SPLIT_RE = r"-?\([^()]*\)|\S+"
 
 # White space trimmed from both ends of a line, carriage returns included.

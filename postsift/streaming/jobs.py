@@ -35,9 +35,8 @@ from postsift.functions.times import instant
 from postsift.operators import flatten
 from postsift.operators.match import (
     DEFAULT_BROADCAST_RULE_LIMIT,
-    broadcast_if_small,
-    match_with_rule_terms,
-    rule_terms,
+    match_with_rule_table,
+    rule_table,
 )
 from postsift.sources import archive as archive_src
 from postsift.sources import sinks
@@ -138,11 +137,11 @@ def saved_search_alerts(
     pairs alerted so far are kept in the checkpoint.
     """
     keep_state_on_disk(spark)
-    rt = broadcast_if_small(rule_terms(rules), broadcast_rule_limit)
+    table = rule_table(rules, broadcast_rule_limit)
     posts = file_stream(spark, posts_landing, max_files_per_trigger).select(
         "id", "text", "lang", "is_retweet", "created_at", "indexed_at"
     )
-    alerts = match_with_rule_terms(rt, posts).select("query", "id", "created_at", "indexed_at")
+    alerts = match_with_rule_table(table, posts).select("query", "id", "created_at", "indexed_at")
     alerts = alerts.dropDuplicates(["query", "id"])
     writer = (
         alerts.writeStream.format("parquet")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postsift.functions.text import post_terms
 from postsift.operators import flatten, rules
 from postsift.operators.graph import component_labels
-from postsift.operators.match import match_rules
+from postsift.operators.match import match_rules, rule_table
 from postsift.plans import search
 from postsift.sources import archive, tables
 
@@ -34,6 +34,16 @@ def test_long_rules_match_like_short_ones(spark):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_the_rule_table_grows_with_the_rules_text(spark):
+    def chars(members: int) -> int:
+        group = "(" + " OR ".join(f"w{i:05}" for i in range(members)) + ")"
+        saved = spark.createDataFrame([(1, f"{group} acme -{' -'.join(f'n{i:05}' for i in range(members))}")], "line_no bigint, query string")
+        table = rule_table(rules.rules(saved))
+        return sum(len(str(r)) for t in (table.terms, table.rests) for r in t.collect())
+
+    assert chars(5000) < 6 * chars(1000)
+
+
 def _reasons(spark, bodies):
     lines = spark.createDataFrame([("f", i, b) for i, b in enumerate(bodies)], "archive_file string, line_no int, body string")
     return {r["line_no"]: r for r in archive.parse(lines).collect()}
