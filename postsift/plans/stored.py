@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from postsift.functions.times import parse_iso_millis, utc_date
 from postsift.functions.tweets import PERMALINK_PREFIX, int64_text
@@ -353,17 +354,20 @@ def latest_profiles(users: DataFrame) -> DataFrame:
 def latest_user_profile(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
     """Current user dimension, one row per account, brought up to date with the users log.
 
-    The dimension is kept in ``destination``, by default a new folder. Runs append
-    to the log in time order; those up to the dimension's last one are in it
-    already and are not read again.
+    The dimension is kept in ``destination``, by default a new folder. Beside
+    its accounts it has a row for each run that was merged, so runs may reach
+    the log in any order, and merging one again changes nothing.
     """
     destination = destination or scratch_path(spark, "users-dimension")
     log = tables.stored_users(spark, tables_dir)
-    dimension = snapshots.read_snapshot(spark, destination, latest_profiles(log).schema)
-    merged_until = dimension.agg(F.unix_micros(F.max("last_seen"))).first()[0]
-    if merged_until is not None:
-        log = log.where(F.col("exec_timestamp") > F.timestamp_micros(F.lit(merged_until)))
-    return snapshots.write_snapshot(dimensions.upsert_latest(dimension, latest_profiles(log)), destination)
+    accounts = latest_profiles(log)
+    table = snapshots.read_snapshot(spark, destination, StructType([*accounts.schema, StructField("merged_run", TimestampType())]))
+    merged = table.where("merged_run is not null").select("merged_run")
+    new = log.join(F.broadcast(merged), F.col("exec_timestamp") == F.col("merged_run"), "left_anti")  # one row per run
+    dimension = dimensions.upsert_latest(table.where("merged_run is null"), latest_profiles(new))
+    runs = new.select(F.col("exec_timestamp").alias("merged_run")).distinct().unionAll(merged)
+    written = snapshots.write_snapshot(dimension.unionByName(runs, allowMissingColumns=True), destination)
+    return written.where("merged_run is null").drop("merged_run")
 
 
 def users_scd2_history(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:

@@ -39,6 +39,17 @@ def test_merging_run_after_run_equals_one_merge_and_repeats_change_nothing(spark
     assert normalized(job(spark, whole, destination=table).collect()) == expected
 
 
+def test_a_run_that_reaches_the_log_late_is_merged(spark, sf0001, tmp_path):
+    log = tables.stored_users(spark, sf0001)
+    times = [r[0] for r in log.select("exec_timestamp").distinct().orderBy("exec_timestamp").collect()]
+    late = F.col("exec_timestamp") == times[len(times) // 2]
+    log.where(~late).write.parquet(tables.table_path(str(tmp_path / "early"), "stored_users"))
+    table = str(tmp_path / "table")
+    stored.latest_user_profile(spark, str(tmp_path / "early"), destination=table)
+    got = normalized(stored.latest_user_profile(spark, sf0001, destination=table).collect())
+    assert got == normalized(stored.latest_user_profile(spark, sf0001).collect())
+
+
 def test_day_partitions_keep_their_type_without_dates_and_without_rows(spark, tmp_path):
     row = ("@a", 1, None, 2, None, dt.datetime(2026, 9, 1), "u")
     schema = "query string, id long, text string, author_id long, created_at string, exec_timestamp timestamp, url string"
