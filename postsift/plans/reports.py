@@ -264,21 +264,10 @@ def query_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         .transform(checkpointed)
     )
     sizes = sets.select(F.explode("qs").alias("query"), "n").groupBy("query").agg(F.sum("n").alias("n"))
-    pairs = sets.where(F.size("qs") >= 2).select(
-        "n",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(0), F.size("qs") - 2),
-                    lambda i: F.transform(
-                        F.slice("qs", i + 2, F.size("qs")),
-                        lambda b: F.struct(F.element_at("qs", i + 1).alias("query_a"), b.alias("query_b")),
-                    ),
-                )
-            )
-        ).alias("p"),
-    )
-    shared = pairs.groupBy(F.col("p.query_a").alias("query_a"), F.col("p.query_b").alias("query_b")).agg(
+    # One side at a time, so that no row holds all pairs of a post's searches.
+    first = sets.where(F.size("qs") >= 2).select("n", "qs", F.posexplode("qs").alias("i", "query_a"))
+    pairs = first.select("n", "query_a", F.explode(F.slice("qs", F.col("i") + 2, F.size("qs"))).alias("query_b"))
+    shared = pairs.groupBy("query_a", "query_b").agg(
         F.sum("n").cast("bigint").alias("shared")
     )
     a = sizes.select(F.col("query").alias("query_a"), F.col("n").alias("n_a"))
