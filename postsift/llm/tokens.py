@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -24,6 +25,8 @@ from postsift.sources.tables import read_table
 #: How the vocabulary's makers cut text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# White space as the pattern's \s has it, in runs that its look-ahead could not step back through.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -32,6 +35,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Encoder:
+    """Encodes whole texts of any kind, cut just as ``PATTERN`` cuts them."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._text, self._piece = (
+            tiktoken.Encoding("shared", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (PATTERN, r"[\s\S]+")
+        )
+
+    def encode(self, text: str) -> list[int]:
+        """The tokens of ``text``. Long white space is one piece up to its last character, which belongs to what follows."""
+        tokens, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            tokens += self._text.encode_ordinary(text[at : run.start()]) + self._piece.encode_ordinary(text[run.start() : end])
+            at = end
+        return tokens + self._text.encode_ordinary(text[at:])
+
+
 def section_ends(text: bytes) -> np.ndarray:
     """Byte offsets behind each line; a line's newline belongs to it."""
     ends = np.flatnonzero(np.frombuffer(text, np.uint8) == 10) + 1
@@ -53,14 +74,15 @@ def count_tokens(
     ``sections`` has for each line its number of bytes and tokens; the tokens
     add up to ``n_tokens``. ``rule`` says where a token that crosses the edge of
     lines counts: where it starts or where it ends. Null and empty texts have no
-    sections and no tokens.
+    sections and no tokens. Texts may be of any length and kind; what isn't valid
+    UTF-8 counts as the replacement character, three bytes long.
     """
     if rule not in ("start", "end"):
         raise ValueError("rule is start or end")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def make() -> Callable[[list[bytes]], list]:
-        encoding = tiktoken.Encoding("shared", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        encoder = Encoder(shared.value)
         size = np.zeros(max(shared.value.values()) + 1, np.int64)
         for token, rank in shared.value.items():
             size[rank] = len(token)
@@ -68,7 +90,9 @@ def count_tokens(
         def count(texts: list[bytes]) -> list:
             total, sizes, counts, at = [], [], [], [0]
             for raw in texts:
-                spans = size[np.array(encoding.encode_ordinary(raw.decode()), np.int64)]
+                text = raw.decode(errors="replace")
+                raw = text.encode()
+                spans = size[np.array(encoder.encode(text), np.int64)]
                 ends = section_ends(raw) if raw else np.zeros(0, np.int64)
                 total.append(len(spans))
                 sizes.append(np.diff(ends, prepend=0))

@@ -13,6 +13,7 @@ these are off, so no neighbour is missed, and the survivors are compared exactly
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -125,8 +126,9 @@ def near_duplicate_vectors(
 
     ``n_links`` counts the other rows linked directly, equal vectors among
     them. ``component_id`` is the smallest key reachable by links. Vectors that
-    are null, empty or zero, hold a null or a value that isn't finite, or have
-    another length than most, link with nothing. Other columns are ignored.
+    are null, empty or zero, or hold a null or a value that isn't finite, link
+    with nothing, and so do two of different lengths: each length is fitted and
+    searched on its own. Other columns are ignored.
     """
     # Single-precision values stay so while they are moved; tasks compute in double precision.
     kind = "array<float>" if vectors.schema[vector].dataType.simpleString() == "array<float>" else "array<double>"
@@ -138,16 +140,27 @@ def near_duplicate_vectors(
     )
     everything = vectors.select(F.col(f"`{key}`").cast("bigint").alias("id"), value.alias("v"))
     good = everything.where(F.coalesce(usable, F.lit(False)) & F.col("id").isNotNull())
-    lengths = good.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = everything.select(F.col("id").alias(key), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    if lengths is None:
-        return alone
+    lengths = sorted(r["n"] for r in good.select(F.size("v").alias("n")).distinct().collect())
+    zero = F.lit(0).cast("bigint")
+    if not lengths:
+        return everything.select(F.col("id").alias(key), zero.alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    answers = reduce(DataFrame.unionAll, [_linked(good.where(F.size("v") == n), kind, least_cosine) for n in lengths])
+    component = F.coalesce("component_id", "id")
+    return everything.join(answers, "v", "left").select(
+        F.col("id").alias(key),
+        F.coalesce("n_links", zero).alias("n_links"),
+        component.alias("component_id"),
+        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
+    )
+
+
+def _linked(good: DataFrame, kind: str, least_cosine: float) -> DataFrame:
+    """``v, n_links, component_id`` for the distinct vectors of ``good(id, v)``, which all have one length."""
     # Equal vectors are searched once, under their smallest key.
-    good = good.where(F.size("v") == lengths["n"])
     classes = checkpointed(good.groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
     sample = bounded_sample(classes, "id", TRAINING_ROWS).select("v").toArrow()["v"].combine_chunks()
     lists = max(1, int(classes.count() ** 0.5 / 2))
-    shared = vectors.sparkSession.sparkContext.broadcast(Quantiser(_units(sample), lists))
+    shared = good.sparkSession.sparkContext.broadcast(Quantiser(_units(sample), lists))
     reach = (2 - 2 * least_cosine) ** 0.5
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,18 +223,11 @@ def near_duplicate_vectors(
     found = checkpointed(found)
     labels = component_labels(found.select(F.col("id").alias("src"), F.col("other").alias("dst")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    answers = (
+    return (
         classes.join(counts, "id", "left")
         .join(labels.withColumnRenamed("node", "id"), "id", "left")
         .select("v", (F.coalesce("links", zero) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
-    component = F.coalesce("component_id", "id")
-    return everything.join(answers, "v", "left").select(
-        F.col("id").alias(key),
-        F.coalesce("n_links", zero).alias("n_links"),
-        component.alias("component_id"),
-        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
-    )
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

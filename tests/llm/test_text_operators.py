@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from postsift.llm import decontamination, extraction, language, licences, mixing, neardup, tokens, toxicity, urls
@@ -173,6 +175,33 @@ def test_tokens_of_lines_add_up(spark, docs, no_docs):
     assert tokens.count_tokens(no_docs, ranks).count() == 0
 
 
+def test_tokens_are_those_of_a_direct_encoding(spark, sf0001):
+    ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
+    plain = tiktoken.Encoding("plain", pat_str=tokens.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    for row in tokens.count_tokens(texts, ranks).collect():
+        # Each token counts for the line that its first byte is in.
+        line, expected = 0, [0] * len(row["sections"])
+        for token in plain.encode_ordinary(row["text"] or ""):
+            expected[line] += 1
+            line += plain.decode_single_token_bytes(token).count(b"\n")
+        assert [s["n_tokens"] for s in row["sections"]] == expected
+
+
+def test_tokens_of_very_long_white_space(spark):
+    ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
+    encoder = tokens.Encoder(ranks)
+    plain = tiktoken.Encoding("plain", pat_str=tokens.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for before, run, after in itertools.product(("", "a", "b."), (" " * 20_000, "\n" * 20_001, " \u3000\t" * 7_000), ("", "word", "\x1f", "?")):
+        assert encoder.encode(before + run + after) == plain.encode_ordinary(before + run + after)
+    texts = [" " * 5_000_000, "\n" * 1_000_000 + "x", "a" + " " * 1_000_000 + "b"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    rows = rows.unionAll(spark.sql("select 3, cast(x'61ff0a62' as string)"))
+    found = {r["doc_id"]: r for r in tokens.count_tokens(rows, ranks, keep=["doc_id"]).collect()}
+    assert [sum(s["n_bytes"] for s in found[i]["sections"]) for i in range(4)] == [5_000_000, 1_000_001, 1_000_002, 6]
+    assert all(found[i]["n_tokens"] == sum(s["n_tokens"] for s in found[i]["sections"]) > 0 for i in range(4))
+
+
 def test_main_text(spark):
     page = (
         "<head><title>T</title></head><nav><li>menu</li></nav><div class='cookie-notice'>ok?</div><article><h1>A &amp; B</h1>"

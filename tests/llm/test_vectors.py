@@ -36,3 +36,13 @@ def test_single_precision_vectors_link_as_in_double_precision(spark):
     unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
     assert {r["vec_id"]: r["n_links"] for r in near_duplicate_vectors(table).collect()} == dict(enumerate(links))
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    rng = np.random.default_rng(3)
+    short, long = (rng.normal(size=n) + rng.normal(size=(60, n)) * 0.2 for n in (5, 12))
+    rows = [*short, *long, long[0], np.array([1.0]), np.array([2.0])]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id bigint, embedding array<double>")
+    unit = [v / np.linalg.norm(v) for v in rows]
+    links = {i: sum(len(u) == len(v) and u @ v >= 0.95 for v in unit) - 1 for i, u in enumerate(unit)}
+    assert {r["vec_id"]: r["n_links"] for r in near_duplicate_vectors(table).collect()} == links
