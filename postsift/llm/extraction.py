@@ -4,9 +4,10 @@ A page becomes a stream of text slots, each named by the block elements around
 it; repeated slots or groups of slots are folded. The streams of a host are
 aligned one after another: what only some pages hold becomes optional, what
 comes several times repeated. The result is a regular expression without
-alternatives, with a record of which slots hold the same text on every page.
-Partial wrappers are inferred next to the data and merged in two steps, so a
-host with very many pages is never gathered in one place.
+alternatives. Text that nearly all different pages of a host have at one place
+belongs to the wrapper and is the site's own; what is left in a slot is the
+page's. Partial wrappers are inferred next to the data and merged in two steps,
+so a host with very many pages is never gathered in one place.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from __future__ import annotations
 import html
 import json
 import re
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -30,8 +33,10 @@ from postsift.sources.tables import read_table
 
 #: Wrappers are sent to all executors below this many characters in total, else joined by host.
 SENT_CHARS = 20_000_000
-#: A text is the host's own, not the page's, if at least this many pages have it and none has another.
+#: A text is the site's own if this share of the different pages with its slot have it, and this many at least; in articles more.
+SAME_SHARE = 0.8
 SAME_ON_PAGES = 5
+SAME_IN_ARTICLES = 10
 LONGEST_GROUP = 4
 
 BLOCKS = frozenset(
@@ -57,9 +62,13 @@ _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))
 
 def slots(page: str) -> Iterator[tuple[str, str]]:
     """Each block of text in page order, with the block elements that hold it, such as ``div.ad/p``."""
-    open_: list[tuple[str, str]] = []
+    open_: list[tuple[str, str]] = []  # each open block element with the path of what it holds
+    depth: Counter[str] = Counter()
     path, text, at = "", [], 0
 
+    def close() -> None:
+        depth[open_.pop()[0]] -= 1
+
     def block() -> Iterator[tuple[str, str]]:
         joined = "".join(text)
         text.clear()
@@ -76,16 +85,21 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
             continue
         yield from block()
         if token["end"]:
-            places = [i for i, (name, _) in enumerate(open_) if name == tag]
-            if places:
-                del open_[places[-1] :]
+            closed = depth[tag] == 0  # else all that was left open inside ends too
+            while not closed:
+                closed = open_[-1][0] == tag
+                close()
         else:
             if open_ and open_[-1][0] in ("p", "li", "dt", "dd", "hr") and (open_[-1][0] != "li" or tag == "li"):
-                open_.pop()  # these end where the next block begins
+                close()  # these end where the next block begins
             names = " ".join("".join(x) for x in _NAMES.findall(token["rest"]))
             names = sorted(set(re.sub(r"\d+", "0", names.lower()).split()))
-            open_.append((tag, ".".join([tag, *names])))
-        path = "/".join(dict.fromkeys(name for kind, name in open_ if kind not in ("html", "body")))
+            name, around = ".".join([tag, *names]), open_[-1][1] if open_ else ""
+            if tag in ("html", "body") or name in around.split("/"):
+                name = ""
+            open_.append((tag, "/".join(filter(None, (around, name)))))
+            depth[tag] += 1
+        path = open_[-1][1] if open_ else ""
     text.append(page[at:])
     yield from block()
 
@@ -130,86 +144,103 @@ def align(one: list[list], two: list[list]) -> list[list]:
     return tidy
 
 
-def merge(one: dict | None, two: dict) -> dict:
-    """Two wrappers as one; ``same`` has for each slot its pages and the digest of its text, or null if it varies."""
-    if one is None:
-        return two
-    same = dict(one["same"])
-    for name, (pages, digest) in two["same"].items():
-        before = same.get(name)
-        same[name] = [pages + before[0], digest if digest == before[1] else None] if before else [pages, digest]
-    return {"parts": align(one["parts"], two["parts"]), "same": same}
+def page_wrapper(page: str) -> list[list]:
+    """The wrapper of a single page."""
+    return fold([name for name, _ in slots(page)])
 
 
-def page_wrapper(page: str) -> dict:
-    found = list(slots(page))
-    texts: dict[str, list[str]] = {}
-    for name, text in found:
-        texts.setdefault(name, []).append(text)
-    same = {name: [1, zlib.crc32("\n".join(x).encode())] for name, x in texts.items()}
-    return {"parts": fold([name for name, _ in found]), "same": same}
+def text_key(name: str, text: str = "") -> int:
+    """A number for a text in a slot, or for the slot itself."""
+    return int.from_bytes(blake2b(f"{name}\n{text}".encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
 
 
 def _role(name: str) -> str:
-    """``article``, ``framed``, ``other`` or ``never``, by the elements around a slot.
+    """``article``, ``framed``, ``other``, ``named`` or ``never``, by the elements around a slot.
 
     ``framed`` is article text inside an element with a name such as ``right-sidebar``:
-    either the page's layout is called so, or it is a teaser in a sidebar.
+    either the page's layout is called so, or it is a teaser in a sidebar. ``named``
+    is other text in blocks inside such an element.
     """
-    role, named, framed = "other", False, False
+    role, named, framed = "other", 0, False
     for element in name.split("/"):
         tag, *names = element.split(".")
         if tag in NEVER_TEXT or (tag == "header" and role != "article"):
             return "never"
         if tag in ("article", "main"):
-            role, named, framed = "article", False, framed or named
+            role, named, framed = "article", 0, framed or bool(named)
         words = {w for x in names for w in re.split(r"[^a-z]+", x)}
-        named = named or (tag != "main" and bool(words & NEVER_TEXT_NAMES))
-    return "never" if named else "framed" if framed else role
+        last = tag != "main" and bool(words & NEVER_TEXT_NAMES)
+        named += last
+    if named:
+        return "named" if named == 1 and not last and role == "other" else "never"
+    return "framed" if framed else role
+
 
+def slot_roles(parts: list[list]) -> dict[str, str]:
+    """What the slots of a host's wrapper hold."""
+    return {name: _role(name) for part in parts for name in part[0]}
 
-def slot_roles(wrapper: dict) -> dict[str, str]:
-    """Which of a host's slots hold article text, and which other text that changes from page to page."""
-    roles = {}
-    for name in {name for part in wrapper["parts"] for name in part[0]}:
-        role = _role(name)
-        pages, digest = wrapper["same"][name]
-        if role == "other" and pages >= SAME_ON_PAGES and digest is not None:
-            role = "never"
-        roles[name] = role
-    return roles
 
+def main_text(page: str, roles: dict[str, str], site: dict[int, int] | None = None) -> str:
+    """The page's article blocks, one per line, without the texts in ``site`` (their keys, with the number of pages).
 
-def main_text(page: str, roles: dict[str, str]) -> str:
-    """The page's article blocks, one per line; if it has none, the longer of its framed and its other blocks."""
-    found: dict[str, list[str]] = {"article": [], "framed": [], "other": []}
+    A page without article elements has the longer of its framed and its other
+    blocks, and if all of these lie in one element named like a menu or a notice,
+    that element is the page's layout.
+    """
+    found: dict[str, list[str]] = {"article": [], "framed": [], "other": [], "named": []}
+    site_text = False
     for name, text in slots(page):
-        found.setdefault(roles.get(name, "other"), []).append(text)
-    return "\n".join(found["article"] or max(found["framed"], found["other"], key=lambda texts: sum(map(len, texts))))
+        role = roles.get(name) or _role(name)
+        same = site.get(text_key(name, text), 0) if site else 0
+        if same >= (SAME_ON_PAGES if role == "other" else SAME_IN_ARTICLES):
+            site_text = site_text or role != "never"
+            continue
+        found.setdefault(role, []).append(text)
+    text = found["article"] or max(found["framed"], found["other"], key=lambda texts: sum(map(len, texts)))
+    return "\n".join(text or ([] if site_text else found["named"]))
 
 
 def _merged(rows: pd.DataFrame) -> pd.DataFrame:
-    wrapper = None
-    for text in sorted(rows["wrapper"]):
-        wrapper = merge(wrapper, json.loads(text))
-    return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(wrapper)]})
+    wrappers = (json.loads(text) for text in sorted(rows["wrapper"]))
+    return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(reduce(align, wrappers))]})
+
+
+def _site_texts(texts: DataFrame) -> DataFrame:
+    """``host, site``: the keys of texts that most pages have in their slot, with the number of these pages."""
+    seen = texts.dropDuplicates(["host", "page"]).select("host", F.inline("texts")).groupBy("host", "slot", "text").count()
+    common = seen.where((F.col("count") >= SAME_ON_PAGES) & F.col("text").isNotNull())
+    slots_of = seen.where("text is null").select("host", "slot", F.col("count").alias("pages"))
+    own = common.join(slots_of, ["host", "slot"]).where(F.col("count") >= SAME_SHARE * F.col("pages"))
+    return own.groupBy("host").agg(F.map_from_entries(F.collect_set(F.struct("text", "count"))).alias("site"))
 
 
 def infer_wrappers(pages: DataFrame, host: Column, page: str = "html") -> DataFrame:
-    """``host, wrapper``: the wrapper of each host as JSON, from all of its pages."""
+    """``host, wrapper, site``: each host's wrapper as JSON, from all of its pages, and the site's own texts in it."""
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            wrappers: dict[str, dict] = {}
+            wrappers: dict[str, list] = {}
+            rows = []
             for name, text in zip(batch["host"], batch["page"], strict=True):
-                wrappers[name] = merge(wrappers.get(name), page_wrapper(text))
-            yield pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()]})
+                found = list(slots(text))
+                own = fold([slot for slot, _ in found])
+                wrappers[name] = align(wrappers[name], own) if name in wrappers else own
+                texts = [(text_key(slot), text_key(slot, x)) for slot, x in set(found)] + [(text_key(x), None) for x in {s for s, _ in found}]
+                rows.append((name, None, text_key(text), texts))
+            rows += [(name, json.dumps(w), None, None) for name, w in wrappers.items()]
+            yield pd.DataFrame(rows, columns=["host", "wrapper", "page", "texts"]).astype({"page": "Int64"})
 
     schema = "host string, wrapper string"
     text = F.coalesce(F.col(f"`{page}`").cast("string"), F.lit(""))
-    parts = pages.select(host.alias("host"), text.alias("page")).mapInPandas(partial, schema)
+    found = pages.select(host.alias("host"), text.alias("page")).mapInPandas(
+        partial, f"{schema}, page bigint, texts array<struct<slot: bigint, text: bigint>>"
+    )
+    found = checkpointed(found)
+    parts = found.where("wrapper is not null").select("host", "wrapper")
     some = parts.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64))).applyInPandas(lambda rows: _merged(rows), schema)
-    return some.groupBy("host").applyInPandas(lambda rows: _merged(rows), schema)
+    whole = some.groupBy("host").applyInPandas(lambda rows: _merged(rows), schema)
+    return whole.join(_site_texts(found.where("page is not null")), "host", "left")
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
@@ -218,8 +249,10 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
     Character references are decoded, white space inside a block is one space,
     and blocks are joined by newlines in page order. Menus, headers, footers,
     sidebars, notices, adverts, forms, scripts, styles and reader comments are
-    left out. Null, empty and textless pages give an empty text. Pages without
-    a host share one wrapper. Columns with the new names are replaced.
+    left out, and so is text that most pages of the host have in the same place.
+    Null, empty and textless pages give an empty text. Pages without a host share
+    one wrapper, and copies of a page count as one. Texts may be of any length.
+    Columns with the new names are replaced.
     """
     wrappers = checkpointed(infer_wrappers(pages, host_of(F.col(f"`{url}`")), page).withColumnRenamed("host", "page host"))
     if (wrappers.agg(F.sum(F.length("wrapper"))).first()[0] or 0) <= SENT_CHARS:
@@ -230,15 +263,15 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
     schema = StructType([pages.schema[c] for c in keep] + [StructField("text", StringType()), StructField("n_chars", LongType())])
 
     def extract(batches: Iterator) -> Iterator:
-        known: dict[str, dict[str, str]] = {}
+        known: dict[str, tuple[dict[str, str], dict[int, int]]] = {}
         for batch in batches:
             texts = []
-            for host, source, wrapper in zip(*(batch.column(c).to_pylist() for c in ("page host", "page source", "wrapper")), strict=True):
+            for host, source, wrapper, site in zip(*(batch.column(c).to_pylist() for c in ("page host", "page source", "wrapper", "site")), strict=True):
                 if host not in known:
                     if len(known) > 10_000:
                         known.clear()
-                    known[host] = slot_roles(json.loads(wrapper))
-                texts.append(main_text(source or "", known[host]))
+                    known[host] = slot_roles(json.loads(wrapper)), dict(site or ())
+                texts.append(main_text(source or "", *known[host]))
             columns = [batch.column(c) for c in keep]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names=schema.names)
 

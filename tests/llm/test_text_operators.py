@@ -233,6 +233,35 @@ def test_names_of_the_layout_hide_no_text(page):
     assert extraction.main_text(page, extraction.slot_roles(extraction.page_wrapper(page))) == "Whole text"
 
 
+def _texts_of_a_host(spark, pages: list[str]) -> list[str]:
+    rows = spark.createDataFrame([(i, "http://a.b/", p) for i, p in enumerate(pages)], "page_id int, url string, html string")
+    return [r["text"] for r in extraction.extract_main_text(rows.repartition(3)).orderBy("page_id").collect()]
+
+
+def test_text_of_the_site_is_left_out_and_copies_count_once(spark):
+    article = "<article><h1>Title {0}</h1><p>Story {0}</p><p>Subscribe to our site today.</p></article>"
+    assert _texts_of_a_host(spark, [article.format(i) for i in range(20)]) == [f"Title {i}\nStory {i}" for i in range(20)]
+    # One page without the line doesn't make it the others' own.
+    more = [article.format(i) for i in range(20)] + ["<article><p>Another story</article>"]
+    assert _texts_of_a_host(spark, more) == [f"Title {i}\nStory {i}" for i in range(20)] + ["Another story"]
+    # A few articles may well share a passage, and copies of one page say nothing about the site.
+    few = [article.format(i) for i in range(4)]
+    assert _texts_of_a_host(spark, few) == [f"Title {i}\nStory {i}\nSubscribe to our site today." for i in range(4)]
+    copies = ["<div><p>Only</p><p>text</p></div>"] * 12
+    assert _texts_of_a_host(spark, copies) == ["Only\ntext"] * 12
+
+
+def test_layout_names_around_a_page_without_articles_hide_nothing(spark):
+    pages = [f"<div class=right-sidebar><p>Text {i}</p><div class=sidebar>Menu {i}</div></div>" for i in range(8)]
+    assert _texts_of_a_host(spark, [*pages, "<div class=notice>Cookies?</div>"]) == [f"Text {i}" for i in range(8)] + [""]
+
+
+def test_very_long_and_unclosed_pages(spark):
+    long = "<article>" + "".join(f"<p>Line {i}" for i in range(100_000)) + "</article>"
+    texts = _texts_of_a_host(spark, ["<div>" * 100_000 + "deep", long])
+    assert texts == ["deep", "\n".join(f"Line {i}" for i in range(100_000))]
+
+
 def test_url_rules(spark):
     cases = {
         "https://WWW.Example.org/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
