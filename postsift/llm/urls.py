@@ -74,10 +74,10 @@ def _deciding(rules: tuple[Rule, ...], give: str) -> Column:
 
 def _entropy(text: Column) -> Column:
     """Bits per character of the characters' frequencies."""
-    chars = F.split(text, "")
-    n = F.greatest(F.size(chars), F.lit(1))
-    share = lambda c: F.size(F.filter(chars, lambda x: x == c)) / n
-    return F.aggregate(F.array_distinct(chars), F.lit(0.0), lambda sum_, c: sum_ - share(c) * F.log2(share(c)))
+    n = F.length(text)
+    share = lambda c: (n - F.length(F.replace(text, c, F.lit("")))) / n
+    chars = F.array_remove(F.array_distinct(F.split(text, "")), "")
+    return F.aggregate(chars, F.lit(0.0), lambda sum_, c: sum_ - share(c) * F.log2(share(c)))
 
 
 def _lexical(address: Column) -> dict[str, Column]:
@@ -95,7 +95,7 @@ def _lexical(address: Column) -> dict[str, Column]:
         "hyphens": count(host, "-"),
         "parameters": count(address, "[?&][^=&#]+="),
         "has_fragment": count(address, "^[^#]*#"),
-        "entropy": _entropy(F.concat(host, F.substring(path, 1, 256))),
+        "entropy": _entropy(address),
     }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import re
 
@@ -262,6 +263,14 @@ def test_very_long_and_unclosed_pages(spark):
     assert texts == ["deep", "\n".join(f"Line {i}" for i in range(100_000))]
 
 
+def test_entropy_of_a_whole_address(spark):
+    texts = ["", "a", "aab", "http://é.de/?q=%20" + "x" * 500 + "yz" * 400, "\\$.*$"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", urls._entropy(F.col("t")).alias("e")).collect()
+    for r in rows:
+        shares = [r["t"].count(c) / len(r["t"]) for c in set(r["t"])]
+        assert r["e"] == pytest.approx(-sum(x * math.log2(x) for x in shares))
+
+
 def test_url_rules(spark):
     cases = {
         "https://WWW.Example.org/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
