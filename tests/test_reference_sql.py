@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from postsift.plans import archive, campaigns, graph, history, reports, search, stored
+from postsift.plans import archive, archive_posts, campaigns, graph, history, reports, search, stored, teams
 from tests.helpers import assert_same_rows, duck_views
 
 CASES = {
@@ -64,6 +64,9 @@ CASES = {
     "rebuild_run_history": (history.rebuild_run_history, history.REBUILD_RUN_HISTORY_SQL),
     "posts_with_handle_at_time": (stored.posts_with_handle_at_time, stored.POSTS_WITH_HANDLE_AT_TIME_SQL),
     "copied_post_campaigns": (campaigns.copied_post_campaigns, campaigns.COPIED_POST_CAMPAIGNS_SQL),
+    "posts_from_archive": (archive_posts.posts_from_archive, archive_posts.POSTS_FROM_ARCHIVE_SQL),
+    "team_weekly_report": (teams.team_weekly_report, teams.TEAM_WEEKLY_REPORT_SQL),
+    "run_schedule_per_search": (teams.run_schedule_per_search, teams.RUN_SCHEDULE_PER_SEARCH_SQL),
     "mention_edges": (graph.mention_edges, graph.MENTION_EDGES_SQL),
 }
 
