@@ -43,3 +43,14 @@ def write_snapshot(table: DataFrame, destination: str) -> DataFrame:
     location = _location(destination, max(_versions(spark, destination), default=0) + 1)
     table.write.parquet(location)
     return spark.read.schema(table.schema).parquet(location)
+
+
+def newest_version(spark: SparkSession, destination: str) -> int:
+    """The number of the version written last; 0 without one."""
+    return max(_versions(spark, destination), default=0)
+
+
+def delete_version(spark: SparkSession, destination: str, version: int) -> None:
+    """Deletes a version that this run wrote itself and has since replaced."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_location(destination, version))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

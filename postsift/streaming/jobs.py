@@ -10,6 +10,8 @@ writes to a sink that stays exact across restarts:
 * ``saved_search_alerts``: a stream-static join of new posts against the
   broadcast saved-search rules into a file sink, whose commit log makes a
   replayed batch's files invisible.
+* ``newest_matches``: each search's newest matches, merged with those kept
+  before; merging a replayed batch again changes nothing.
 * ``mention_counts_hourly``: an event-time aggregation with a watermark;
   windows are appended once final.
 * ``author_sessions``: session windows per author over event time, appended
@@ -32,14 +34,14 @@ from pyspark.sql.streaming import StreamingQuery
 from postsift import schemas
 from postsift.functions.text import mentions
 from postsift.functions.times import instant
-from postsift.operators import flatten
+from postsift.operators import flatten, ranking
 from postsift.operators.match import (
     DEFAULT_BROADCAST_RULE_LIMIT,
     match_with_rule_table,
     rule_table,
 )
 from postsift.sources import archive as archive_src
-from postsift.sources import sinks
+from postsift.sources import sinks, snapshots
 
 _STATE = "org.apache.spark.sql.execution.streaming"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -152,6 +154,53 @@ def saved_search_alerts(
     return _trigger(writer, available_now, interval).start()
 
 
+NEWEST_MATCHES = "query string, id bigint, rank int, page_no int"
+
+
+def newest_matches(
+    spark: SparkSession,
+    posts_landing: str,
+    rules: DataFrame,
+    destination: str,
+    checkpoint: str,
+    max_tweets: int = 100,
+    max_files_per_trigger: int | None = 64,
+    available_now: bool = True,
+    interval: str = "1 minute",
+    broadcast_rule_limit: int = DEFAULT_BROADCAST_RULE_LIMIT,
+) -> StreamingQuery:
+    """Keeps each search's newest ``max_tweets`` matches up to date, in pages, as posts become searchable.
+
+    What is kept, and so the cost of a micro-batch besides its own posts,
+    depends on the number of searches and not on what came before. Posts may
+    land again or late. A search that leaves ``rules`` between two starts loses
+    its rows; a new one starts with the posts that land from then on.
+    ``newest_matches_now`` reads the table, whose last two versions stay.
+    """
+    table = rule_table(rules, broadcast_rule_limit)
+    written: list[int] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        found = match_with_rule_table(table, batch.select("id", "text", "lang", "is_retweet")).select("query", "id")
+        before = snapshots.read_snapshot(session, destination, NEWEST_MATCHES).select("query", "id")
+        kept = before.join(rules.select("query"), "query", "left_semi").unionByName(found).distinct()
+        newest = ranking.paginate(ranking.newest_per_query(kept, max_tweets), max_tweets)
+        snapshots.write_snapshot(newest.select("query", "id", "rank", "page_no"), destination)
+        written.append(snapshots.newest_version(session, destination))
+        if len(written) > 2:
+            snapshots.delete_version(session, destination, written.pop(0))
+
+    stream = file_stream(spark, posts_landing, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def newest_matches_now(spark: SparkSession, destination: str) -> DataFrame:
+    """``query, id, rank, page_no`` as of the last finished micro-batch."""
+    return snapshots.read_snapshot(spark, destination, NEWEST_MATCHES)
+
+
 def mention_counts_hourly(
     spark: SparkSession,
     posts_landing: str,

@@ -137,3 +137,29 @@ def test_archive_dedup_keeps_each_location_once(spark):
         ("search-archive/a.jsonl", 1),
         ("search-archive/a.jsonl", 2),
     ]
+
+
+def test_newest_matches_follow_late_and_repeated_posts(spark):
+    from postsift.operators import search
+    from postsift.sources.snapshots import _versions
+
+    landing, kept, ckpt = _folder(spark, "newest-land"), _folder(spark, "newest"), _folder(spark, "newest-ckpt")
+    schema = "id bigint, text string, lang string, is_retweet boolean"
+    saved = spark.createDataFrame([(1, "@Acme"), (2, "@Acme lang:en"), (3, "@Nobody")], "line_no int, query string")
+    rules = rules_op.rules(saved)
+    post = lambda i: (i, f"@Acme post {i}" if i % 3 else None, "en" if i % 2 else None, False)
+    files = [range(40, 60), range(0, 20), range(50, 70), range(20, 30), range(69, 71)]  # made-up posts, some landing late or again
+    run = lambda r: jobs.run_until_drained(jobs.newest_matches(spark, landing, r, kept, ckpt, max_tweets=10, max_files_per_trigger=1))
+    for k, ids in enumerate(files):
+        _land(spark, [post(i) for i in ids], schema, landing, k)
+        if k in (0, 3, 4):
+            run(rules)
+    posts = spark.createDataFrame([post(i) for i in {i for ids in files for i in ids}], schema)
+    expected = search.paged_matches(rules, posts, max_tweets=10, with_posts=False).select("query", "id", "rank", "page_no")
+    found = jobs.newest_matches_now(spark, kept)
+    assert found.count() == 20 and normalized(found.collect()) == normalized(expected.collect())
+    assert len(_versions(spark, kept)) < len(files)
+    # A search that left the list is forgotten with the next posts.
+    _land(spark, [post(71)], schema, landing, len(files))
+    run(rules.where("query = '@Acme'"))
+    assert {r["query"] for r in jobs.newest_matches_now(spark, kept).collect()} == {"@Acme"}
