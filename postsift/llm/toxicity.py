@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable
+from itertools import islice
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,8 @@ from postsift.sources.tables import read_table
 
 #: Labelled texts to learn from.
 TRAINING_ROWS = 6_000
+#: Different words, and sentences that name a group, that count of one text in training.
+TRAINING_WORDS = 2_000
 #: A word needs this many training texts to get a weight.
 LEAST_TEXTS = 3
 ROUNDS = 200
@@ -43,6 +47,22 @@ IDENTITY_TERMS = (
 _SENTENCE = re.compile(rb"[.!?\n]+")
 
 
+_NAMES = frozenset(a.encode() for group in IDENTITY_TERMS for a in group)
+
+
+def essence(text: bytes) -> bytes:
+    """A short text that teaches a classifier the same: each word once, then the groups that each sentence names.
+
+    Of a text with more than ``TRAINING_WORDS`` words those with the smallest
+    checksums stay, which are the same ones in all texts.
+    """
+    words = set(split_plain(text)) - _NAMES
+    if len(words) > TRAINING_WORDS:
+        words = sorted(words, key=lambda w: (crc32(w), w))[:TRAINING_WORDS]
+    named = (sorted(set(split_plain(s)) & _NAMES) for s in _SENTENCE.split(text))
+    return b". ".join([b" ".join(sorted(words)), *islice((b" ".join(x) for x in named if x), TRAINING_WORDS)])
+
+
 class ToxicityModel:
     """``weights`` by word and ``bias``; a text's score is the logistic function of their sum."""
 
@@ -106,12 +126,16 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> ToxicityModel:
-    """A classifier from at most about ``TRAINING_ROWS`` of the documents with a ``toxic`` label."""
+    """A classifier from at most about ``TRAINING_ROWS`` of the documents with a ``toxic`` label.
+
+    Texts are reduced to their ``essence`` where they lie, and only that is collected.
+    """
     known = labels.select(F.col(key).alias("labelled"), "toxic").dropna().distinct()
     sample = bounded_sample(known, "labelled", TRAINING_ROWS)
-    found = docs.join(F.broadcast(sample), F.col(key) == F.col("labelled")).select(F.col(text), "toxic")
-    rows = found.collect()
-    return ToxicityModel([(r[0] or "").encode() for r in rows], np.array([r[1] for r in rows]))
+    found = docs.join(F.broadcast(sample), F.col(key) == F.col("labelled")).select(F.col(text).alias("text"), "toxic")
+    rows = annotate(found, "text", "essence binary", lambda: lambda texts: [[essence(t) for t in texts]], ["toxic"]).collect()
+    rows.sort(key=lambda r: (r["essence"], r["toxic"]))
+    return ToxicityModel([bytes(r["essence"]) for r in rows], np.array([r["toxic"] for r in rows]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:

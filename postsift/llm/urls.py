@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from postsift.llm.sampling import bounded_sample
 from postsift.llm.text import ascii_lower
-from postsift.session import checkpoint_root
+from postsift.session import checkpoint_root, checkpointed
 from postsift.sources.tables import read_table
 
 #: Addresses decided by rules to learn from.
 TRAINING_ROWS = 5_000
+#: A suffix with at least this share of all addresses is frequent, so there are at most 10,000 of them.
+FREQUENT = 1 / 10_000
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,25 @@ def _lexical(address: Column) -> dict[str, Column]:
     }
 
 
+def _with_suffix_statistics(addresses: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """``addresses(host, ...)`` with ``suffix_seen`` and ``suffix_blocked`` of their suffix.
+
+    Frequent suffixes are sent to the addresses, and only the others' addresses
+    are brought together by suffix, so no suffix is too much for one task.
+    """
+    statistics = ["suffix_seen", "suffix_blocked"]
+    frequent = F.broadcast(suffixes.where(F.col("share") >= FREQUENT).drop("share"))
+    found = addresses.withColumn("suffix", F.substring_index("host", ".", -2)).join(frequent, "suffix", "left")
+    rare = suffixes.where(F.col("share") < FREQUENT)
+    if rare.isEmpty():
+        return found.drop("suffix")
+    rare = rare.select(F.col("suffix").alias("rare"), *[F.col(c).alias(f"rare_{c}") for c in statistics])
+    # Addresses that are done spread over all tasks; no suffix holds a slash.
+    done = F.concat(F.lit("/"), F.xxhash64("host", "path", "address").cast("string"))
+    found = found.withColumn("rare", F.when(F.col("suffix_seen").isNull(), F.col("suffix")).otherwise(done)).join(rare, "rare", "left")
+    return found.withColumns({c: F.coalesce(c, f"rare_{c}") for c in statistics}).drop("suffix", "rare", *[f"rare_{c}" for c in statistics])
+
+
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``chance``, the classifier's chance of block.
 
@@ -111,15 +132,19 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "ur
     address = F.coalesce(F.col(f"`{url}`"), F.lit(""))
     seen = pages.withColumns({"host": host_of(F.col(f"`{url}`")), "path": path_of(F.col(f"`{url}`"))})
     seen = seen.withColumns({"rule": _deciding(rules, "rule"), "verdict": _deciding(rules, "verdict")})
-    suffix = F.substring_index("host", ".", -2)
-    narrow = seen.select(address.alias("address"), "host", "path", "verdict", suffix.alias("suffix"))
+    narrow = seen.select(address.alias("address"), "host", "path", "verdict")
     blocked = (F.col("verdict") == "block").cast("double")
-    suffixes = narrow.groupBy("suffix").agg(
-        F.log1p(F.count(F.lit(1)) / F.lit(max(1, narrow.count()))).alias("suffix_seen"),
-        ((F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count("verdict") + 2)).alias("suffix_blocked"),
+    share = F.count(F.lit(1)) / F.lit(max(1, narrow.count()))
+    suffixes = checkpointed(
+        narrow.groupBy(F.substring_index("host", ".", -2).alias("suffix")).agg(
+            share.alias("share"),
+            F.log1p(share).alias("suffix_seen"),
+            ((F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count("verdict") + 2)).alias("suffix_blocked"),
+        )
     )
     sample = bounded_sample(narrow.where("verdict is not null"), "address", TRAINING_ROWS)
-    train = sample.join(suffixes, "suffix").withColumns(_lexical(F.col("address"))).withColumn("label", F.when(blocked == 1, 1.0).otherwise(0.0))
+    train = _with_suffix_statistics(sample, suffixes)
+    train = train.withColumns(_lexical(F.col("address"))).withColumn("label", F.when(blocked == 1, 1.0).otherwise(0.0))
     verdicts = {r[0] for r in narrow.select("verdict").distinct().collect()} - {None}
     if len(verdicts) < 2:
         only = next(iter(verdicts), "allow")
@@ -128,11 +153,15 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "ur
     gather = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7, maxBins=32)
     model = trees.fit(gather.transform(train).select("features", "label"))
-    wide = seen.withColumn("suffix", suffix).join(suffixes, "suffix", "left").withColumns(_lexical(address))
-    judged = model.transform(gather.transform(wide)).withColumn("chance", vector_to_array("probability")[1])
     added = {"host", "path", "rule", "verdict", "chance"}
+    kept = [c for c in pages.columns if c not in added]
+    # Held in one column, the pages' own columns can't be mistaken for features.
+    row = F.struct(F.lit(0).alias("no column"), *[F.col(f"`{c}`") for c in kept]).alias("row")
+    wide = _with_suffix_statistics(seen.select(row, address.alias("address"), "host", "path", "rule", "verdict"), suffixes)
+    wide = wide.withColumns(_lexical(F.col("address")))
+    judged = model.transform(gather.transform(wide)).withColumn("chance", vector_to_array("probability")[1])
     return judged.select(
-        *[F.col(f"`{c}`") for c in pages.columns if c not in added],
+        *[F.col(f"row.`{c}`") for c in kept],
         "host",
         "path",
         "rule",

@@ -287,3 +287,36 @@ def test_url_rules(spark):
         assert (row["host"], row["path"], row["rule"]) == (host, path, rule)
         assert row["verdict"] == verdict if verdict else row["verdict"] in ("allow", "block")
     assert urls.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_suffix_statistics_of_frequent_and_rare_suffixes(spark, monkeypatch):
+    monkeypatch.setattr(urls, "FREQUENT", 0.2)
+    hosts = ["a.x.com"] * 6 + ["b.com", "x.com", "", "y.org"]
+    addresses = spark.createDataFrame([(h, "/", f"{h}{i}", i) for i, h in enumerate(hosts)], "host string, path string, address string, i int")
+    shares = {"x.com": 0.7, "b.com": 0.1, "": 0.1, "y.org": 0.1}
+    suffixes = spark.createDataFrame([(k, v, v, 1 - v) for k, v in shares.items()], "suffix string, share double, suffix_seen double, suffix_blocked double")
+    found = urls._with_suffix_statistics(addresses, suffixes)
+    assert found.columns == [*addresses.columns, "suffix_seen", "suffix_blocked"]
+    expected = {i: shares[".".join(h.split(".")[-2:])] for i, h in enumerate(hosts)}
+    assert {r["i"]: r["suffix_seen"] for r in found.collect()} == expected
+    assert all(r["suffix_blocked"] == 1 - r["suffix_seen"] for r in found.collect()) and found.count() == len(hosts)
+
+
+def test_page_columns_named_like_features_stay(spark):
+    rows = [(f"http://{h}/{p}/{i}", i, "mine") for i in range(20) for h, p in (("a.com", "fr"), ("b.com", "de"), ("c.net", "x"))]
+    pages = spark.createDataFrame(rows, "url string, length int, suffix string")
+    found = urls.judge_urls(pages).select("url", "length", "suffix", "verdict").collect()
+    assert sorted(tuple(r)[:3] for r in found) == sorted(rows)
+    assert {r["verdict"] for r in found if "/fr/" in r["url"]} == {"allow"}
+
+
+def test_toxicity_learns_the_same_from_the_essence_of_a_text():
+    # Sentences made up for the test.
+    texts = [f"You muslim idiot {i % 7}! Muslim, idiot." for i in range(30)] + [f"The christian family {i % 7} came. Gay men?\nmen" for i in range(40)]
+    texts = [t.encode() for t in texts] + [b"", b" "]
+    toxic = [1] * 30 + [0] * 42
+    whole, short = toxicity.ToxicityModel(texts, toxic), toxicity.ToxicityModel([toxicity.essence(t) for t in texts], toxic)
+    assert whole.weights.keys() == short.weights.keys()
+    assert [short.weights[w] for w in whole.weights] == pytest.approx(list(whole.weights.values()), abs=1e-6)
+    long = b" ".join(b"w%d" % i for i in range(300_000)) + b". A muslim." * 50_000
+    assert len(toxicity.essence(long)) < 50_000
