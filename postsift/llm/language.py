@@ -93,6 +93,7 @@ class _Scores(dict):
 
     def forget(self) -> None:
         if len(self) > self.known + REMEMBERED:
+            self.clear()
             self.__init__(self.model)
 
 

@@ -122,6 +122,15 @@ def test_languages_without_spaces_and_with_few_texts_are_learned(spark, monkeypa
     assert [r["lang_pred"] for r in language.predict_languages(asked, model).orderBy("doc_id").collect()] == ["ja", "en"]
 
 
+def test_languages_stay_right_after_unseen_words_are_forgotten(monkeypatch):
+    model = language.LanguageModel([("en", "garden", 9), ("de", "garten", 9)], [("en", "th", 9), ("de", "ch", 9), ("en", "e", 5), ("de", "e", 5)])
+    # Words made up for the test; none of them is known.
+    texts = [f"{'th' if i % 2 else 'ch'}{chr(97 + i % 26)}{chr(97 + i // 26)}".encode() for i in range(600)]
+    expected = language._classifier(model)(texts)
+    monkeypatch.setattr(language, "REMEMBERED", 20)
+    assert language._classifier(model)(texts + texts) == [x + x for x in expected]
+
+
 def test_held_out_accuracy(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang").dropna()
     found = language.document_languages(spark, sf001).where("held_out").join(truth, "doc_id")
