@@ -10,10 +10,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from postsift.operators import ranking, rules as rules_op, search
+from postsift.operators import match, ranking, rules as rules_op, search
 from postsift.operators.cursor import max_id_cursor, read_cursor
 from postsift.plans import ingest
 from postsift.session import scratch_path
+from postsift.sources import tables
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 9, 1, tzinfo=UTC)
@@ -170,3 +171,26 @@ def test_partitioned_rewrite_replaces_only_days_present(spark):
     rows = sorted((r.id, str(r.post_date)) for r in spark.read.parquet(dest).collect())
     # 2026-09-01 and the null-date partition are kept; 2026-09-02 is replaced, once.
     assert rows == [(1, "2026-09-01"), (3, "None"), (4, "2026-09-02")]
+
+
+def test_searches_that_have_their_fill_leave_older_posts_alone(spark, monkeypatch):
+    monkeypatch.setattr(search, "FIRST_SPAN", 50)
+    # Posts made up for the test: one search finds all of them, one every 90th, one only the oldest.
+    texts = ["common" + " rare" * (i % 90 == 0) + " oldest" * (i == 1) for i in range(1, 3_001)]
+    posts = spark.createDataFrame([(i, t, "en", False) for i, t in enumerate(texts, 1)], "id bigint, text string, lang string, is_retweet boolean")
+    saved = spark.createDataFrame([(1, "common"), (2, "rare"), (3, "oldest"), (4, "never")], "line_no bigint, query string")
+    found = search.newest_matches(rules_op.rules(saved), posts, 10).collect()
+    expected = {("common", i, 3_001 - i) for i in range(2_991, 3_001)} | {("oldest", 1, 1)}
+    expected |= {("rare", i, 34 - i // 90) for i in range(24 * 90, 3_001, 90)}
+    assert len(found) == len(expected) and {(r["query"], r["id"], r["rank"]) for r in found} == expected
+
+
+def test_lists_in_several_parts_and_lists_too_long_to_send_match_alike(spark, sf0001, monkeypatch):
+    saved, posts = tables.saved_searches(spark, sf0001), tables.posts(spark, sf0001)
+    rules = rules_op.rules(saved)
+    count = lambda **more: sorted(map(tuple, match.per_search(rules, posts, lambda m: m.groupBy("query", "id").count(), **more).collect()))
+    whole = count()
+    assert whole and whole == sorted((r["query"], r["id"], 1) for r in match.match_rules(rules, posts).collect())
+    assert count(broadcast_rule_limit=1) == whole
+    monkeypatch.setattr(match, "RULES_AT_ONCE", 5)
+    assert count() == whole
