@@ -17,7 +17,7 @@ from postsift.operators.match import DEFAULT_BROADCAST_RULE_LIMIT, broadcast_if_
 from postsift.plans.reference_parts import MATCHES_CTE, PARSED_LINES_CTE, POST_MENTIONS_CTE, TOKENS_SQL
 from postsift.plans.reference_parts import utc_day as _day
 from postsift.plans.reference_parts import utc_hour as _hour
-from postsift.plans.search import saved_search_matches
+from postsift.plans.search import saved_search_matches, saved_search_report
 from postsift.session import checkpointed
 from postsift.sources import tables
 
@@ -194,22 +194,17 @@ def mention_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def query_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matching posts per (saved search, UTC hour)."""
-    m = saved_search_matches(spark, tables_dir)
-    return m.groupBy("query", utc_hour("created_at").alias("hour")).agg(_count().alias("posts"))
+    hour = utc_hour("created_at").alias("hour")
+    return saved_search_report(spark, tables_dir, lambda m: m.groupBy("query", hour).agg(_count().alias("posts")))
 
 
 def top_authors_per_query(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` authors with most matches per saved search, ties by smaller id, with handles."""
-    per_author = (
-        saved_search_matches(spark, tables_dir)
-        .groupBy("query", "author_id")
-        .agg(_count().alias("posts"))
-    )
-    top = ranking.top_k(
-        per_author,
-        ["query"],
-        [F.col("posts").desc(), F.col("author_id").asc()],
-        k,
+    most = [F.col("posts").desc(), F.col("author_id").asc()]
+    top = saved_search_report(
+        spark,
+        tables_dir,
+        lambda m: ranking.top_k(m.groupBy("query", "author_id").agg(_count().alias("posts")), ["query"], most, k),
     )
     profiles = tables.authors(spark, tables_dir).select("author_id", "username")
     return top.join(profiles, "author_id", "left").select(
@@ -219,13 +214,12 @@ def top_authors_per_query(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 def engagement_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and summed engagement counts per saved search; nulls add nothing."""
-    m = saved_search_matches(spark, tables_dir)
     pm = F.col("public_metrics")
 
     def total(field: str) -> F.Column:
         return F.coalesce(F.sum(pm[field]), F.lit(0)).cast("bigint")
 
-    return m.groupBy("query").agg(
+    totals = [
         _count().alias("posts"),
         total("retweet_count").alias("retweets"),
         total("reply_count").alias("replies"),
@@ -233,16 +227,14 @@ def engagement_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         total("quote_count").alias("quotes"),
         total("impression_count").alias("impressions"),
         F.avg(pm["like_count"]).alias("mean_likes"),
-    )
+    ]
+    return saved_search_report(spark, tables_dir, lambda m: m.groupBy("query").agg(*totals))
 
 
 def language_mix_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches per (saved search, language) with retweets and the share of the query's total."""
-    m = saved_search_matches(spark, tables_dir)
-    per_lang = m.groupBy("query", "lang").agg(
-        _count().alias("posts"),
-        F.count(F.when(F.col("is_retweet"), True)).alias("retweets"),
-    )
+    counts = [_count().alias("posts"), F.count(F.when(F.col("is_retweet"), True)).alias("retweets")]
+    per_lang = saved_search_report(spark, tables_dir, lambda m: m.groupBy("query", "lang").agg(*counts))
     total = F.sum("posts").over(Window.partitionBy("query"))
     return per_lang.withColumn("share", F.col("posts") / total)
 
@@ -396,9 +388,12 @@ def new_authors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     post and written; both counts derive from that table, so the corpus is
     searched once.
     """
-    m = saved_search_matches(spark, tables_dir).select("query", "author_id", "created_at")
+    return saved_search_report(spark, tables_dir, _daily_audience)
+
+
+def _daily_audience(matches: DataFrame) -> DataFrame:
     daily = (
-        m.groupBy("query", "author_id", utc_date("created_at").alias("day"))
+        matches.groupBy("query", "author_id", utc_date("created_at").alias("day"))
         .agg(F.min("created_at").alias("first"))
         .transform(checkpointed)
     )
@@ -416,19 +411,9 @@ def new_authors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_posts_per_query_daily(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most liked matches per saved search and UTC day; ties by larger id."""
-    m = saved_search_matches(spark, tables_dir).select(
-        "query",
-        "id",
-        "author_id",
-        utc_date("created_at").alias("day"),
-        F.col("public_metrics.like_count").alias("like_count"),
-    )
-    top = ranking.top_k(
-        m,
-        ["query", "day"],
-        [F.coalesce("like_count", F.lit(0)).desc(), F.col("id").desc()],
-        k,
-    )
+    columns = ["query", "id", "author_id", utc_date("created_at").alias("day"), F.col("public_metrics.like_count").alias("like_count")]
+    most = [F.coalesce("like_count", F.lit(0)).desc(), F.col("id").desc()]
+    top = saved_search_report(spark, tables_dir, lambda m: ranking.top_k(m.select(*columns), ["query", "day"], most, k))
     return top.select(
         "query", "day", F.col("rank").cast("int").alias("rank"), "id", "author_id", "like_count"
     )
