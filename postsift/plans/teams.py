@@ -9,7 +9,7 @@ from postsift.functions.times import MICROS_PER_DAY, utc_date
 from postsift.operators import rules as rules_op
 from postsift.operators.match import DEFAULT_BROADCAST_RULE_LIMIT, broadcast_if_small
 from postsift.plans.reference_parts import MATCHES_CTE, utc_day
-from postsift.plans.search import saved_search_matches
+from postsift.plans.search import saved_search_matches, saved_search_report
 from postsift.session import checkpointed, scratch_path
 from postsift.sources import tables
 
@@ -140,7 +140,7 @@ def run_schedule_per_search(spark: SparkSession, tables_dir: str, cap: int = 100
     matches that runs every three hours leave behind.
     """
     known = rules_op.rules(tables.saved_searches(spark, tables_dir)).select("query")
-    found = run_schedule(saved_search_matches(spark, tables_dir).select("query", "indexed_at"), cap)
+    found = saved_search_report(spark, tables_dir, lambda m: run_schedule(m, cap))
     zero = F.lit(0).cast("bigint")
     longest = F.when(F.col("peak").isNull(), INTERVALS[0]).otherwise(F.col("interval_minutes"))
     return known.join(found, "query", "left").select(
