@@ -111,6 +111,14 @@ def random_edges(seed=2, nodes=60, edges=200):
     return [(a, b, w) for (a, b), w in out.items()]
 
 
+def test_ranks_reach_the_edges_without_a_broadcast(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0)], "src bigint, dst bigint, w double")
+    ranks = spark.createDataFrame([(1, 0.5), (2, 0.5)], "node bigint, rank double")
+    joined = graph._with_ranks(edges, ranks)
+    assert [tuple(r) for r in joined.collect()] == [(1, 2, 1.0, 0.5)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = random_edges()
     nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
