@@ -23,6 +23,9 @@ from postsift.plans.search import saved_search_matches
 from postsift.session import checkpointed
 from postsift.sources import tables
 
+#: Posts of a training partition, about; a boosted tree model keeps them in memory and reads them many times.
+TRAINING_POSTS = 100_000
+
 
 def holdout(id_col: str = "id") -> Column:
     """Evaluation split: posts whose id ends in 0; the rest train."""
@@ -94,11 +97,12 @@ def engagement_predictor(spark: SparkSession, tables_dir: str, smoothing: float
     their author's other posts (leave one out), so the model learns how far to
     trust it exactly as it will be used on new posts. A gradient-boosted tree
     model combines it with language, repost flag, hour, weekday, length and
-    mentions.
+    mentions. Training posts are dealt out by id, so a prolific author's posts
+    don't meet in one task.
     """
     data = _engagement_frame(spark, tables_dir)
     train = data.where(~holdout())
-    prior = train.agg(F.avg("y")).first()[0]
+    prior, n = train.agg(F.avg("y"), F.count(F.lit(1))).first()
     author_stats = train.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("a_n"), F.sum("y").alias("a_sum")
     )
@@ -120,7 +124,9 @@ def engagement_predictor(spark: SparkSession, tables_dir: str, smoothing: float
         outputCol="features",
     )
     gbt = GBTRegressor(featuresCol="features", labelCol="y", maxIter=20, maxDepth=4, seed=7)
-    model = Pipeline(stages=[lang_idx, lang_oh, assemble, gbt]).fit(enc.where(~holdout()))
+    model = Pipeline(stages=[lang_idx, lang_oh, assemble, gbt]).fit(
+        enc.where(~holdout()).repartition(n // TRAINING_POSTS + 1, "id")
+    )
     return model.transform(enc.where(holdout())).select(
         "id", F.col("y").alias("actual"), F.col("prediction").alias("predicted")
     )

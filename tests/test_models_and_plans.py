@@ -131,3 +131,23 @@ def test_automation_signals_flag_a_scripted_account(spark):
     )
     flagged = {r.author_id for r in models.bot_account_detection(spark, folder).where("is_bot").collect()}
     assert flagged == {99}
+
+
+def test_a_prolific_author_is_dealt_over_training_partitions(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    class Recorded(models.Pipeline):
+        def fit(self, posts):
+            sizes.extend(r["count"] for r in posts.groupBy(F.spark_partition_id()).count().collect())
+            return super().fit(posts)
+
+    monkeypatch.setattr(models, "Pipeline", Recorded)
+    monkeypatch.setattr(models, "TRAINING_POSTS", 50)
+    posts = spark.range(400).selectExpr(
+        "id", "7L AS author_id", "timestamp'2026-11-01 00:00:00' + make_interval(0, 0, 0, 0, id) AS created_at",
+        "concat('made-up post ', id) AS text", "'en' AS lang", "false AS is_retweet",
+        "named_struct('impression_count', id) AS public_metrics",
+    )
+    posts.coalesce(1).write.parquet(str(tmp_path / "post_corpus.parquet"))
+    assert models.engagement_predictor(spark, str(tmp_path)).count() == 40
+    assert sum(sizes) == 360 and max(sizes) < 100
