@@ -100,6 +100,16 @@ def test_near_duplicates(spark, docs, no_docs, size, monkeypatch):
     assert neardup.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_at_the_threshold_are_linked(spark):
+    # Made-up pairs that share 16 of 20 word pairs; 8 chunks of signature places found none of these.
+    rows = []
+    for i in (1041, 2426, 3096, 13954, 15575, 15814, 16125, 20200, 28154, 29021):
+        words = [f"w{i}x{j}" for j in range(19)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:17] + [f"y{i}", f"z{i}"]))]
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {key: key - key % 2 for key, _ in rows}
+
+
 def test_language_and_backoff(docs, no_docs, spark):
     known = [(i, t, g) for i, (t, g) in enumerate([("the house and the garden", "en"), ("das haus und der garten", "de")] * 5)]
     model = language.fit_languages(spark.createDataFrame(known, "doc_id bigint, text string, lang string"))
