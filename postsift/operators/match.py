@@ -167,9 +167,10 @@ class SearchIndex:
     clause and rule, one bit a post tells whether the post meets it.
     """
 
-    def __init__(self, rules: Iterable[tuple[list[list[str]], list[str]]], first: int = 0):
+    def __init__(self, rules: Iterable[tuple[list[list[str]], list[str]]], first: int = 0, terms: dict[str, int] | None = None):
+        """``terms`` is added to, so that the parts of a long list can number their terms alike."""
         self.first = first
-        terms: dict[str, int] = {}
+        self.terms = terms = {} if terms is None else terms
         clauses: dict[tuple[bool, frozenset[int]], int] = {}
         members, self.starts, self.parts, self.rule_starts = [], [], [], []
         for all_of, none_of in rules:
@@ -181,26 +182,33 @@ class SearchIndex:
                     self.starts.append(len(members))
                     members.extend(clause[1])
                 self.parts.append(clauses[clause])
-        self.terms = list(terms)
         self.members, self.parts = np.array(members, np.int32), np.array(self.parts, np.int32)
         self.negated = np.array([negated for negated, _ in clauses], bool)
 
+    def known(self, posts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the terms that rules name, and the place of the post that each stands in."""
+        terms = pc.index_in(posts.flatten(), value_set=pa.array(list(self.terms), pa.string()))
+        sizes = np.diff(posts.offsets.to_numpy())
+        known = np.flatnonzero(terms.is_valid().to_numpy(zero_copy_only=False))
+        return terms.take(pa.array(known)).to_numpy(), np.repeat(np.arange(len(sizes)), sizes)[known]
+
+    def met(self, term: np.ndarray, post: np.ndarray) -> np.ndarray:
+        """One row of bits for each rule: which of ``POSTS_AT_ONCE`` posts, given by their known terms, meet it."""
+        has = np.zeros((len(self.terms), POSTS_AT_ONCE), bool)
+        has[term, post] = True
+        bits = np.packbits(has, axis=1, bitorder="little").view(np.uint64)
+        met = np.bitwise_or.reduceat(bits[self.members], self.starts, axis=0)
+        met[self.negated] = ~met[self.negated]
+        return np.bitwise_and.reduceat(met[self.parts], self.rule_starts, axis=0)
+
     def matches(self, posts: pa.ListArray) -> pa.ListArray:
         """For each post, given by its terms, the numbers, from ``first`` on, of the rules that it meets."""
-        terms = pc.index_in(posts.flatten(), value_set=pa.array(self.terms, pa.string()))
+        term, post = self.known(posts)
         sizes = np.diff(posts.offsets.to_numpy())
-        known = np.flatnonzero(terms.is_valid().to_numpy(zero_copy_only=False))
-        term = terms.take(pa.array(known)).to_numpy()
-        post = np.repeat(np.arange(len(sizes)), sizes)[known]
         counts, found = [], []
         for first in range(0, len(sizes), POSTS_AT_ONCE):
             a, b = np.searchsorted(post, (first, first + POSTS_AT_ONCE))
-            has = np.zeros((len(self.terms), POSTS_AT_ONCE), bool)
-            has[term[a:b], post[a:b] - first] = True
-            bits = np.packbits(has, axis=1, bitorder="little").view(np.uint64)
-            met = np.bitwise_or.reduceat(bits[self.members], self.starts, axis=0)
-            met[self.negated] = ~met[self.negated]
-            met = np.bitwise_and.reduceat(met[self.parts], self.rule_starts, axis=0)
+            met = self.met(term[a:b], post[a:b] - first)
             pairs = np.flatnonzero(np.unpackbits(met.view(np.uint8), bitorder="little").view(bool))
             at = (pairs % POSTS_AT_ONCE).astype(np.uint16)
             inside = at < len(sizes) - first
@@ -213,14 +221,16 @@ class SearchIndex:
 
 @dataclass
 class SentRules:
-    """Rules at the executors, in parts, and their texts: ``search`` (the rule's number), ``query``."""
+    """Rules at the executors, in parts, and their texts: ``search`` (the rule's number in order of the texts), ``query``."""
 
     parts: list[list[tuple[list[list[str]], list[str]]]]
     names: DataFrame
 
     @cached_property
     def shared(self):
-        return self.names.sparkSession.sparkContext.broadcast([SearchIndex(part, i * RULES_AT_ONCE) for i, part in enumerate(self.parts)])
+        terms: dict[str, int] = {}
+        indexes = [SearchIndex(part, i * RULES_AT_ONCE, terms) for i, part in enumerate(self.parts)]
+        return self.names.sparkSession.sparkContext.broadcast(indexes)
 
 
 def send_rules(rules: DataFrame, broadcast_rule_limit: int = DEFAULT_BROADCAST_RULE_LIMIT) -> SentRules | RuleTable:
@@ -229,7 +239,7 @@ def send_rules(rules: DataFrame, broadcast_rule_limit: int = DEFAULT_BROADCAST_R
     n, chars = rules.agg(F.count(F.lit(1)), F.sum(F.length("query"))).first()
     if n > broadcast_rule_limit or (chars or 0) > LONG_RULE_CHARS:
         return rule_table(rules, broadcast_rule_limit)
-    rows = rules.collect()
+    rows = sorted(rules.collect(), key=lambda r: r["query"])
     parts = [[(r["all_of"], r["none_of"]) for r in rows[i : i + RULES_AT_ONCE]] for i in range(0, len(rows), RULES_AT_ONCE)]
     names = rules.sparkSession.createDataFrame([(i, r["query"]) for i, r in enumerate(rows)], "search int, query string")
     return SentRules(parts, names)

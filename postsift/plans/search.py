@@ -18,6 +18,7 @@ from postsift.functions.times import instant
 from postsift.operators import ranking, rules as rules_op, search
 from postsift.operators.cursor import max_id_cursor, read_cursor
 from postsift.operators.lint import query_lint
+from postsift.operators.counts import match_counts
 from postsift.operators.match import match_rules, per_search
 from postsift.operators.predicates import match_boolean
 from postsift.plans import ingest
@@ -172,13 +173,9 @@ def query_match_counts(
     cursor = read_cursor(spark, [tables.stored_tweets(spark, tables_dir)])
     cap = ranking.result_cap(max_tweets)
     lines = rules_op.valid_lines(saved).groupBy("query").agg(F.count(F.lit(1)).alias("lines"))
-    counts = saved_search_report(
-        spark,
-        tables_dir,
-        lambda m: m.groupBy("query").agg(
-            F.count(F.lit(1)).alias("matches"),
-            F.count(F.when(F.col("id") > F.lit(cursor), True)).alias("new_matches"),
-        ),
+    posts = tables.posts(spark, tables_dir).withColumn("new", F.col("id") > F.lit(cursor))
+    counts = match_counts(rules_op.rules(saved), posts, ["new"], few=True).groupBy("query").agg(
+        F.sum("posts").alias("matches"), F.sum(F.when(F.col("new"), F.col("posts"))).alias("new_matches")
     )
     zero = F.lit(0).cast("bigint")
     return (
