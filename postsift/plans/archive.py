@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from postsift.functions.times import instant, utc_date
 from postsift.functions.tweets import permalink
 from postsift.operators import flatten, rules as rules_op
-from postsift.operators.match import match_rules
+from postsift.operators.counts import match_counts
+from postsift.operators.match import with_terms
 from postsift.plans import ingest
 from postsift.plans.reference_parts import ARCHIVE_CTE, ARCHIVE_TWEET_ROW_SQL, MATCHES_CTE, utc_day
 from postsift.session import checkpointed, scratch_path
@@ -278,18 +279,20 @@ def archive_coverage_by_query(spark: SparkSession, tables_dir: str) -> DataFrame
         .transform(checkpointed)
     )
     responses = lines.groupBy("query", "day").agg(F.count(F.lit(1)).alias("responses"))
-    held = lines.select("query", F.explode("ids").alias("id")).distinct().withColumn("held", F.lit(True))
-    posts = tables.posts(spark, tables_dir).select("id", "text", "lang", "is_retweet", "created_at")
-    matches = (
-        match_rules(searches, posts)
-        .select("query", "id", utc_date("created_at").alias("day"))
-        .join(held, ["query", "id"], "left")
+    posts = tables.posts(spark, tables_dir).select("id", "text", "lang", "is_retweet", utc_date("created_at").alias("day"))
+    matches = match_counts(searches, posts, ["day"]).withColumnRenamed("posts", "matches")
+    # Only posts that the lines of a search hold are tested one by one, each against this search alone.
+    held = lines.select("query", F.explode("ids").alias("id")).distinct()
+    archived = (
+        with_terms(held.join(posts, "id"))
+        .join(searches, "query")
+        .where(F.forall("all_of", lambda g: F.arrays_overlap("terms", g)) & ~F.arrays_overlap("terms", "none_of"))
         .groupBy("query", "day")
-        .agg(F.count(F.lit(1)).alias("matches"), F.count("held").alias("archived"))
+        .agg(F.count(F.lit(1)).alias("archived"))
     )
     counts = ["responses", "matches", "archived"]
     return (
-        responses.join(matches, ["query", "day"], "full_outer")
+        responses.join(matches.join(archived, ["query", "day"], "left"), ["query", "day"], "full_outer")
         .na.fill(0, counts)
         .select("query", "day", *counts, (F.col("matches") - F.col("archived")).alias("missing"))
     )
