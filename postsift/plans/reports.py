@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from postsift.functions.text import mentions, words
 from postsift.functions.times import MICROS_PER_HOUR, utc_date, utc_hour
 from postsift.operators import quantiles, ranking, rules as rules_op, sessions
-from postsift.operators.match import DEFAULT_BROADCAST_RULE_LIMIT, broadcast_if_small
+from postsift.operators.counts import daily_members, first_matches, match_counts, numbered_posts, shared_matches
+from postsift.operators.match import DEFAULT_BROADCAST_RULE_LIMIT, RuleTable, broadcast_if_small, match_with_rule_table, send_rules
 from postsift.plans.reference_parts import MATCHES_CTE, PARSED_LINES_CTE, POST_MENTIONS_CTE, TOKENS_SQL
 from postsift.plans.reference_parts import utc_day as _day
 from postsift.plans.reference_parts import utc_hour as _hour
@@ -384,11 +385,15 @@ def share_of_voice_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_authors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per saved search and UTC day: distinct authors, and those matching it for the first time.
 
-    Matches are reduced once to (query, author, day) with the day's earliest
-    post and written; both counts derive from that table, so the corpus is
-    searched once.
+    Each author's posts are searched side by side, and only counts per search
+    and day go on from there.
     """
-    return saved_search_report(spark, tables_dir, _daily_audience)
+    searches = send_rules(rules_op.rules(tables.saved_searches(spark, tables_dir)))
+    posts = tables.posts(spark, tables_dir)
+    if isinstance(searches, RuleTable):
+        return _daily_audience(match_with_rule_table(searches, posts))
+    found = daily_members(searches, posts.withColumn("day", utc_date("created_at")), "day", "author_id")
+    return found.withColumnsRenamed({"members": "authors", "new": "new_authors"})
 
 
 def _daily_audience(matches: DataFrame) -> DataFrame:
