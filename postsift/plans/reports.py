@@ -202,11 +202,9 @@ def query_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_authors_per_query(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` authors with most matches per saved search, ties by smaller id, with handles."""
     most = [F.col("posts").desc(), F.col("author_id").asc()]
-    top = saved_search_report(
-        spark,
-        tables_dir,
-        lambda m: ranking.top_k(m.groupBy("query", "author_id").agg(_count().alias("posts")), ["query"], most, k),
-    )
+    searches = rules_op.rules(tables.saved_searches(spark, tables_dir))
+    counts = match_counts(searches, tables.posts(spark, tables_dir), ["author_id"], most=k)
+    top = ranking.top_k(counts, ["query"], most, k)
     profiles = tables.authors(spark, tables_dir).select("author_id", "username")
     return top.join(profiles, "author_id", "left").select(
         "query", F.col("rank").cast("int").alias("rank"), "author_id", "posts", "username"
