@@ -414,9 +414,16 @@ def _daily_audience(matches: DataFrame) -> DataFrame:
 
 def top_posts_per_query_daily(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most liked matches per saved search and UTC day; ties by larger id."""
-    columns = ["query", "id", "author_id", utc_date("created_at").alias("day"), F.col("public_metrics.like_count").alias("like_count")]
+    columns = ["id", "author_id", utc_date("created_at").alias("day"), F.col("public_metrics.like_count").alias("like_count")]
     most = [F.coalesce("like_count", F.lit(0)).desc(), F.col("id").desc()]
-    top = saved_search_report(spark, tables_dir, lambda m: ranking.top_k(m.select(*columns), ["query", "day"], most, k))
+    searches = send_rules(rules_op.rules(tables.saved_searches(spark, tables_dir)))
+    posts = tables.posts(spark, tables_dir).select(*columns, "text", "lang", "is_retweet")
+    if isinstance(searches, RuleTable):
+        found = match_with_rule_table(searches, posts)
+    else:
+        ordered = posts.withColumns({"fewer": -F.coalesce("like_count", F.lit(0)), "older": -F.col("id")})
+        found = first_matches(searches, ordered, "day", ["fewer", "older"], k)
+    top = ranking.top_k(found.select("query", "id", "author_id", "day", "like_count"), ["query", "day"], most, k)
     return top.select(
         "query", "day", F.col("rank").cast("int").alias("rank"), "id", "author_id", "like_count"
     )
