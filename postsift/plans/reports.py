@@ -232,8 +232,10 @@ def engagement_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_mix_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches per (saved search, language) with retweets and the share of the query's total."""
-    counts = [_count().alias("posts"), F.count(F.when(F.col("is_retweet"), True)).alias("retweets")]
-    per_lang = saved_search_report(spark, tables_dir, lambda m: m.groupBy("query", "lang").agg(*counts))
+    searches = rules_op.rules(tables.saved_searches(spark, tables_dir))
+    counts = match_counts(searches, tables.posts(spark, tables_dir), ["lang", "is_retweet"], few=True)
+    retweets = F.coalesce(F.sum(F.when(F.col("is_retweet"), F.col("posts"))), F.lit(0)).alias("retweets")
+    per_lang = counts.groupBy("query", "lang").agg(F.sum("posts").alias("posts"), retweets)
     total = F.sum("posts").over(Window.partitionBy("query"))
     return per_lang.withColumn("share", F.col("posts") / total)
 
