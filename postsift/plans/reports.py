@@ -195,8 +195,8 @@ def mention_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def query_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matching posts per (saved search, UTC hour)."""
-    hour = utc_hour("created_at").alias("hour")
-    return saved_search_report(spark, tables_dir, lambda m: m.groupBy("query", hour).agg(_count().alias("posts")))
+    searches = rules_op.rules(tables.saved_searches(spark, tables_dir))
+    return match_counts(searches, tables.posts(spark, tables_dir).withColumn("hour", utc_hour("created_at")), ["hour"])
 
 
 def top_authors_per_query(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
