@@ -6,8 +6,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.plans.search import saved_search_matches
+from postsift.operators import rules as rules_op
+from postsift.operators.counts import found_by_any, numbered_posts, open_counts
+from postsift.operators.match import RuleTable, SentRules, match_with_rule_table, send_rules
 from postsift.session import checkpointed
+from postsift.sources import tables
 
 
 def cover_steps(matches: DataFrame, percent: int = 95) -> list[tuple[int, str, int, int, float]]:
@@ -34,7 +37,27 @@ def cover_steps(matches: DataFrame, percent: int = 95) -> list[tuple[int, str, i
     return steps
 
 
+def search_cover(searches: SentRules, posts: DataFrame, percent: int = 95) -> list[tuple[int, str, int, int, float]]:
+    """``cover_steps`` of all matches of ``searches`` in ``posts``, which are counted anew at each step and never stored."""
+    numbered = numbered_posts(searches, posts).dropDuplicates(["id", "known"])
+    numbered = checkpointed(numbered).where(F.size("known") > 0)
+    total = found_by_any(searches, numbered)
+    steps, chosen, found = [], [], 0
+    while 100 * found < percent * total:
+        # Searches are numbered in order of their texts.
+        search, new = open_counts(searches, numbered, chosen).orderBy(F.desc("posts"), "search").first()
+        chosen.append(search)
+        found += new
+        steps.append((len(steps) + 1, searches.names.where(F.col("search") == search).first()["query"], new, found, found / total))
+    return steps
+
+
 def saved_search_cover(spark: SparkSession, tables_dir: str, percent: int = 95) -> DataFrame:
     """A short list of saved searches that finds 95 percent of all posts that any of them finds."""
-    steps = cover_steps(saved_search_matches(spark, tables_dir).select("query", "id"), percent)
+    searches = send_rules(rules_op.rules(tables.saved_searches(spark, tables_dir)))
+    posts = tables.posts(spark, tables_dir).select("id", "text", "lang", "is_retweet")
+    if isinstance(searches, RuleTable):
+        steps = cover_steps(match_with_rule_table(searches, posts).select("query", "id"), percent)
+    else:
+        steps = search_cover(searches, posts, percent)
     return spark.createDataFrame(steps, "step int, query string, new_posts bigint, found bigint, share double")
