@@ -243,38 +243,28 @@ def language_mix_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def query_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared matches and Jaccard similarity for every pair of saved searches that overlap.
 
-    Posts are first grouped by the sorted set of queries they match; pairs are
-    expanded once per distinct set with its post count, never once per post.
-    Query sizes come from the same sets, which are written once, so the
-    corpus is searched once.
+    Posts are counted once for each different set of terms that searches name;
+    no row is made for a match.
     """
-    m = saved_search_matches(spark, tables_dir).select("query", "id")
-    sets = (
-        m.groupBy("id")
-        .agg(F.array_sort(F.collect_set("query")).alias("qs"))
-        .groupBy("qs")
-        .agg(_count().alias("n"))
-        .transform(checkpointed)
-    )
-    sizes = sets.select(F.explode("qs").alias("query"), "n").groupBy("query").agg(F.sum("n").alias("n"))
-    # One side at a time, so that no row holds all pairs of a post's searches.
-    first = sets.where(F.size("qs") >= 2).select("n", "qs", F.posexplode("qs").alias("i", "query_a"))
-    pairs = first.select("n", "query_a", F.explode(F.slice("qs", F.col("i") + 2, F.size("qs"))).alias("query_b"))
-    shared = pairs.groupBy("query_a", "query_b").agg(
-        F.sum("n").cast("bigint").alias("shared")
-    )
-    a = sizes.select(F.col("query").alias("query_a"), F.col("n").alias("n_a"))
-    b = sizes.select(F.col("query").alias("query_b"), F.col("n").alias("n_b"))
-    return (
-        shared.join(a, "query_a")
-        .join(b, "query_b")
-        .select(
-            "query_a",
-            "query_b",
-            "shared",
-            (F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).alias("jaccard"),
-        )
-    )
+    searches = send_rules(rules_op.rules(tables.saved_searches(spark, tables_dir)))
+    posts = tables.posts(spark, tables_dir).select("id", "text", "lang", "is_retweet")
+    if isinstance(searches, RuleTable):
+        m = match_with_rule_table(searches, posts).select("query", "id").distinct().transform(checkpointed)
+        a, b = m.withColumnRenamed("query", "query_a"), m.withColumnRenamed("query", "query_b")
+        same = F.col("a.id").eqNullSafe(F.col("b.id")) & (F.col("query_a") <= F.col("query_b"))
+        both = a.alias("a").join(b.alias("b"), same).groupBy("query_a", "query_b").agg(_count().alias("shared"))
+    else:
+        numbered = numbered_posts(searches, posts).dropDuplicates(["id", "known"])
+        counts = shared_matches(searches, numbered.where(F.size("known") > 0))
+        a, b = (searches.names.select(F.col("search").alias(c), F.col("query").alias(f"query_{c}")) for c in "ab")
+        both = counts.join(F.broadcast(a), "a").join(F.broadcast(b), "b").select("query_a", "query_b", F.col("posts").alias("shared"))
+    both = checkpointed(both)
+    sizes = both.where("query_a = query_b")
+    a = sizes.select("query_a", F.col("shared").alias("n_a"))
+    b = sizes.select("query_b", F.col("shared").alias("n_b"))
+    jaccard = F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
+    pairs = both.where("query_a < query_b").join(a, "query_a").join(b, "query_b")
+    return pairs.select("query_a", "query_b", "shared", jaccard.alias("jaccard"))
 
 
 def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
