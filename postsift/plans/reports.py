@@ -18,7 +18,7 @@ from postsift.operators.match import DEFAULT_BROADCAST_RULE_LIMIT, RuleTable, br
 from postsift.plans.reference_parts import MATCHES_CTE, PARSED_LINES_CTE, POST_MENTIONS_CTE, TOKENS_SQL
 from postsift.plans.reference_parts import utc_day as _day
 from postsift.plans.reference_parts import utc_hour as _hour
-from postsift.plans.search import saved_search_matches, saved_search_report
+from postsift.plans.search import saved_search_report
 from postsift.session import checkpointed
 from postsift.sources import tables
 
