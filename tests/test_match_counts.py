@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postsift.operators import counts, match, rules as rules_op
+from postsift.plans import approx
 
 SEARCHES = ["alpha", "alpha -beta", "(beta OR gamma) lang:en", "delta is:retweet", "never", "common"]
 DAYS, AUTHORS = 6, 9
@@ -90,3 +91,22 @@ def test_pairs_of_searches_share_posts(rules, posts, matches, monkeypatch):
     sent = match.send_rules(rules)
     numbered = counts.numbered_posts(sent, posts)
     assert {(r["a"], r["b"]): r["posts"] for r in counts.shared_matches(sent, numbered).collect()} == {k: n for k, n in both.items() if n}
+
+
+@pytest.fixture(scope="module")
+def tables_dir(spark, posts, tmp_path_factory):
+    """The searches and posts of this test as tables; there are many authors, and some posts have none."""
+    folder = tmp_path_factory.mktemp("tables")
+    lines = [(i, "ops", q) for i, q in enumerate(SEARCHES)]
+    spark.createDataFrame(lines, "line_no int, list_name string, query string").write.parquet(f"{folder}/saved_searches.parquet")
+    author = F.when(F.col("id") % 7 > 0, F.col("id") % 3_001)
+    posts.withColumn("author_id", author).write.parquet(f"{folder}/post_corpus.parquet")
+    return str(folder)
+
+
+def test_authors_per_search_are_exact(spark, tables_dir, matches):
+    authors = defaultdict(set)
+    for r in matches:
+        authors[r["query"]] |= {r["id"] % 3_001} if r["id"] % 7 else set()
+    found = approx.approx_distinct_authors_per_query(spark, tables_dir).collect()
+    assert {r["query"]: r["authors_est"] for r in found} == {q: len(x) for q, x in authors.items()}
