@@ -165,20 +165,52 @@ def match_counts(
     if isinstance(sent, RuleTable):
         counts = match_with_rule_table(sent, searched).groupBy("query", *names).agg(F.count(F.lit(1)).alias("posts"))
         return counts.withColumnsRenamed(renamed)
-    shared = sent.shared
     narrow = numbered_posts(sent, searched)
     if not few:
         narrow = side_by_side(narrow, names)
-    elif names:
-        narrow = narrow.sortWithinPartitions(*names)
-    schema = StructType([narrow.schema[k] for k in names]).add("search", "integer").add("posts", "long")
+    return numbered_counts(sent, narrow, names, few, most).withColumnsRenamed(renamed)
+
+
+def numbered_counts(rules: SentRules, posts: DataFrame, keys: list[str], few: bool = False, most: int | None = None) -> DataFrame:
+    """``match_counts`` of numbered posts, which stand side by side unless there are ``few`` different ``keys``."""
+    shared = rules.shared
+    if few and keys:
+        posts = posts.sortWithinPartitions(*keys)
+    posts = posts.select(*keys, "known")
+    schema = StructType([posts.schema[k] for k in keys]).add("search", "integer").add("posts", "long")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = _groups(shared.value, batches, len(names))
+        groups = _groups(shared.value, batches, len(keys))
         return _gathered(_largest(groups, most) if most else _rows(groups), schema.names)
 
-    counts = narrow.mapInArrow(count, schema).groupBy("search", *names).agg(F.sum("posts").alias("posts"))
-    return named(counts, sent).withColumnsRenamed(renamed)
+    counts = posts.mapInArrow(count, schema).groupBy("search", *keys).agg(F.sum("posts").alias("posts"))
+    return named(counts, rules)
+
+
+def found_for(rules: SentRules, posts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each of the numbered ``posts`` once for every group of searches that finds it, with the group's name.
+
+    ``groups`` has a row for each search of a group: its text, ``query``, and the
+    name, a string. However many searches of a group find a post, it gives one row.
+    """
+    (name,) = (c for c in groups.columns if c != "query")
+    members = groups.join(rules.names, "query").select(name, "search").distinct().orderBy(name, "search").collect()
+    starts = [i for i, m in enumerate(members) if i == 0 or m[0] != members[i - 1][0]]
+    names, searches = [members[i][0] for i in starts], np.array([m[1] for m in members], np.int64)
+    shared = rules.shared
+    schema = StructType(posts.schema.fields).add(name, "string")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = pa.array(names, pa.string())
+        for batch in batches if names else ():
+            for first, words in _blocks(shared.value, batch.column("known")):
+                found = np.ascontiguousarray(np.bitwise_or.reduceat(words[:, searches], starts, axis=1).T)
+                bits = np.unpackbits(found.view(np.uint8), axis=1, bitorder="little")[:, : batch.num_rows - first]
+                group, post = np.nonzero(bits)
+                rows = batch.take(pa.array(post + first)).columns
+                yield pa.RecordBatch.from_arrays([*rows, texts.take(pa.array(group))], names=schema.names)
+
+    return posts.where(F.size("known") > 0).mapInArrow(find, schema)
 
 
 def daily_members(rules: SentRules, posts: DataFrame, day: str, member: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from postsift.functions.times import MICROS_PER_DAY, utc_date
 from postsift.operators import rules as rules_op
-from postsift.operators.match import DEFAULT_BROADCAST_RULE_LIMIT, broadcast_if_small
+from postsift.operators.counts import found_for, numbered_posts
+from postsift.operators.match import DEFAULT_BROADCAST_RULE_LIMIT, RuleTable, match_with_rule_table, rule_table, send_rules
 from postsift.plans.reference_parts import MATCHES_CTE, utc_day
-from postsift.plans.search import saved_search_matches, saved_search_report
+from postsift.plans.search import saved_search_report
 from postsift.session import checkpointed, scratch_path
 from postsift.sources import tables
 
@@ -93,14 +94,26 @@ def deliver(reports: DataFrame, destination: str) -> None:
     )
 
 
+def found_by_teams(lists: DataFrame, rules: DataFrame, posts: DataFrame, limit: int = DEFAULT_BROADCAST_RULE_LIMIT) -> DataFrame:
+    """``posts`` with ``list_name``, for each team whose ``lists(list_name, query)`` find them.
+
+    A post gives one row a team, however many of its searches find it, unless
+    more than ``limit`` rows make the lists too long to send to all executors.
+    """
+    searches = send_rules(rules, limit) if lists.count() <= limit else rule_table(rules, limit)
+    if isinstance(searches, RuleTable):
+        return match_with_rule_table(searches, posts).join(lists, "query")
+    return found_for(searches, numbered_posts(searches, posts), lists)
+
+
 def team_weekly_report(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
     """What each team's list of saved searches found, by week, delivered below ``destination`` (default: a new folder)."""
     saved = tables.saved_searches(spark, tables_dir)
     lists = rules_op.parse_lines(saved).where("valid").select("list_name", "query").distinct()
-    found = saved_search_matches(spark, tables_dir).select(
-        "query", "id", "author_id", "created_at", F.col("public_metrics.impression_count").alias("impressions")
+    posts = tables.posts(spark, tables_dir).select(
+        "id", "author_id", "created_at", F.col("public_metrics.impression_count").alias("impressions"), "text", "lang", "is_retweet"
     )
-    reports = checkpointed(weekly_reports(found.join(broadcast_if_small(lists, DEFAULT_BROADCAST_RULE_LIMIT), "query")))
+    reports = checkpointed(weekly_reports(found_by_teams(lists, rules_op.rules(saved), posts)))
     deliver(reports, destination or scratch_path(spark, "team-reports"))
     return reports
 

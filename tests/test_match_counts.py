@@ -93,6 +93,18 @@ def test_pairs_of_searches_share_posts(rules, posts, matches, monkeypatch):
     assert {(r["a"], r["b"]): r["posts"] for r in counts.shared_matches(sent, numbered).collect()} == {k: n for k, n in both.items() if n}
 
 
+def test_groups_of_searches_find_a_post_once(rules, posts, matches, monkeypatch, spark):
+    groups = {"one": ["alpha", "alpha -beta", "common"], "two": ["never", "delta is:retweet"], None: ["alpha"]}
+    rows = [(g, q) for g, queries in groups.items() for q in queries] * 2
+    lists = spark.createDataFrame(rows, "team string, query string")
+    expected = {(g, r["id"]) for r in matches for g, queries in groups.items() if r["query"] in queries}
+    for size in (match.RULES_AT_ONCE, 2):
+        monkeypatch.setattr(match, "RULES_AT_ONCE", size)
+        sent = match.send_rules(rules)
+        found = [(r["team"], r["id"]) for r in counts.found_for(sent, counts.numbered_posts(sent, posts), lists).collect()]
+        assert len(found) == len(expected) and set(found) == expected
+
+
 @pytest.fixture(scope="module")
 def tables_dir(spark, posts, tmp_path_factory):
     """The searches and posts of this test as tables; there are many authors, and some posts have none."""
