@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from postsift.functions.text import mentions, words
 from postsift.functions.times import utc_date
-from postsift.operators import ranking, sessions
-from postsift.plans.search import saved_search_matches
-from postsift.session import checkpointed
+from postsift.operators import ranking, rules as rules_op, sessions
+from postsift.operators.counts import found_for, numbered_counts, numbered_posts
+from postsift.operators.match import RuleTable, match_with_rule_table, send_rules
+from postsift.session import checkpointed, scratch_path
 from postsift.sources import tables
 
 #: Posts of a training partition, about; a boosted tree model keeps them in memory and reads them many times.
@@ -132,23 +133,39 @@ def engagement_predictor(spark: SparkSession, tables_dir: str, smoothing: float
     )
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as read back from a new folder of its own."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def topic_clusters(
     spark: SparkSession, tables_dir: str, k: int = 8, top_terms: int = 8, num_features: int = 1 << 14
 ) -> DataFrame:
     """Topics of the saved searches' matches: k-means over TF-IDF of the posts' words.
 
-    Each distinct matching post is clustered once; the result has one row per
+    Each distinct matching post is clustered once, and posts per search and
+    topic are counted without a row for each match. The result has one row per
     (query, topic) with the query's posts in that topic, their share of the
     query, and the topic's most widespread words.
     """
-    # Matches feed both the model and the per-query counts; k-means passes over
-    # its input many times, so the match pairs and documents are materialized once.
-    m = saved_search_matches(spark, tables_dir).select("query", "id", "text").transform(checkpointed)
-    docs = m.select("id", "text").dropDuplicates(["id"]).withColumn("ws", words("text"))
+    searches = send_rules(rules_op.rules(tables.saved_searches(spark, tables_dir)))
+    posts = tables.posts(spark, tables_dir).select("id", words("text").alias("ws"), "text", "lang", "is_retweet")
+    single = isinstance(searches, RuleTable)  # the list is too long to send to all executors
+    if single:
+        found = match_with_rule_table(searches, posts).select("query", "id", "ws")
+    else:
+        every = searches.names.select("query", F.lit("every search").alias("group"))
+        found = found_for(searches, numbered_posts(searches, posts), every).drop("group")
+    # Found posts feed both the model and the per-query counts; k-means passes
+    # over its input many times, so both are written once, as compressed columns.
+    found = _written(found, "found-posts")
+    docs = found.select("id", "ws").dropDuplicates(["id"])
     tf = HashingTF(inputCol="ws", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features")
     featurized = Pipeline(stages=[tf, idf]).fit(docs).transform(docs).select("id", "ws", "features")
-    featurized = featurized.transform(checkpointed)
+    featurized = _written(featurized, "topic-features")
     km = KMeans(k=k, seed=11, featuresCol="features", predictionCol="topic", maxIter=30)
     assigned = km.fit(featurized).transform(featurized).select(
         "id", "ws", F.col("topic").cast("int").alias("topic")
@@ -164,9 +181,11 @@ def topic_clusters(
         .agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("r"))
         .select("topic", F.transform("r", lambda x: x["word"]).alias("top_terms"))
     )
-    per_query = m.select("query", "id").join(assigned.select("id", "topic"), "id").groupBy("query", "topic").agg(
-        F.count(F.lit(1)).alias("posts")
-    )
+    topics = found.drop("ws").join(assigned.select("id", "topic"), "id")
+    if single:
+        per_query = topics.groupBy("query", "topic").agg(F.count(F.lit(1)).alias("posts"))
+    else:
+        per_query = numbered_counts(searches, topics, ["topic"], few=True)
     share = F.col("posts") / F.sum("posts").over(Window.partitionBy("query"))
     return per_query.join(terms, "topic", "left").select(
         "query", "topic", "posts", share.alias("share"), F.coalesce("top_terms", F.array().cast("array<string>")).alias("top_terms")

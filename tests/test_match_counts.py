@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postsift.operators import counts, match, rules as rules_op
-from postsift.plans import approx
+from postsift.plans import approx, models
 
 SEARCHES = ["alpha", "alpha -beta", "(beta OR gamma) lang:en", "delta is:retweet", "never", "common"]
 DAYS, AUTHORS = 6, 9
@@ -122,3 +122,14 @@ def test_authors_per_search_are_exact(spark, tables_dir, matches):
         authors[r["query"]] |= {r["id"] % 3_001} if r["id"] % 7 else set()
     found = approx.approx_distinct_authors_per_query(spark, tables_dir).collect()
     assert {r["query"]: r["authors_est"] for r in found} == {q: len(x) for q, x in authors.items()}
+
+
+def test_topics_store_each_found_post_once(spark, tables_dir, matches, monkeypatch):
+    written = {}
+    monkeypatch.setattr(models, "_written", lambda df, name, write=models._written: written.setdefault(name, write(df, name)))
+    topics = models.topic_clusters(spark, tables_dir, k=2).collect()
+    assert written["found-posts"].count() == len({r["id"] for r in matches}) < len(matches)
+    per_query = Counter()
+    for r in topics:
+        per_query[r["query"]] += r["posts"]
+    assert per_query == Counter(r["query"] for r in matches)
